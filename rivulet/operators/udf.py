@@ -1,0 +1,130 @@
+"""Operators that run user code over rows, groups or streams.
+
+Each operator takes a Column expression first; Python code is the fallback for
+logic the built-in functions cannot express, and runs in Arrow batches inside
+the tasks (never row by row across the JVM boundary, never on the driver).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def flat_map(df: DataFrame, rows_of: Column) -> DataFrame:
+    """Emit 0..n rows per input row, appending the produced fields to the input fields.
+
+    ``rows_of`` is an array-of-struct expression (for example built with
+    ``F.transform``); a null or empty array drops the row.
+    """
+    return df.select(*df.columns, F.inline(rows_of))
+
+
+def flat_map_pandas(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str) -> DataFrame:
+    """Python fallback of :func:`flat_map`: ``fn`` maps a batch of rows to any number of output rows."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield fn(batch)
+
+    return df.mapInPandas(run, schema)
+
+
+def keep_if(df: DataFrame, predicate: Column) -> DataFrame:
+    """Keep the rows for which ``predicate`` is true (null counts as false)."""
+    return df.where(predicate)
+
+
+def keep_if_pandas(df: DataFrame, inputs: Sequence[str], fn: Callable[..., pd.Series]) -> DataFrame:
+    """Python fallback of :func:`keep_if`: ``fn`` gets the input columns as Series and returns booleans."""
+    predicate = F.pandas_udf(fn, "boolean")
+    return df.where(predicate(*[F.col(c) for c in inputs]))
+
+
+def combine_by_key(df: DataFrame, keys: Sequence[str], aggregate: Column) -> DataFrame:
+    """An associative aggregate per key; built-in aggregates combine partially before the shuffle."""
+    return df.groupBy(*keys).agg(aggregate)
+
+
+def combine_by_key_pandas(df: DataFrame, keys: Sequence[str], value: str,
+                          combine: Callable[[pd.Series], object], zero: object, out_type: str) -> DataFrame:
+    """Python fallback of :func:`combine_by_key` for an associative ``combine`` with identity ``zero``.
+
+    Each task first combines its own rows per key (so a hot key ships one partial
+    per task), then the partials are shuffled by key and combined again.
+    Returns ``(*keys, value)``.
+    """
+    key_list = list(keys)
+    fields = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in key_list)
+    schema = f"{fields}, `{value}` {out_type}"
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [b for b in batches]
+        if not parts:
+            return
+        rows = pd.concat(parts)
+        out = rows.groupby(key_list, dropna=False)[value].agg(lambda s: combine(s) if len(s) else zero)
+        yield out.reset_index()
+
+    def final(group: pd.DataFrame) -> pd.DataFrame:
+        result = group[key_list].iloc[:1].copy()
+        result[value] = [combine(group[value]) if len(group) else zero]
+        return result
+
+    partials = df.select(*key_list, value).mapInPandas(partial, schema)
+    return partials.groupBy(*key_list).applyInPandas(final, schema)
+
+
+def reduce_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+                  schema: StructType | str) -> DataFrame:
+    """User code sees one whole group at a time and emits 0..n rows.
+
+    Prefer a built-in aggregate where one exists: a group is held in one task.
+    """
+    return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+def batched_lookup(df: DataFrame, key: str, fn: Callable[[pd.Series], pd.Series], out_type: str,
+                   out_col: str) -> DataFrame:
+    """User code receives keys in batches and returns one result per key, in order."""
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for keys in batches:
+            yield fn(keys)
+
+    lookup = F.pandas_udf(run, out_type)
+    return df.withColumn(out_col, lookup(F.col(key)))
+
+
+def update_state(stream: DataFrame, keys: Sequence[str], fn, output_schema: StructType | str,
+                 state_schema: StructType | str, mode: str = "update") -> DataFrame:
+    """User code folds each micro-batch's rows of a key into that key's state.
+
+    ``fn(key, pdf_iter, state)`` follows ``applyInPandasWithState``; the state is
+    checkpointed with the query.
+    """
+    return stream.groupBy(*keys).applyInPandasWithState(fn, output_schema, state_schema, mode, "NoTimeout")
+
+
+def decode_payloads(log: DataFrame, decoder: Callable[[Column], Column] | None = None,
+                    keep: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
+    """Decode each message into 0..n values; a null or empty result skips the message.
+
+    The default decoder passes the raw payload through unchanged.
+    """
+    if decoder is None:
+        return log.select(*keep, F.col("value").alias("decoded"))
+    return log.select(*keep, F.explode(decoder(F.col("value"))).alias("decoded"))
+
+
+def tap(df: DataFrame, name: str) -> DataFrame:
+    """Report how many rows pass, without changing them.
+
+    The counts are Spark observed metrics: read them from the action's
+    ``Observation`` (batch) or the query progress (streams).
+    """
+    return df.observe(name, F.count(F.lit(1)).alias("rows"))

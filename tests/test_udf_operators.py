@@ -1,0 +1,76 @@
+"""User-function operators equal their built-in counterparts on small hand-made rows."""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import functions as F
+
+from rivulet.operators import udf
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_flat_map_matches_builtin(spark):
+    df = spark.createDataFrame([(1, "a b"), (2, ""), (3, None), (4, "c")], "id int, s string")
+    built = udf.flat_map(df, F.transform(F.filter(F.split("s", " "), lambda x: x != ""), lambda x: F.struct(x.alias("w"))))
+
+    def split_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = [(i, s, w) for i, s in zip(pdf["id"], pdf["s"]) if s for w in s.split(" ") if w]
+        return pd.DataFrame(out, columns=["id", "s", "w"])
+
+    py = udf.flat_map_pandas(df, split_rows, "id int, s string, w string")
+    assert _rows(built) == _rows(py) == [(1, "a b", "a"), (1, "a b", "b"), (4, "c", "c")]
+
+
+def test_keep_if_matches_builtin(spark):
+    df = spark.createDataFrame([(i, i % 3) for i in range(20)], "a int, b int")
+    assert _rows(udf.keep_if(df, F.col("a") > F.col("b") * 5)) == _rows(
+        udf.keep_if_pandas(df, ["a", "b"], lambda a, b: a > b * 5))
+
+
+def test_combine_by_key_matches_builtin(spark):
+    # a hot key holding most rows, plus a null key
+    data = [("hot", i) for i in range(300)] + [("k1", 5), ("k1", -2), (None, 7)]
+    df = spark.createDataFrame(data, "k string, v long").repartition(4)
+    built = udf.combine_by_key(df, ["k"], F.sum("v").alias("v"))
+    py = udf.combine_by_key_pandas(df, ["k"], "v", lambda s: int(s.sum()), 0, "bigint")
+    assert _rows(built) == _rows(py)
+
+
+def test_reduce_groups_matches_builtin(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 3), ("b", 2)], "k string, v int")
+
+    def biggest(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pdf.nlargest(1, "v")
+
+    assert _rows(udf.reduce_groups(df, ["k"], biggest, "k string, v int")) == _rows(
+        df.groupBy("k").agg(F.max("v").alias("v")))
+
+
+def test_batched_lookup_keeps_order(spark):
+    df = spark.createDataFrame([(i,) for i in range(50)], "oemid int")
+    out = udf.batched_lookup(df, "oemid", lambda keys: keys.map(lambda k: f"sp-{k}"), "string", "spid")
+    assert all(r.spid == f"sp-{r.oemid}" for r in out.collect())
+
+
+def test_decode_payloads_skips_null_and_empty(spark):
+    log = spark.createDataFrame(
+        [("t", 0, 0, b"a,b"), ("t", 0, 1, b""), ("t", 0, 2, None)], "topic string, partition int, offset long, value binary")
+
+    def decoder(v):
+        return F.filter(F.split(v.cast("string"), ","), lambda x: x != "")
+
+    assert _rows(udf.decode_payloads(log, decoder)) == [("t", 0, 0, "a"), ("t", 0, 0, "b")]
+    assert len(udf.decode_payloads(log).collect()) == 3
+
+
+def test_tap_keeps_rows(spark):
+    from pyspark.sql import Observation
+
+    df = spark.range(10)
+    obs = Observation("seen")
+    tapped = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    assert tapped.count() == 10 and obs.get["rows"] == 10
+    assert udf.tap(df, "seen2").count() == 10
