@@ -223,3 +223,38 @@ def distinct_keys(log: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("key", rsd).cast("double").alias("est_keys"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def opaque_batches(log: DataFrame, period_seconds: int = 3600) -> DataFrame:
+    """Offset ranges an opaque reader emits per batch, one batch per period of arrival time.
+
+    In batch ``b`` a reader takes, per partition, everything from where its
+    previous batch ended up to the highest offset that has arrived by the end of
+    the period. A partition that cannot be reached yet (no message has arrived
+    in it) is skipped and its position is not advanced, so when it appears it is
+    read from its first retained offset. A retried batch re-reads from the same
+    start but may end further on if more has arrived, which is why only the
+    start is committed. Returns ``(batch, topic, partition, offset,
+    next_offset, messages)`` for the batches in which a partition moved.
+
+    The window runs per partition over its batches (a few thousand a year for
+    hourly batches), never over its messages.
+    """
+    period = F.floor(F.unix_seconds("timestamp") / period_seconds).cast("long")
+    per_period = log.groupBy(*PART, period.alias("batch")).agg(
+        F.max("offset").alias("max_offset"), F.min("offset").alias("min_offset")
+    )
+    by_batch = Window.partitionBy(*PART).orderBy("batch")
+    so_far = by_batch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    heads = per_period.select(
+        *PART, "batch",
+        (F.max("max_offset").over(so_far) + 1).alias("next_offset"),
+        F.min("min_offset").over(Window.partitionBy(*PART)).alias("first_seen"),
+    )
+    starts = heads.withColumn(
+        "offset", F.coalesce(F.lag("next_offset").over(by_batch), F.col("first_seen"))
+    )
+    moved = starts.where(F.col("next_offset") > F.col("offset"))
+    return moved.select(
+        "batch", *PART, "offset", "next_offset", (F.col("next_offset") - F.col("offset")).alias("messages")
+    )

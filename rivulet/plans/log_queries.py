@@ -82,6 +82,15 @@ def log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.replay(log, checked.where("not past_end").drop("past_end"))
 
 
+def opaque_log_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hourly batch, the offset range an opaque reader takes from each reachable partition.
+
+    ``(batch, topic, partition, offset, next_offset, messages)``; partitions that
+    do not exist yet are skipped without advancing.
+    """
+    return logs.opaque_batches(_log(spark, tables_dir))
+
+
 def log_partition_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset and time bounds of every partition."""
     return logs.partition_bounds(_log(spark, tables_dir))

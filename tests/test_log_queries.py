@@ -71,3 +71,20 @@ def test_distinct_keys_close_to_exact(spark, sf_mid):
     for r in got:
         k, n = exact[(r.topic, r.partition)]
         assert r.rows == n and abs(r.est_keys - k) <= 0.05 * k
+
+
+def test_opaque_batches_cover_each_partition_once(spark, sf_mid):
+    con = duck(sf_mid, ["log_messages"])
+    bounds = {(t, p): (lo, hi) for t, p, lo, hi in con.sql(
+        'SELECT topic, "partition", min("offset"), max("offset") + 1 FROM log_messages GROUP BY ALL').fetchall()}
+    batches = lq.opaque_log_batches(spark, sf_mid).collect()
+    by_part = {}
+    for r in batches:
+        by_part.setdefault((r.topic, r.partition), []).append(r)
+    assert set(by_part) == set(bounds)
+    for key, rows in by_part.items():
+        rows.sort(key=lambda r: r.batch)
+        assert rows[0].offset == bounds[key][0] and rows[-1].next_offset == bounds[key][1]
+        for a, b in zip(rows, rows[1:]):
+            assert a.next_offset == b.offset and a.batch < b.batch
+        assert all(r.messages == r.next_offset - r.offset > 0 for r in rows)
