@@ -98,6 +98,11 @@ def _decode_batch(payloads: pa.Array) -> pa.Array:
     return pa.array([_decode_one(p, person) for p in payloads.to_pylist()], type=_DECODED_ARROW)
 
 
+# Marked non-deterministic only so that the optimiser never copies the call into a
+# pushed-down filter: each payload is then parsed exactly once per plan.
+_DECODE_ONCE = _decode_batch.asNondeterministic()
+
+
 def decode_person(value: Column | str) -> Column:
     """Parse each payload as one ``Person`` (no length prefix).
 
@@ -106,7 +111,7 @@ def decode_person(value: Column | str) -> Column:
     ``parsed = false``; a repeated field keeps its last value and unknown fields
     are skipped. A null payload gives null.
     """
-    return _decode_batch(F.col(value) if isinstance(value, str) else value)
+    return _DECODE_ONCE(F.col(value) if isinstance(value, str) else value)
 
 
 def _varint(x: Column) -> Column:

@@ -49,19 +49,24 @@ def drop_replays(stream: DataFrame, id_col: str, batch_col: str = "batch_no") ->
     return timed.dropDuplicates([id_col, "__batch_ts"]).drop("__batch_ts")
 
 
-def running_count(stream: DataFrame, key: str, checkpoint: str, changes_dir: str,
+def running_count(stream: DataFrame, key: str, checkpoint: str, changes_dir: str | None,
                   batch_col: str | None = "batch_no") -> None:
     """Count rows per ``key`` over the whole stream, with no expiry.
 
-    Each micro-batch writes the keys whose count changed, with the new count
-    (and the latest batch number they appeared in), to ``changes_dir``; the
-    counts themselves live in the checkpointed state store.
+    The counts live in the checkpointed state store, where other jobs read them.
+    With ``changes_dir`` each micro-batch also writes the keys whose count
+    changed, with the new count (and the latest batch number they appeared in).
     """
     aggs = [F.count(F.lit(1)).alias("cnt")]
     if batch_col:
         aggs.append(F.max(batch_col).alias(batch_col))
     counted = stream.groupBy(key).agg(*aggs)
-    run_available(counted.writeStream.outputMode("update").foreachBatch(epoch_writer(changes_dir)), checkpoint)
+    writer = counted.writeStream.outputMode("update")
+    if changes_dir:
+        writer = writer.foreachBatch(epoch_writer(changes_dir))
+    else:
+        writer = writer.format("noop")
+    run_available(writer, checkpoint)
 
 
 def counts_in_state(spark: SparkSession, checkpoint: str, key: str, with_batch: bool = True) -> DataFrame:
@@ -80,7 +85,7 @@ def changes_by_batch(spark: SparkSession, changes_dir: str, key: str) -> DataFra
     return df.groupBy("batch_no", key).agg(F.max_by("cnt", "epoch").alias("cnt"))
 
 
-def word_stream_counts(stream: DataFrame, checkpoint: str, changes_dir: str) -> None:
+def word_stream_counts(stream: DataFrame, checkpoint: str, changes_dir: str | None = None) -> None:
     """Running count per word of a word stream; replays count once, null words are dropped."""
     kept = drop_replays(stream, "tuple_id").where(F.col("word").isNotNull()).select("word", "batch_no")
     running_count(kept, "word", checkpoint, changes_dir)
@@ -188,7 +193,7 @@ def read_audit(spark: SparkSession, audit_dir: str) -> DataFrame:
     )
 
 
-def text_word_counts(files: DataFrame, checkpoint: str, changes_dir: str) -> None:
+def text_word_counts(files: DataFrame, checkpoint: str, changes_dir: str | None = None) -> None:
     """Running word count over whole text files as they land; each file counts once."""
     tokens = files.select(F.explode(words("text")).alias("word"))
     running_count(tokens, "word", checkpoint, changes_dir, batch_col=None)
@@ -213,7 +218,8 @@ def decoded_log_text(stream: DataFrame, topic: str = "sentences") -> DataFrame:
     )
 
 
-def log_word_counts(stream: DataFrame, checkpoint: str, changes_dir: str, topic: str = "sentences") -> None:
+def log_word_counts(stream: DataFrame, checkpoint: str, changes_dir: str | None = None,
+                    topic: str = "sentences") -> None:
     """Running word count over the text messages of ``topic``.
 
     Each (partition, offset) is one message; the source's checkpoint makes
@@ -223,12 +229,15 @@ def log_word_counts(stream: DataFrame, checkpoint: str, changes_dir: str, topic:
     running_count(tokens, "word", checkpoint, changes_dir, batch_col=None)
 
 
-def partition_progress(stream: DataFrame, checkpoint: str, changes_dir: str) -> None:
-    """Rows read and first offset per (topic, partition), including partitions that appear later."""
+def partition_progress(stream: DataFrame, checkpoint: str) -> None:
+    """Rows read and first offset per (topic, partition), including partitions that appear later.
+
+    The figures live in the checkpointed state; see :func:`read_partition_progress`.
+    """
     counted = stream.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("rows"), F.min("offset").alias("first_offset")
     )
-    run_available(counted.writeStream.outputMode("update").foreachBatch(epoch_writer(changes_dir)), checkpoint)
+    run_available(counted.writeStream.outputMode("update").format("noop"), checkpoint)
 
 
 def read_partition_progress(spark: SparkSession, checkpoint: str) -> DataFrame:
