@@ -91,6 +91,18 @@ def word_stream_counts(stream: DataFrame, checkpoint: str, changes_dir: str | No
     running_count(kept, "word", checkpoint, changes_dir)
 
 
+def start_word_stream_counts(stream: DataFrame, checkpoint: str, every: str = "2 seconds"):
+    """Start the running word count as a continuously triggered query and return it.
+
+    While it runs, :func:`counts_in_state` answers from the latest committed
+    micro-batch; stop the query with ``query.stop()``.
+    """
+    kept = drop_replays(stream, "tuple_id").where(F.col("word").isNotNull()).select("word", "batch_no")
+    counted = kept.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"), F.max("batch_no").alias("batch_no"))
+    return (counted.writeStream.outputMode("update").format("noop")
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+
+
 def batch_word_counts(stream: DataFrame, checkpoint: str, out_dir: str) -> None:
     """Word counts of each batch in its own ``batch_no=N`` folder; nothing carries over."""
     kept = drop_replays(stream, "tuple_id").where(F.col("word").isNotNull())
