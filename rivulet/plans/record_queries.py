@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import records as rec
 from rivulet.plans.outputs import materialize, run_folder
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, spread
 
 PEOPLE_TOPIC = "people"
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rec.decoded_people(read_table(spark, tables_dir, "log_messages"), PEOPLE_TOPIC)
+    people = read_table(spark, tables_dir, "log_messages").where(F.col("topic") == PEOPLE_TOPIC)
+    return rec.decoded_people(spread(people), PEOPLE_TOPIC)
 
 
 def proto_person_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

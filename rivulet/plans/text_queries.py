@@ -13,41 +13,46 @@ from rivulet.operators import wordcount as wc
 from rivulet.plans import commands
 from rivulet.plans.outputs import materialize, run_folder
 from rivulet.sources import text as text_src
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, spread
 
 
 def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_files")
 
 
+def _bodies(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """The corpus columns a text job needs, spread over all cores for tokenising."""
+    return spread(_corpus(spark, tables_dir).select(*cols))
+
+
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case-sensitive word frequencies of the corpus: ``(word, cnt)``."""
-    run = commands.simple_word_count(_corpus(spark, tables_dir).select("body"), run_folder(spark, "word_count"))
+    run = commands.simple_word_count(_bodies(spark, tables_dir, "body"), run_folder(spark, "word_count"))
     return run.result
 
 
 def word_count_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased word frequencies without ``the``: ``(word, cnt)``."""
     run = commands.simple_word_count_chain_mapper(
-        _corpus(spark, tables_dir).select("body"), run_folder(spark, "word_count_normalized")
+        _bodies(spark, tables_dir, "body"), run_folder(spark, "word_count_normalized")
     )
     return run.result
 
 
 def word_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count words, then dense-rank them by ascending count: ``(rnk, word, cnt)``."""
-    run = commands.simple_count_sort_chain(_corpus(spark, tables_dir).select("body"), run_folder(spark, "word_rank"))
+    run = commands.simple_count_sort_chain(_bodies(spark, tables_dir, "body"), run_folder(spark, "word_rank"))
     return run.result
 
 
 def word_rank_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word-rank plan on its own, without writing anything."""
-    return wc.word_rank(_corpus(spark, tables_dir).select("body"))
+    return wc.word_rank(_bodies(spark, tables_dir, "body"))
 
 
 def word_rank_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense ascending rank of lower-cased words without ``the``: ``(rnk, word, cnt)``."""
-    return wc.word_rank_normalized(_corpus(spark, tables_dir).select("body"))
+    return wc.word_rank_normalized(_bodies(spark, tables_dir, "body"))
 
 
 def count_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +76,7 @@ def count_line_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def copy_with_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of every file with its byte offset: ``(file_id, offset, line)``."""
-    files = _corpus(spark, tables_dir).select("file_id", "body")
+    files = _bodies(spark, tables_dir, "file_id", "body")
     return commands.simple_file_copy(files, run_folder(spark, "copy_with_offsets")).result
 
 
@@ -88,25 +93,25 @@ def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies per file: ``(file_id, word, cnt)``."""
-    return wc.word_count_by_file(_corpus(spark, tables_dir).select("file_id", "body"))
+    return wc.word_count_by_file(_bodies(spark, tables_dir, "file_id", "body"))
 
 
 def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most frequent words: ``(pos, word, cnt)``."""
-    return wc.top_words(wc.word_count(_corpus(spark, tables_dir).select("body")), 100)
+    return wc.top_words(wc.word_count(_bodies(spark, tables_dir, "body")), 100)
 
 
 def kv_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts written as ``word<TAB>count`` text; returns the written lines."""
     folder = run_folder(spark, "kv_text_export")
-    counts = wc.word_count(_corpus(spark, tables_dir).select("body"))
+    counts = wc.word_count(_bodies(spark, tables_dir, "body"))
     text_src.kv_text_sink(counts, f"{folder}/text", "word", "cnt")
     return text_src.kv_text_read(spark, f"{folder}/text")
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary size per file and of the corpus: ``(file_id, est_words, tokens)``."""
-    return wc.distinct_words(_corpus(spark, tables_dir).select("file_id", "body"))
+    return wc.distinct_words(_bodies(spark, tables_dir, "file_id", "body"))
 
 
 # Reference SQL (DuckDB) for the text jobs, over views named like the tables.
