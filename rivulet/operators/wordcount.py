@@ -52,17 +52,32 @@ def word_count_by_file(df: DataFrame, id_col: str = "file_id", text_col: str = "
     return count_by(explode_words(df, text_col, keep=[id_col]), [id_col, "word"])
 
 
-def dense_rank_by(df: DataFrame, value_col: str = "cnt", rank_col: str = "rnk") -> DataFrame:
-    """Dense rank from 1 by ascending ``value_col``, prepended as ``rank_col``.
-
-    Only the distinct values are ranked: N counted items give fewer than
-    sqrt(2N) distinct counts, so the single ordered window stays small while the
-    rows themselves never gather in one task. The ranks are joined back on the
-    value; adaptive execution broadcasts them when their measured size allows.
+# Distinct integer values per rank bucket: the most one task ever orders.
+RANK_BUCKET_WIDTH = 1_000_000
+
+
+def dense_rank_by(df: DataFrame, value_col: str = "cnt", rank_col: str = "rnk",
+                  bucket_width: int = RANK_BUCKET_WIDTH) -> DataFrame:
+    """Dense rank from 1 by ascending integer ``value_col``, prepended as ``rank_col``.
+
+    Only the distinct values are ranked, then joined back on the value, so the
+    rows themselves never gather in one task. The distinct values are cut into
+    buckets of ``bucket_width`` consecutive integers (``value div width`` rises
+    with the value), so a bucket holds at most that many values; each bucket is
+    ordered on its own and offset by the number of values in the buckets below
+    it. N counted items give fewer than sqrt(2N) distinct counts, so word counts
+    usually fill one bucket. Adaptive execution broadcasts the ranks when their
+    measured size allows.
     """
-    values = df.select(value_col).distinct()
-    ranks = values.select(
-        value_col, F.row_number().over(Window.orderBy(value_col)).cast("long").alias(rank_col)
+    values = df.select(value_col).distinct().withColumn(
+        "__bucket", F.expr(f"`{value_col}` div {int(bucket_width)}")
+    )
+    local = values.withColumn("__local", F.row_number().over(Window.partitionBy("__bucket").orderBy(value_col)))
+    sizes = values.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
+    below = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__bucket", F.coalesce(F.sum("__size").over(below), F.lit(0)).alias("__offset"))
+    ranks = local.join(offsets, "__bucket").select(
+        value_col, (F.col("__offset") + F.col("__local")).cast("long").alias(rank_col)
     )
     return df.join(ranks, value_col).select(rank_col, *df.columns)
 

@@ -134,3 +134,12 @@ def test_snapshot_latest_wins(spark):
     rows = [(1, "100", "a", t), (2, "101", "b", t), (3, "101", "c", t), (4, None, "z", t), (5, "102 ", "d", t)]
     snap = oem_snapshot(spark.createDataFrame(rows, "row_id long, oemid string, spid string, updated_at timestamp"))
     assert {r.oemid: r.spid for r in snap.collect()} == {"100": "a", "101": "c", "102 ": "d"}
+
+
+def test_bucketed_dense_rank_equals_single_window(spark):
+    rows = [(i, (i * 7919) % 997 - 300) for i in range(5000)]  # many repeats, negatives
+    df = spark.createDataFrame(rows, "id long, cnt long")
+    one = {r.id: r.rnk for r in wc.dense_rank_by(df).collect()}
+    many = {r.id: r.rnk for r in wc.dense_rank_by(df, bucket_width=10).collect()}
+    assert one == many
+    assert sorted(set(one.values())) == list(range(1, 998))
