@@ -25,6 +25,7 @@ from rivulet.streaming.runner import (
     committed_state,
     epoch_writer,
     latest_epoch,
+    read_batches,
     run_available,
 )
 
@@ -150,9 +151,19 @@ def running_totals(stream: DataFrame, checkpoint: str, out_dir: str) -> None:
     run_available(sums.writeStream.outputMode("complete").foreachBatch(cumulate), checkpoint)
 
 
-def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Read per-batch outputs written by :func:`batch_writer`, with ``batch_no`` as a 64-bit number."""
-    return spark.read.parquet(out_dir).withColumn("batch_no", F.col("batch_no").cast("long"))
+def read_batch_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(batch_no, word, cnt)`` written by :func:`batch_word_counts`."""
+    return read_batches(spark, out_dir, "batch_no", ["word"], {"cnt": F.sum})
+
+
+def read_batch_sums(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(batch_no, total)`` written by :func:`batch_sums`."""
+    return read_batches(spark, out_dir, "batch_no", [], {"total": F.sum})
+
+
+def read_batch_maxima(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(batch_no, k, max_v)`` written by :func:`batch_maxima`."""
+    return read_batches(spark, out_dir, "batch_no", ["k"], {"max_v": F.max})
 
 
 def read_running_totals(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -39,20 +39,32 @@ def epoch_writer(path: str, partition_by: list[str] | None = None) -> Callable[[
 def batch_writer(path: str, batch_col: str, compute: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing ``compute(micro-batch)`` into one folder per input batch.
 
-    Output goes to ``<path>/<batch_col>=<n>``; only the folders of the batches
-    in this micro-batch are replaced, so a retried micro-batch leaves exactly
-    one copy of its rows. Each input batch must arrive within one micro-batch,
-    which holds when a batch's files land together.
+    Output goes to ``<path>/<batch_col>=<n>/epoch=<id>``. Only the folders of this
+    micro-batch are replaced, so a retried micro-batch leaves exactly one copy of
+    its rows; an input batch whose files span several micro-batches gets one
+    part per micro-batch, merged when read (see :func:`read_batches`).
     """
 
     def write(df: DataFrame, epoch_id: int) -> None:
-        compute(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            batch_col
+        out = compute(df).withColumn("epoch", F.lit(epoch_id))
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            batch_col, "epoch"
         ).parquet(path)
 
     return write
 
 
+def read_batches(spark: SparkSession, path: str, batch_col: str, keys: list[str],
+                 merge: dict[str, Callable[[str], F.Column]]) -> DataFrame:
+    """Read :func:`batch_writer` output, merging the parts of each input batch.
+
+    ``merge`` maps each value column to the aggregate that combines its parts
+    (``F.sum`` for counts and sums, ``F.max`` for maxima).
+    """
+    df = spark.read.parquet(path).withColumn(batch_col, F.col(batch_col).cast("long"))
+    return df.groupBy(batch_col, *keys).agg(*[fn(c).alias(c) for c, fn in merge.items()])
+
+
 def latest_epoch(spark: SparkSession, path: str) -> DataFrame:
     """The rows written by the newest micro-batch under ``path`` (as :func:`epoch_writer` lays it out)."""
     df = spark.read.parquet(path)

@@ -66,10 +66,10 @@ def test_per_batch_maxima_sums_and_running_total(spark, tmp_path):
     land(landing, 2, ints(2, [(9, "y", None)]), INT_TUPLES)
     out = str(tmp_path / "out")
     jobs.batch_maxima(landing_stream(spark, landing, INT_TUPLES, 2), f"{out}/ck1", f"{out}/max")
-    maxima = {(r.batch_no, r.k): r.max_v for r in jobs.read_batches(spark, f"{out}/max").collect()}
+    maxima = {(r.batch_no, r.k): r.max_v for r in jobs.read_batch_maxima(spark, f"{out}/max").collect()}
     assert maxima == {(0, "one"): 9, (0, "two"): 0, (0, "neg"): -5, (1, "one"): 4, (1, "x"): 2_147_483_647, (2, "y"): None}
     jobs.batch_sums(landing_stream(spark, landing, INT_TUPLES, 2), f"{out}/ck2", f"{out}/sum")
-    sums = {r.batch_no: r.total for r in jobs.read_batches(spark, f"{out}/sum").collect()}
+    sums = {r.batch_no: r.total for r in jobs.read_batch_sums(spark, f"{out}/sum").collect()}
     assert sums == {0: 7, 1: 4 + 2 * 2_147_483_647, 2: 0}
     jobs.running_totals(landing_stream(spark, landing, INT_TUPLES, 1), f"{out}/ck3", f"{out}/tot")
     totals = {r.batch_no: r.total for r in jobs.read_running_totals(spark, f"{out}/tot").collect()}
@@ -85,7 +85,7 @@ def test_retried_batch_leaves_one_copy(spark, tmp_path):
     # run the same micro-batches again from scratch into the same output, as a retry would
     jobs.batch_word_counts(landing_stream(spark, landing, WORD_TUPLES, 1), f"{out}/ck-retry-{uuid.uuid4().hex}",
                            f"{out}/batches")
-    rows = sorted((r.batch_no, r.word, r.cnt) for r in jobs.read_batches(spark, f"{out}/batches").collect())
+    rows = sorted((r.batch_no, r.word, r.cnt) for r in jobs.read_batch_word_counts(spark, f"{out}/batches").collect())
     assert rows == [(0, "a", 2), (1, "b", 1)]
 
 
@@ -100,3 +100,19 @@ def test_stream_merge_keeps_duplicates(spark, tmp_path):
     merged = jobs.merge_streams(landing_stream(spark, a, WORD_TUPLES), landing_stream(spark, b, WORD_TUPLES))
     jobs.to_table(merged, f"{out}/ck", f"{out}/table")
     assert spark.read.parquet(f"{out}/table").count() == 22
+
+
+def test_batch_split_over_micro_batches(spark, tmp_path):
+    """A batch whose rows land in two files, taken by two micro-batches, still counts once."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    first = words(0, [(1, "a"), (2, "a")])
+    second = words(0, [(3, "a"), (2, "a")])  # tuple 2 replayed in the second file
+    for i, rows in enumerate((first, second)):
+        land(landing, 0, rows, WORD_TUPLES)
+        os.rename(os.path.join(landing, "batch-0000.parquet"), os.path.join(landing, f"part-{i}.parquet"))
+        stamp = (T0 + dt.timedelta(minutes=i)).timestamp()
+        os.utime(os.path.join(landing, f"part-{i}.parquet"), (stamp, stamp))
+    jobs.batch_word_counts(landing_stream(spark, landing, WORD_TUPLES, 1), f"{out}/ck", f"{out}/batches")
+    assert [(r.batch_no, r.word, r.cnt) for r in jobs.read_batch_word_counts(spark, f"{out}/batches").collect()] == [
+        (0, "a", 3)]
