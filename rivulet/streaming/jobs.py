@@ -27,6 +27,7 @@ from rivulet.streaming.runner import (
     latest_epoch,
     read_batches,
     run_available,
+    start_query,
 )
 
 BATCH_SECONDS = 3600
@@ -100,8 +101,7 @@ def start_word_stream_counts(stream: DataFrame, checkpoint: str, every: str = "2
     """
     kept = drop_replays(stream, "tuple_id").where(F.col("word").isNotNull()).select("word", "batch_no")
     counted = kept.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"), F.max("batch_no").alias("batch_no"))
-    return (counted.writeStream.outputMode("update").format("noop")
-            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+    return start_query(counted.writeStream.outputMode("update").format("noop"), checkpoint, processingTime=every)
 
 
 def batch_word_counts(stream: DataFrame, checkpoint: str, out_dir: str) -> None:

@@ -9,13 +9,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def start_query(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None,
+                **trigger) -> StreamingQuery:
+    """Start a streaming query whose stateful operators use ``state_partitions`` partitions.
+
+    A stateful query fixes its number of state partitions at its first start and
+    keeps it in the checkpoint; every micro-batch then runs that many tasks per
+    stateful operator. It defaults to the cluster's core count rather than the
+    session's shuffle setting, which is tuned for batch shuffles. The session
+    setting is changed only while the query starts (the query takes its own copy
+    of the session configuration) and restored at once.
+    """
+    session = writer._spark
+    partitions = state_partitions or session.sparkContext.defaultParallelism
+    before = session.conf.get(_SHUFFLE_PARTITIONS)
+    session.conf.set(_SHUFFLE_PARTITIONS, str(partitions))
+    try:
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    finally:
+        session.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
     """Process everything available now, in as many micro-batches as the source caps allow.
 
     Progress and state are checkpointed after every micro-batch, so running the
     same writer again later continues where this run stopped.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = start_query(writer, checkpoint, state_partitions, availableNow=True)
     query.awaitTermination()
     return query
 
