@@ -164,3 +164,24 @@ def write_users_avro(users: DataFrame, path: str, rejects_path: str) -> None:
 def read_users_avro(spark, path: str) -> DataFrame:
     """Read User Avro containers against the User reader schema."""
     return spark.read.format(AVRO_FORMAT).option("avroSchema", USER_AVRO_SCHEMA).load(path).select(*USER_FIELDS)
+
+
+def upsert_people(table: DataFrame, updates: DataFrame) -> DataFrame:
+    """Fold merged updates (from later messages) into an existing person table.
+
+    Both sides have the columns of :func:`merge_people`. A field set in the
+    updates overwrites the table's value, an unset one keeps it; update counts
+    add up and the last message moves to the updates' last one. The two sides
+    are joined on ``id`` with a shuffle, as neither has a size bound.
+    """
+    t, u = table.alias("t"), updates.alias("u")
+    joined = t.join(u, F.col("t.id") == F.col("u.id"), "full_outer")
+    has_update = F.col("u.id").isNotNull()
+    return joined.select(
+        F.coalesce(F.col("u.id"), F.col("t.id")).alias("id"),
+        F.coalesce(F.col("u.name"), F.col("t.name")).alias("name"),
+        F.coalesce(F.col("u.email"), F.col("t.email")).alias("email"),
+        (F.coalesce(F.col("t.updates"), F.lit(0)) + F.coalesce(F.col("u.updates"), F.lit(0))).alias("updates"),
+        F.when(has_update, F.col("u.last_partition")).otherwise(F.col("t.last_partition")).alias("last_partition"),
+        F.when(has_update, F.col("u.last_offset")).otherwise(F.col("t.last_offset")).alias("last_offset"),
+    )

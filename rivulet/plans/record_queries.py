@@ -60,7 +60,8 @@ def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
 def person_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current record per person id after applying partial updates in log order.
 
-    The merged records are written as the person table of this run.
+    The merged records are written as the person table of this run; later
+    messages are folded into such a table with ``upsert_people``.
     """
     return materialize(_merged(spark, tables_dir), f"{run_folder(spark, 'person_merge')}/people")
 

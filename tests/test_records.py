@@ -175,3 +175,29 @@ def test_user_queries(spark, data_root, sf):
     assert_same_rows(rq.user_required_check(spark, tables), con, rq.USER_REQUIRED_CHECK_SQL)
     assert_same_rows(rq.avro_user_export(spark, tables), con, rq.AVRO_USER_EXPORT_SQL)
     assert_same_rows(rq.avro_user_import(spark, tables), con, rq.AVRO_USER_IMPORT_SQL)
+
+
+def test_avro_users_round_trip(spark, tmp_path):
+    users = spark.createDataFrame(
+        [("Alyssa", 256, "red"), ("Alyssa", 256, "a filler string"), ("a filler string", 256, "red"),
+         ("the same filler string", 256, "red"), ("Ben", None, None), (None, 7, "blue")],
+        "name string, favorite_number int, favorite_color string",
+    )
+    rec.write_users_avro(users, str(tmp_path / "avro"), str(tmp_path / "rejected"))
+    back = sorted(tuple(r) for r in rec.read_users_avro(spark, str(tmp_path / "avro")).collect())
+    assert back == sorted([("Alyssa", 256, "red"), ("Alyssa", 256, "a filler string"), ("a filler string", 256, "red"),
+                           ("the same filler string", 256, "red"), ("Ben", None, None)])
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "rejected")).collect()] == [(None, 7, "blue")]
+    files = [p for p in (tmp_path / "avro").iterdir() if p.suffix == ".avro"]
+    head = files[0].read_bytes()[:4096]
+    assert head.startswith(b"Obj\x01") and b'"namespace":"example.avro"' in head
+
+
+def test_upsert_of_two_halves_equals_one_merge(spark, sf_mid):
+    decoded = rec.decoded_people(spark.read.parquet(f"{sf_mid}/log_messages.parquet"))
+    cut = decoded.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    first = rec.merge_people(decoded.where(F.col("timestamp") < cut))
+    second = rec.merge_people(decoded.where(F.col("timestamp") >= cut))
+    together = {r.id: tuple(r) for r in rec.merge_people(decoded).collect()}
+    upserted = {r.id: tuple(r) for r in rec.upsert_people(first, second).collect()}
+    assert upserted == together
