@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import progress as pg
+from rivulet.functions.utf8 import decode_utf8, is_well_formed_utf8
 
 PART = ["topic", "partition"]
 
@@ -27,6 +28,18 @@ def _ts(value: dt.datetime | Column) -> Column:
     return F.timestamp_micros(F.lit(int(value.timestamp() * 1_000_000)))
 
 
+def decoded_text(log: DataFrame, topic: str) -> DataFrame:
+    """Text messages of ``topic`` decoded as UTF-8; tombstones are skipped.
+
+    ``(topic, partition, offset, timestamp, key, text, valid_utf8)``; bad bytes
+    become U+FFFD and ``valid_utf8`` tells whether any were found.
+    """
+    return log.where((F.col("topic") == topic) & F.col("value").isNotNull()).select(
+        "topic", "partition", "offset", "timestamp", "key",
+        decode_utf8("value").alias("text"), is_well_formed_utf8("value").alias("valid_utf8"),
+    )
+
+
 def partition_bounds(log: DataFrame) -> DataFrame:
     """Offset and time bounds per partition.
 

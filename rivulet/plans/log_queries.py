@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.utf8 import decode_utf8, is_well_formed_utf8
+from rivulet.functions.utf8 import is_well_formed_utf8
 from rivulet.operators import deliveries as dl
 from rivulet.operators import logs
 from rivulet.operators import metrics
@@ -115,17 +115,6 @@ def utf8_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(bad, f"{run_folder(spark, 'utf8_decode_failures')}/quarantine")
 
 
-def decoded_text(log: DataFrame, topic: str = TEXT_TOPIC) -> DataFrame:
-    """Text messages of ``topic`` decoded as UTF-8; tombstones are skipped.
-
-    ``(topic, partition, offset, timestamp, key, text, valid_utf8)``
-    """
-    return log.where((F.col("topic") == topic) & F.col("value").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "key",
-        decode_utf8("value").alias("text"), is_well_formed_utf8("value").alias("valid_utf8"),
-    )
-
-
 def commit_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Safe resume offset per partition: ``(consumer, topic, partition, frontier, all_acked)``."""
     return dl.commit_frontier(read_table(spark, tables_dir, "deliveries"))

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import words
-from rivulet.functions.utf8 import decode_utf8, is_well_formed_utf8
-from rivulet.operators import lookup
+from rivulet.operators import logs, lookup
 from rivulet.streaming.runner import (
     batch_writer,
     committed_state,
@@ -235,10 +234,7 @@ def enriched_events(stream: DataFrame, snapshot: DataFrame, checkpoint: str, out
 
 def decoded_log_text(stream: DataFrame, topic: str = "sentences") -> DataFrame:
     """Text messages of ``topic`` decoded as UTF-8: ``(topic, partition, offset, timestamp, key, text, valid_utf8)``."""
-    return stream.where((F.col("topic") == topic) & F.col("value").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "key",
-        decode_utf8("value").alias("text"), is_well_formed_utf8("value").alias("valid_utf8"),
-    )
+    return logs.decoded_text(stream, topic)
 
 
 def log_word_counts(stream: DataFrame, checkpoint: str, changes_dir: str | None = None,

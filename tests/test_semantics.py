@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from rivulet.functions.text import split_request
 from rivulet.operators import deliveries as dl
 from rivulet.operators import logs, wordcount as wc
