@@ -88,3 +88,19 @@ def test_opaque_batches_cover_each_partition_once(spark, sf_mid):
         for a, b in zip(rows, rows[1:]):
             assert a.next_offset == b.offset and a.batch < b.batch
         assert all(r.messages == r.next_offset - r.offset > 0 for r in rows)
+
+
+def test_redistribute_keeps_equal_words_together(spark, sf_mid):
+    from pyspark.sql import functions as F
+
+    from rivulet.plans.lookup_queries import redistribute_by_key
+
+    first = redistribute_by_key(spark, sf_mid).select("tuple_id", "word", F.spark_partition_id().alias("p"))
+    rows = first.collect()
+    homes = {}
+    for r in rows:
+        homes.setdefault(r.word, set()).add(r.p)
+    assert all(len(v) == 1 for v in homes.values())
+    assert {r.p for r in rows} <= set(range(6))
+    again = {(r.tuple_id, r.word): r.p for r in first.collect()}
+    assert again == {(r.tuple_id, r.word): r.p for r in rows}

@@ -51,3 +51,18 @@ def test_distinct_words_close_to_exact(spark, sf_mid):
     assert set(got) == set(exact)
     for k, v in exact.items():
         assert abs(got[k] - v) <= 0.02 * v
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_copy_with_offsets_like_plain_split(spark, data_root, sf):
+    tables = f"{data_root}/{sf}"
+    con = duck(tables, ["text_files"])
+    want = []
+    for file_id, body in con.sql("SELECT file_id, body FROM text_files").fetchall():
+        offset = 0
+        # bytes.splitlines breaks at LF, CR and CR LF only, the same terminators
+        for piece in body.encode("utf-8").splitlines(keepends=True):
+            want.append((file_id, offset, piece.rstrip(b"\r\n").decode("utf-8")))
+            offset += len(piece)
+    got = [(r.file_id, r.offset, r.line) for r in tq.copy_with_offsets(spark, tables).collect()]
+    assert sorted(got) == sorted(want)
