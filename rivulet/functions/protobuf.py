@@ -114,37 +114,31 @@ def decode_person(value: Column | str) -> Column:
     return _DECODE_ONCE(F.col(value) if isinstance(value, str) else value)
 
 
-def _varint(x: Column) -> Column:
-    """Protocol-buffer varint of a 64-bit value (negative values as their two's complement).
+def _varint_sql(x: str) -> str:
+    """SQL for the protocol-buffer varint of the 64-bit value ``x`` (negative values as two's complement).
 
-    Unrolled over the at most ten 7-bit groups, so it stays one generated expression.
+    One ``transform`` over the byte positions: each byte holds 7 bits, with the
+    high bit set while more bits follow. A single small expression keeps the
+    generated code compact.
     """
-    n = F.lit(1)
-    for k in range(1, 9):
-        n = n + F.when(x >= F.lit(1 << (7 * k)), 1).otherwise(0)
-    n = F.when(x < 0, F.lit(10)).otherwise(n)
-    parts = []
-    for k in range(10):
-        group = F.shiftrightunsigned(x, 7 * k).bitwiseAND(F.lit(0x7F))
-        byte = group.bitwiseOR(F.when(F.lit(k) < n - 1, F.lit(0x80)).otherwise(F.lit(0)))
-        parts.append(F.when(F.lit(k) < n, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))
-    return F.unhex(F.concat(*parts))
+    size = " + ".join(f"(CASE WHEN {x} >= {1 << (7 * k)} THEN 1 ELSE 0 END)" for k in range(1, 9))
+    count = f"(CASE WHEN {x} < 0 THEN 10 ELSE 1 + {size} END)"
+    byte = (f"(shiftrightunsigned({x}, i * 7) & 127) | "
+            f"(CASE WHEN i < 9 AND shiftrightunsigned({x}, (i + 1) * 7) != 0 THEN 128 ELSE 0 END)")
+    return f"unhex(array_join(transform(sequence(0, {count} - 1), i -> lpad(hex({byte}), 2, '0')), ''))"
 
 
-def _length_delimited(tag: int, text: Column) -> Column:
-    data = F.encode(text, "UTF-8")
-    return F.concat(F.unhex(F.lit(f"{tag:02X}")), _varint(F.octet_length(data).cast("long")), data)
+def _length_delimited_sql(tag: str, text: str) -> str:
+    data = f"encode({text}, 'UTF-8')"
+    return f"concat(unhex('{tag}'), {_varint_sql(f'CAST(octet_length({data}) AS BIGINT)')}, {data})"
 
 
-def encode_person(name: Column, id_: Column, email: Column) -> Column:
-    """Serialise a Person with its present fields in field-number order.
+def encode_person(name: str = "name", id_: str = "id", email: str = "email") -> Column:
+    """Serialise a Person from the named columns with its present fields in field-number order.
 
     ``0A len name``, ``10 varint(id)``, then ``1A len email`` only when email is
     not null (an empty email gives ``1A 00``).
     """
-    head = F.concat(
-        _length_delimited(0x0A, name),
-        F.unhex(F.lit("10")),
-        _varint(id_.cast("long")),
-    )
-    return F.when(email.isNull(), head).otherwise(F.concat(head, _length_delimited(0x1A, email)))
+    n, i, e = (f"`{c}`" for c in (name, id_, email))
+    head = f"concat({_length_delimited_sql('0A', n)}, unhex('10'), {_varint_sql(f'CAST({i} AS BIGINT)')})"
+    return F.expr(f"CASE WHEN {e} IS NULL THEN {head} ELSE concat({head}, {_length_delimited_sql('1A', e)}) END")

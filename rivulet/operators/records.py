@@ -133,7 +133,7 @@ def merge_people(decoded: DataFrame) -> DataFrame:
 def encode_people(people: DataFrame) -> DataFrame:
     """Person messages of records with a name: ``(id, value, size)``."""
     named = people.where(F.col("name").isNotNull())
-    value = encode_person(F.col("name"), F.col("id"), F.col("email"))
+    value = encode_person("name", "id", "email")
     return named.select("id", value.alias("value")).select(
         "id", "value", F.octet_length("value").cast("int").alias("size")
     )

@@ -138,7 +138,7 @@ def test_encode_round_trip_and_fixed_bytes(spark, sf_mid):
     fixed = spark.createDataFrame(
         [("name", 1, None), ("a", -1, None), ("name", 1, ""), ("é", 300, "x@y")],
         "name string, id int, email string",
-    ).select(encode_person(F.col("name"), F.col("id"), F.col("email")).alias("v")).collect()
+    ).select(encode_person("name", "id", "email").alias("v")).collect()
     assert bytes(fixed[0].v).hex() == "0a046e616d651001"
     assert bytes(fixed[1].v).hex() == "0a016110ffffffffffffffffff01"
     assert bytes(fixed[2].v).hex() == "0a046e616d6510011a00"
