@@ -7,8 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.llm import secrets
+from rivulet.llm.common import WORD
+from rivulet.llm.mixing import mix_sources
 from rivulet.llm.packing import pack_by_length
 from rivulet.llm.simhash import near_duplicates
+from rivulet.llm.toxicity import fit_toxicity, with_toxicity
 from rivulet.sources.tables import read_table
 
 
@@ -28,3 +32,50 @@ def sequences_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest id of its group of near copies."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=4)
+
+
+# Texts score as toxic from here on.
+TOXIC_FROM = 0.7
+
+
+def held_out() -> F.Column:
+    """One document in three never teaches a classifier."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, by a classifier fitted on the labels that aren't held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out())
+    scored = with_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")), score_col="score")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def secret_ratios(docs: DataFrame) -> list[float]:
+    """The secret scan's models, trained on random strings and on words of the documents."""
+    samples = secrets.random_strings(docs.sparkSession).withColumn("is_random", F.lit(True)).unionByName(
+        secrets.ordinary_strings(docs).withColumn("is_random", F.lit(False))
+    )
+    return secrets.train_ratios(samples)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: counts and a checksum of the known formats, and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secrets.with_secrets(docs, secret_ratios(docs)).withColumn(
+        "known", F.filter("secrets", lambda s: s["rank"] < len(secrets.FORMATS))
+    )
+    counts = [F.size(F.filter("known", lambda s: s["rank"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(secrets.FORMATS)]
+    return found.select("doc_id", *counts, F.sha2(secrets.span_list("known"), 256).alias("base_sha256"), secrets.span_list("secrets").alias("spans"))
+
+
+def words_in(text_col: str = "text") -> F.Column:
+    return F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that gives sources weights 1, 2 and 3 in turn."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", words_in().alias("size"))
+    return mix_sources(docs, "size").select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )

@@ -202,7 +202,9 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     ``prints`` has one column ``print`` of distinct longs. Returned links run inside the
     connected groups and are about as many as their members, not as their pairs.
     """
-    keyed = prints.mapInPandas(_with_keys, "key long, role byte, print long")
+    # Each fingerprint gives about 75 rows; dealing them out keeps those spread over all tasks.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = prints.repartition(parts).mapInPandas(_with_keys, "key long, role byte, print long")
     return keyed.repartition("key").sortWithinPartitions("key", "role").mapInPandas(_find_links, "a long, b long")
 
 
