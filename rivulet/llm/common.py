@@ -23,6 +23,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hash_sample(df: DataFrame, key_cols: list[str], rows: int) -> DataFrame:
+    """The rows of ``df`` with the ``rows`` smallest hashes of their keys; all if there are fewer.
+
+    Only hashes are sorted, so the width of a row does not matter. Repeats of the last key
+    come along; rows with null keys count like any other.
+    """
+    place = F.xxhash64(*key_cols)
+    last = df.select(place.alias("place")).orderBy("place").limit(rows).agg(F.max("place")).first()[0]
+    return df.limit(0) if last is None else df.where(place <= last)
+
+
 def connected_components(edges: DataFrame, job: str = "components") -> DataFrame:
     """Smallest node of every node's component, as (node, component).
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import secrets
+from rivulet.llm import chat, secrets
 from rivulet.llm.common import WORD
 from rivulet.llm.mixing import mix_sources
+from rivulet.llm.neighbours import nearest
 from rivulet.llm.packing import pack_by_length
+from rivulet.llm.quality import COUNTS, judge_quality
 from rivulet.llm.simhash import near_duplicates
 from rivulet.llm.toxicity import fit_toxicity, with_toxicity
 from rivulet.sources.tables import read_table
@@ -79,3 +84,39 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(docs, "size").select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's rule counts, and whether it is kept."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return judge_quality(docs, labels).select("doc_id", *COUNTS, "base_failed", "kept", "anomaly")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Every formatted conversation, with checksums of what can be read back from it."""
+
+    def read_back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for conversation, text, spans in zip(batch["conv_id"], batch["formatted"], batch["loss_spans"]):
+                said = chat.parse(text)
+                learned = chat.unescape("".join(text[start:end] for start, end in spans))
+                whole = "".join(f"{role}\n{said_text}\n" for role, said_text in said)
+                rows.append((conversation, len(said), _sha256(whole), len(learned), _sha256(learned), len(text)))
+            yield pd.DataFrame(rows, columns=columns, dtype=object)
+
+    columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    formatted = chat.format_conversations(turns).select("conv_id", "formatted", "loss_spans")
+    return formatted.mapInPandas(
+        read_back,
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
+    )
+
+
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, searched among all vectors."""
+    return nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)

@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import WORD
+from rivulet.llm.common import WORD, hash_sample
 
 # Known formats by kind: the pattern, the group whose length counts, and its least length.
 FORMATS = {
@@ -54,7 +54,7 @@ def ordinary_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Documents are chosen by a hash of their id; words in a known secret format are left out.
     """
-    texts = docs.select(F.xxhash64(id_col).alias("place"), text_col).orderBy("place").limit(n)
+    texts = hash_sample(docs.select(id_col, text_col), [id_col], n)
     words = texts.select(F.explode(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0))).alias("token"))
     for pattern, _, _ in FORMATS.values():
         words = words.where(~F.col("token").rlike(pattern))

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.llm.common import hash_sample
+
 FIT_ROWS = 12_000
 FEATURES = 500
 STEM_LETTERS = (4, 5, 6)
@@ -120,18 +122,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on at most ``fit_rows`` rows of labelled texts, chosen by a hash of ``order_cols``.
 
-    Rows without a label are left out. Without any toxic row, or without any clean one,
-    the model gives every text the share of toxic rows (a half without rows).
+    Rows without a label are left out. If all labelled rows agree, every text scores like
+    them; without rows every text scores a half.
     """
     rows = labelled.where(F.col(label_col).isNotNull()).select(
-        F.xxhash64(*order_cols).alias("place"), F.col(label_col).cast("double").alias("toxic"), F.col(text_col).alias("text")
+        *order_cols, F.col(label_col).cast("double").alias("__toxic"), F.col(text_col).alias("__text")
+    )
+    sample = hash_sample(rows, list(order_cols), fit_rows).select(
+        F.col("__toxic").alias("toxic"), F.col("__text").alias("text")
     )
-    # The hash at which the bound is reached; rows up to it are the sample.
-    places = rows.select("place").orderBy("place").limit(fit_rows)
-    last = places.agg(F.max("place")).first()[0]
-    if last is None:
-        return ToxicityModel({}, 0.0)
-    sample = rows.where(F.col("place") <= last).select("toxic", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts: Counter = Counter()
@@ -146,6 +145,8 @@ def fit_toxicity(
         yield pd.DataFrame(rows, columns=["feature", "texts", "bad"], dtype=object)
 
     n, bad = sample.agg(F.count("*"), F.sum("toxic")).first()
+    if not n:
+        return ToxicityModel({}, 0.0)
     if bad in (0, n):
         return ToxicityModel({}, 30.0 if bad else -30.0)
     share = bad / n
