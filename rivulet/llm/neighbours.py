@@ -19,21 +19,22 @@ answers of all blocks are merged by query.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PROJECTIONS = 128
+PROJECTIONS = 96
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 1_024
 # Half the first window, in standard deviations of the projected values, and its growth.
-FIRST_WINDOW = 1.0
-WIDER = 1.1
+FIRST_WINDOW = 1.75
+WIDER = 1.05
 # Part of the arrays in which a vector must collide, and the candidates at which a search stops.
-THRESHOLD = 0.7
-CANDIDATES_PER_ANSWER = 60
+THRESHOLD = 0.93
+CANDIDATES_PER_ANSWER = 90
 
 
 class CollisionIndex:
@@ -48,27 +49,38 @@ class CollisionIndex:
         self._scale = longest
         self.size = len(vectors)
 
-    def candidates(self, query: np.ndarray, least: int) -> np.ndarray:
-        """Positions of at least ``least`` vectors (or all) that collide often with the query."""
+    def _windows(self, own: np.ndarray, level: int) -> np.ndarray:
+        """First and last places of every query's window in every array, at a level of widening."""
+        half = FIRST_WINDOW * WIDER**level * self._scale
+        return np.stack([
+            np.stack([np.searchsorted(s, v - half), np.searchsorted(s, v + half, "right")], axis=1)
+            for s, v in zip(self._sorted, own)
+        ], axis=1)
+
+    def candidates(self, queries: np.ndarray, least: int) -> Iterator[np.ndarray]:
+        """For each query, positions of at least ``least`` vectors (or all) that collide often with it."""
         least = min(least, self.size)
-        length = float(np.sqrt(query @ query))
-        own = query @ self._directions[:-1] * (self._scale / length)
-        need = math.ceil(THRESHOLD * len(own))
-        half = FIRST_WINDOW * self._scale
-        counts = np.zeros(self.size, np.int64)
-        lows = highs = np.array([np.searchsorted(s, v) for s, v in zip(self._sorted, own)])
-        while True:
-            # Only the parts that the wider windows add are counted.
-            new_lows = np.array([np.searchsorted(s, v - half) for s, v in zip(self._sorted, own)])
-            new_highs = np.array([np.searchsorted(s, v + half, "right") for s, v in zip(self._sorted, own)])
-            added = [o[a:b] for o, a, b in zip(self._order, new_lows, lows)] + [
-                o[a:b] for o, a, b in zip(self._order, highs, new_highs)
-            ]
-            counts += np.bincount(np.concatenate(added), minlength=self.size)
-            found = np.flatnonzero(counts >= need)
-            if len(found) >= least:
-                return found
-            lows, highs, half = new_lows, new_highs, half * WIDER
+        lengths = np.sqrt((queries**2).sum(axis=1))
+        own = ((queries @ self._directions[:-1]) * (self._scale / lengths)[:, None]).T
+        # Windows hold most of an array, so the arrays in which a vector is missed are counted.
+        allowed = len(own) - math.ceil(THRESHOLD * len(own))
+        levels = [self._windows(own, 0)]
+        for i in range(len(queries)):
+            lows, highs = levels[0][i].T.tolist()
+            outside = [o[:a] for o, a in zip(self._order, lows)] + [o[b:] for o, b in zip(self._order, highs)]
+            missed = np.bincount(np.concatenate(outside), minlength=self.size)
+            level = 0
+            while len(found := np.flatnonzero(missed <= allowed)) < least:
+                level += 1
+                if level == len(levels):
+                    levels.append(self._windows(own, level))
+                wider_lows, wider_highs = levels[level][i].T.tolist()
+                # What the wider windows add is missed no longer.
+                added = [o[a:b] for o, a, b in zip(self._order, wider_lows, lows)]
+                added += [o[a:b] for o, a, b in zip(self._order, highs, wider_highs)]
+                missed -= np.bincount(np.concatenate(added), minlength=self.size)
+                lows, highs = wider_lows, wider_highs
+            yield found
 
 
 def usable(vector_col: str) -> F.Column:
@@ -112,8 +124,8 @@ def nearest(
             rows = rows.sort_values("id", kind="stable")
             ids, table = rows["id"].to_numpy(), np.stack(rows["v"].to_list())
             index = CollisionIndex(table, longest)
-            for query_id, query in zip(queries["id"], queries["v"]):
-                near = index.candidates(query, (k + 1) * CANDIDATES_PER_ANSWER)
+            asked = np.stack(queries["v"].to_list())
+            for query_id, query, near in zip(queries["id"], asked, index.candidates(asked, (k + 1) * CANDIDATES_PER_ANSWER)):
                 near = near[ids[near] != query_id]
                 scores = table[near] @ query
                 best = np.argsort(-scores, kind="stable")[:k]

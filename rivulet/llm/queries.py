@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import chat, secrets
+from rivulet.llm.best_fit import pack_best_fit
 from rivulet.llm.common import WORD
+from rivulet.llm.licences import with_licences
 from rivulet.llm.mixing import mix_sources
 from rivulet.llm.neighbours import nearest
 from rivulet.llm.packing import pack_by_length
@@ -120,3 +122,13 @@ def _sha256(text: str) -> str:
 def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, searched among all vectors."""
     return nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def packed_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as padded sequences of 2,048 ids, with piece lengths and positions."""
+    return pack_best_fit(read_table(spark, tables_dir, "documents"), vocabulary_file(), length=2048)
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the licence notices found in its text."""
+    return with_licences(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "licences")
