@@ -61,9 +61,10 @@ def _person_class():
         field = descriptor_pb2.FieldDescriptorProto
         proto = descriptor_pb2.FileDescriptorProto(name="person.proto", syntax="proto2")
         msg = proto.message_type.add(name="Person")
-        msg.field.add(name="name", number=1, type=field.TYPE_STRING, label=field.LABEL_REQUIRED)
-        msg.field.add(name="id", number=2, type=field.TYPE_INT32, label=field.LABEL_REQUIRED)
-        msg.field.add(name="email", number=3, type=field.TYPE_STRING, label=field.LABEL_OPTIONAL)
+        # Texts are read as lists: a later value replaces an earlier one, but each must be valid.
+        msg.field.add(name="name", number=1, type=field.TYPE_STRING, label=field.LABEL_REPEATED)
+        msg.field.add(name="id", number=2, type=field.TYPE_INT32, label=field.LABEL_OPTIONAL)
+        msg.field.add(name="email", number=3, type=field.TYPE_STRING, label=field.LABEL_REPEATED)
         pool = descriptor_pool.DescriptorPool()
         pool.Add(proto)
         _PERSON_CLASS = message_factory.GetMessageClass(pool.FindMessageTypeByName("Person"))
@@ -82,12 +83,12 @@ def _decode_one(payload: bytes | None, person) -> dict | None:
         msg.ParseFromString(payload)
     except Exception:
         return _NOT_PARSED
-    has_name, has_id, has_email = msg.HasField("name"), msg.HasField("id"), msg.HasField("email")
-    name = msg.name if has_name else None
-    email = msg.email if has_email else None
+    names, emails, has_id = list(msg.name), list(msg.email), msg.HasField("id")
     # proto2 strings are not checked by the parser; bytes come back for invalid UTF-8.
-    if isinstance(name, bytes) or isinstance(email, bytes):
+    if any(isinstance(text, bytes) for text in (*names, *emails)):
         return _NOT_PARSED
+    has_name, has_email = bool(names), bool(emails)
+    name, email = names[-1] if names else None, emails[-1] if emails else None
     return {"parsed": True, "name": name, "id": msg.id if has_id else None, "email": email,
             "has_name": has_name, "has_id": has_id, "has_email": has_email}
 
@@ -107,8 +108,8 @@ def decode_person(value: Column | str) -> Column:
     """Parse each payload as one ``Person`` (no length prefix).
 
     Returns ``struct(parsed, name, id, email, has_name, has_id, has_email)``.
-    A payload that is truncated, has a bad wire type or invalid UTF-8 gives
-    ``parsed = false``; a repeated field keeps its last value and unknown fields
+    A payload that is truncated, has a bad wire type or invalid UTF-8, in a replaced
+    value too, gives ``parsed = false``; a repeated field keeps its last value and unknown fields
     are skipped. A null payload gives null.
     """
     return _DECODE_ONCE(F.col(value) if isinstance(value, str) else value)

@@ -6,10 +6,8 @@ it is given. Running a job again with the same checkpoint continues where the
 last run stopped: files already taken are not read again, and committed state
 is neither lost nor counted twice.
 
-Tuples of a batched stream carry a ``batch_no``; replayed copies of a tuple
-share its id and its batch. Replays are dropped by a deduplication whose state
-is bounded by a watermark on the batch's time, so it holds only the ids of the
-batches still arriving.
+Replayed copies of a tuple share its id. Every id seen is kept in the state store, so a
+tuple counts once however late its batch or a copy of it arrives.
 """
 
 from __future__ import annotations
@@ -29,25 +27,14 @@ from rivulet.streaming.runner import (
     start_query,
 )
 
-BATCH_SECONDS = 3600
-# Batch numbers count hours from this origin (2000-01-01 UTC); any time after
-# the epoch works, as a watermark treats times at or before its start as late.
-BATCH_ORIGIN_SECONDS = 946_684_800
 
+def drop_replays(stream: DataFrame, id_col: str) -> DataFrame:
+    """Keep the first copy of each tuple id, whenever it arrives.
 
-def batch_time(batch_col: str = "batch_no") -> F.Column:
-    """The start of a batch's hour, as an event time for watermarks."""
-    return F.timestamp_seconds(F.lit(BATCH_ORIGIN_SECONDS) + F.col(batch_col) * BATCH_SECONDS)
-
-
-def drop_replays(stream: DataFrame, id_col: str, batch_col: str = "batch_no") -> DataFrame:
-    """Keep the first copy of each tuple id.
-
-    Copies share the batch, so the batch time is part of the key and the
-    watermark on it evicts the ids of finished batches.
+    There is no watermark: one would drop tuples of batches that arrive late. The ids are
+    kept on the executors' disks by the state store (see ``runner.start_query``).
     """
-    timed = stream.withColumn("__batch_ts", batch_time(batch_col)).withWatermark("__batch_ts", "0 seconds")
-    return timed.dropDuplicates([id_col, "__batch_ts"]).drop("__batch_ts")
+    return stream.dropDuplicates([id_col])
 
 
 def running_count(stream: DataFrame, key: str, checkpoint: str, changes_dir: str | None,
@@ -110,7 +97,7 @@ def batch_word_counts(stream: DataFrame, checkpoint: str, out_dir: str) -> None:
     def per_batch(df: DataFrame) -> DataFrame:
         return df.groupBy("batch_no", "word").agg(F.count(F.lit(1)).alias("cnt"))
 
-    run_available(kept.writeStream.foreachBatch(batch_writer(out_dir, "batch_no", per_batch)), checkpoint)
+    run_available(kept.writeStream.foreachBatch(batch_writer(out_dir, "batch_no", per_batch, checkpoint)), checkpoint)
 
 
 def batch_sums(stream: DataFrame, checkpoint: str, out_dir: str) -> None:
@@ -120,7 +107,7 @@ def batch_sums(stream: DataFrame, checkpoint: str, out_dir: str) -> None:
     def per_batch(df: DataFrame) -> DataFrame:
         return df.groupBy("batch_no").agg(F.coalesce(F.sum(F.col("v").cast("long")), F.lit(0)).alias("total"))
 
-    run_available(kept.writeStream.foreachBatch(batch_writer(out_dir, "batch_no", per_batch)), checkpoint)
+    run_available(kept.writeStream.foreachBatch(batch_writer(out_dir, "batch_no", per_batch, checkpoint)), checkpoint)
 
 
 def batch_maxima(stream: DataFrame, checkpoint: str, out_dir: str) -> None:
@@ -129,7 +116,7 @@ def batch_maxima(stream: DataFrame, checkpoint: str, out_dir: str) -> None:
     def per_batch(df: DataFrame) -> DataFrame:
         return df.where(F.col("k").isNotNull()).groupBy("batch_no", "k").agg(F.max("v").alias("max_v"))
 
-    run_available(stream.writeStream.foreachBatch(batch_writer(out_dir, "batch_no", per_batch)), checkpoint)
+    run_available(stream.writeStream.foreachBatch(batch_writer(out_dir, "batch_no", per_batch, checkpoint)), checkpoint)
 
 
 def running_totals(stream: DataFrame, checkpoint: str, out_dir: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None,
@@ -19,18 +22,22 @@ def start_query(writer: DataStreamWriter, checkpoint: str, state_partitions: int
     A stateful query fixes its number of state partitions at its first start and
     keeps it in the checkpoint; every micro-batch then runs that many tasks per
     stateful operator. It defaults to the cluster's core count rather than the
-    session's shuffle setting, which is tuned for batch shuffles. The session
-    setting is changed only while the query starts (the query takes its own copy
+    session's shuffle setting, which is tuned for batch shuffles. State is kept in
+    RocksDB, outside the heap, as keys without an expiry only grow. Both session
+    settings are changed only while the query starts (the query takes its own copy
     of the session configuration) and restored at once.
     """
     session = writer._spark
     partitions = state_partitions or session.sparkContext.defaultParallelism
-    before = session.conf.get(_SHUFFLE_PARTITIONS)
-    session.conf.set(_SHUFFLE_PARTITIONS, str(partitions))
+    settings = {_SHUFFLE_PARTITIONS: str(partitions), _STATE_STORE: _ROCKSDB}
+    before = {name: session.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        session.conf.set(name, value)
     try:
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
-        session.conf.set(_SHUFFLE_PARTITIONS, before)
+        for name, value in before.items():
+            session.conf.set(name, value)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
@@ -60,19 +67,24 @@ def epoch_writer(path: str, partition_by: list[str] | None = None) -> Callable[[
     return write
 
 
-def batch_writer(path: str, batch_col: str, compute: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+def batch_writer(path: str, batch_col: str, compute: Callable[[DataFrame], DataFrame],
+                 checkpoint: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing ``compute(micro-batch)`` into one folder per input batch.
 
-    Output goes to ``<path>/<batch_col>=<n>/epoch=<id>``. Only the folders of this
-    micro-batch are replaced, so a retried micro-batch leaves exactly one copy of
-    its rows; an input batch whose files span several micro-batches gets one
-    part per micro-batch, merged when read (see :func:`read_batches`).
+    Output goes to ``<path>/<batch_col>=<n>/run=<run>/epoch=<id>``, where the run stands
+    for the checkpoint. A retried micro-batch replaces its own part. An input batch whose
+    files span several micro-batches has one part for each. Runs with a new checkpoint
+    write beside earlier ones; :func:`read_batches` merges the parts of each batch's
+    latest run and passes over the others.
     """
+    run = "r" + hashlib.md5(checkpoint.encode()).hexdigest()
 
     def write(df: DataFrame, epoch_id: int) -> None:
-        out = compute(df).withColumn("epoch", F.lit(epoch_id))
+        out = compute(df).withColumns(
+            {"written_at": F.current_timestamp(), "run": F.lit(run), "epoch": F.lit(epoch_id)}
+        )
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            batch_col, "epoch"
+            batch_col, "run", "epoch"
         ).parquet(path)
 
     return write
@@ -80,13 +92,14 @@ def batch_writer(path: str, batch_col: str, compute: Callable[[DataFrame], DataF
 
 def read_batches(spark: SparkSession, path: str, batch_col: str, keys: list[str],
                  merge: dict[str, Callable[[str], F.Column]]) -> DataFrame:
-    """Read :func:`batch_writer` output, merging the parts of each input batch.
+    """Read :func:`batch_writer` output: of each input batch the latest run, its parts merged.
 
     ``merge`` maps each value column to the aggregate that combines its parts
     (``F.sum`` for counts and sums, ``F.max`` for maxima).
     """
     df = spark.read.parquet(path).withColumn(batch_col, F.col(batch_col).cast("long"))
-    return df.groupBy(batch_col, *keys).agg(*[fn(c).alias(c) for c, fn in merge.items()])
+    latest = df.groupBy(batch_col).agg(F.max(F.struct("written_at", "run"))["run"].alias("run"))
+    return df.join(latest, [batch_col, "run"]).groupBy(batch_col, *keys).agg(*[fn(c).alias(c) for c, fn in merge.items()])
 
 
 def latest_epoch(spark: SparkSession, path: str) -> DataFrame:

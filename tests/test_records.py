@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.functions.progress import parse_progress
 from rivulet.functions.protobuf import decode_person, encode_person
 from rivulet.operators import records as rec
 from rivulet.plans import record_queries as rq
@@ -179,14 +180,12 @@ def test_user_queries(spark, data_root, sf):
 
 def test_avro_users_round_trip(spark, tmp_path):
     users = spark.createDataFrame(
-        [("Alyssa", 256, "red"), ("Alyssa", 256, "a filler string"), ("a filler string", 256, "red"),
-         ("the same filler string", 256, "red"), ("Ben", None, None), (None, 7, "blue")],
+        [("Mira", 12, "teal"), ("Mira", -3, "x" * 500), ("", 0, ""), ("Tove", None, None), (None, 7, "blue")],
         "name string, favorite_number int, favorite_color string",
     )
     rec.write_users_avro(users, str(tmp_path / "avro"), str(tmp_path / "rejected"))
     back = sorted(tuple(r) for r in rec.read_users_avro(spark, str(tmp_path / "avro")).collect())
-    assert back == sorted([("Alyssa", 256, "red"), ("Alyssa", 256, "a filler string"), ("a filler string", 256, "red"),
-                           ("the same filler string", 256, "red"), ("Ben", None, None)])
+    assert back == sorted([("Mira", 12, "teal"), ("Mira", -3, "x" * 500), ("", 0, ""), ("Tove", None, None)])
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "rejected")).collect()] == [(None, 7, "blue")]
     files = [p for p in (tmp_path / "avro").iterdir() if p.suffix == ".avro"]
     head = files[0].read_bytes()[:4096]
@@ -201,3 +200,17 @@ def test_upsert_of_two_halves_equals_one_merge(spark, sf_mid):
     together = {r.id: tuple(r) for r in rec.merge_people(decoded).collect()}
     upserted = {r.id: tuple(r) for r in rec.upsert_people(first, second).collect()}
     assert upserted == together
+
+
+def test_replaced_text_must_be_valid_too(spark):
+    """Made-up payloads: the first name is invalid UTF-8 and replaced by a valid one."""
+    rows = [(bytes.fromhex("0a01ff0a01611001"),), (bytes.fromhex("0a01620a01611001"),)]
+    found = spark.createDataFrame(rows, "value binary").select(decode_person("value").alias("p")).select("p.parsed", "p.name")
+    assert sorted(map(tuple, found.collect()), key=str) == [(False, None), (True, "a")]
+
+
+def test_progress_documents_are_whole_json_objects(spark):
+    """Made-up documents: only the first is one JSON object."""
+    docs = ['{"offset": 4}', '{"offset": 4} x', "{'offset': 4}", '{"offset": 4}, {"offset": 5}', "[]", "", None]
+    found = spark.createDataFrame([(d,) for d in docs], "doc string").select(parse_progress("doc")["offset"]).collect()
+    assert [r[0] for r in found] == [4, None, None, None, None, None, None]

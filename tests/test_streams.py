@@ -93,13 +93,11 @@ def test_stream_merge_keeps_duplicates(spark, tmp_path):
     a, b, out = str(tmp_path / "a"), str(tmp_path / "b"), str(tmp_path / "out")
     os.makedirs(a)
     os.makedirs(b)
-    numbers = ["one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven"]
-    months = ["jan", "feb", "mar", "apr", "may", "jun", "sep", "oct", "nov", "dec"]
-    land(a, 0, words(0, list(enumerate(numbers))), WORD_TUPLES)
-    land(b, 0, words(0, [(100 + i, m) for i, m in enumerate(months)] + [(100, "jan")]), WORD_TUPLES)
+    land(a, 0, words(0, [(i, f"left {i % 4}") for i in range(9)]), WORD_TUPLES)
+    land(b, 0, words(0, [(50 + i, "right") for i in range(6)] + [(50, "right")]), WORD_TUPLES)
     merged = jobs.merge_streams(landing_stream(spark, a, WORD_TUPLES), landing_stream(spark, b, WORD_TUPLES))
     jobs.to_table(merged, f"{out}/ck", f"{out}/table")
-    assert spark.read.parquet(f"{out}/table").count() == 22
+    assert spark.read.parquet(f"{out}/table").count() == 16
 
 
 def test_batch_split_over_micro_batches(spark, tmp_path):
@@ -116,3 +114,30 @@ def test_batch_split_over_micro_batches(spark, tmp_path):
     jobs.batch_word_counts(landing_stream(spark, landing, WORD_TUPLES, 1), f"{out}/ck", f"{out}/batches")
     assert [(r.batch_no, r.word, r.cnt) for r in jobs.read_batch_word_counts(spark, f"{out}/batches").collect()] == [
         (0, "a", 3)]
+
+
+def land_parts(folder: str, parts: list[tuple[int, list[int]]]) -> None:
+    """One file per part, in order: the batch number and the ids of its tuples."""
+    for i, (batch_no, ids) in enumerate(parts):
+        name = os.path.join(folder, f"part-{i}.parquet")
+        land(folder, batch_no, words(batch_no, [(t, "a") for t in ids]), WORD_TUPLES)
+        os.rename(os.path.join(folder, f"batch-{batch_no:04d}.parquet"), name)
+        stamp = (T0 + dt.timedelta(minutes=i)).timestamp()
+        os.utime(name, (stamp, stamp))
+
+
+def test_late_rows_count(spark, tmp_path):
+    """A batch in four files, then newer batches, then an old one: every tuple counts once."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    parts = [(0, [1]), (0, [2]), (0, [3, 1]), (0, [4]), (5, [5]), (6, [6]), (1, [7, 7])]
+    for upto in (2, len(parts)):  # stops in the middle of a batch
+        land_parts(landing, parts[:upto])
+        jobs.word_stream_counts(landing_stream(spark, landing, WORD_TUPLES, 1), f"{out}/ck")
+        jobs.batch_word_counts(landing_stream(spark, landing, WORD_TUPLES, 1), f"{out}/ck2", f"{out}/batches")
+    assert [tuple(r) for r in jobs.counts_in_state(spark, f"{out}/ck", "word").collect()] == [("a", 7)]
+    want = [(0, "a", 4), (1, "a", 1), (5, "a", 1), (6, "a", 1)]
+    assert sorted(map(tuple, jobs.read_batch_word_counts(spark, f"{out}/batches").collect())) == want
+    # A new run that takes all files at once replaces what the first one wrote.
+    jobs.batch_word_counts(landing_stream(spark, landing, WORD_TUPLES, 99), f"{out}/ck3", f"{out}/batches")
+    assert sorted(map(tuple, jobs.read_batch_word_counts(spark, f"{out}/batches").collect())) == want
