@@ -19,7 +19,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = job_dir(spark, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
