@@ -8,9 +8,11 @@ pending.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.operators.logs import BLOCK_OFFSETS
+
 GROUP = ["consumer", "topic", "partition"]
 MESSAGE = [*GROUP, "offset"]
 
@@ -44,14 +46,14 @@ def commit_frontier(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def redelivery_set(deliveries: DataFrame) -> DataFrame:
+def redelivery_set(latest: DataFrame) -> DataFrame:
     """Messages to reprocess: every delivered offset from a partition's first failure on.
 
+    ``latest`` is the result of :func:`latest_status`; it is read twice, so write it first.
     Returns ``(consumer, topic, partition, offset, status)``. The first failure
     per partition is a one-row-per-partition aggregate, broadcast back to the
     messages, so no partition's messages are ever gathered in one task.
     """
-    latest = latest_status(deliveries)
     first_failed = latest.groupBy(*GROUP).agg(
         F.min(F.when(F.col("state") == "failed", F.col("offset"))).alias("first_failed")
     ).where(F.col("first_failed").isNotNull())
@@ -77,3 +79,34 @@ def status_summary(deliveries: DataFrame) -> DataFrame:
         F.count_if(~state.isin("acked", "failed")).alias("pending"),
         F.count_if(F.col("attempts") > 1).alias("retried"),
     )
+
+
+def mark_reported(log: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every message of the topics a consumer reads: ``(consumer, topic, partition, offset, reported)``."""
+    readers = deliveries.select("consumer", "topic").distinct()
+    reports = deliveries.select(*MESSAGE).distinct().withColumn("reported", F.lit(True))
+    messages = log.select("topic", "partition", "offset").join(F.broadcast(readers), "topic")
+    return messages.join(reports, MESSAGE, "left").select(*MESSAGE, F.coalesce("reported", F.lit(False)).alias("reported"))
+
+
+def undelivered_ranges(marked: DataFrame) -> DataFrame:
+    """Runs of unreported messages: ``(consumer, topic, partition, offset, next_offset, messages)``.
+
+    ``marked`` is the result of :func:`mark_reported`; it is read twice, so write it first.
+    A run is named by the reported message before it. That message is looked for within
+    blocks of offsets, and where a block begins with unreported ones, in the last reports
+    of the blocks before; so no task orders more of a partition than a block.
+    """
+    blocked = marked.withColumn("block", F.expr(f"offset div {BLOCK_OFFSETS}"))
+    report = F.when(F.col("reported"), F.col("offset"))
+    within = Window.partitionBy(*GROUP, "block").orderBy("offset")
+    before = Window.partitionBy(*GROUP).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocked.groupBy(*GROUP, "block").agg(F.max(report).alias("last")).select(
+        *GROUP, "block", F.max("last").over(before).alias("carried")
+    )
+    runs = blocked.withColumn("after", F.max(report).over(within)).where("NOT reported").join(carried, [*GROUP, "block"])
+    return (
+        runs.groupBy(*GROUP, F.coalesce("after", "carried").alias("after"))
+        .agg(F.min("offset").alias("offset"), (F.max("offset") + 1).alias("next_offset"), F.count("*").alias("messages"))
+        .drop("after")
+    )

@@ -18,6 +18,12 @@ from rivulet.functions import progress as pg
 from rivulet.functions.utf8 import decode_utf8, is_well_formed_utf8
 
 PART = ["topic", "partition"]
+# Offsets per block where partitions or ranges are cut into pieces that one task can hold.
+BLOCK_OFFSETS = 100_000
+
+
+def _block(offset: str) -> Column:
+    return F.expr(f"{offset} div {BLOCK_OFFSETS}")
 
 
 def _ts(value: dt.datetime | Column) -> Column:
@@ -132,7 +138,9 @@ def consumer_lag(log: DataFrame, positions: DataFrame, topic: str, groups: list[
 
 def seek_starts(log: DataFrame, positions: DataFrame, topic: str, group: str,
                 force: str | dt.datetime | None = None, instance: str | None = None) -> DataFrame:
-    """Start offset per partition of ``topic`` for a reader of ``group``: ``(partition, start)``.
+    """Start offset per partition of ``topic`` for a reader of ``group``: ``(partition, start, head)``.
+
+    ``head`` is the partition's end, its largest offset plus 1.
 
     Precedence: a forced start (``"earliest"``, ``"latest"`` or a time) applies
     unless the saved position was written by this same ``instance``; otherwise
@@ -159,14 +167,34 @@ def seek_starts(log: DataFrame, positions: DataFrame, topic: str, group: str,
         start = F.coalesce(F.col("saved"), F.col("head"))
     else:
         start = F.when(own, F.col("saved")).otherwise(forced_start)
-    return b.select("partition", start.alias("start"))
+    return b.select("partition", start.alias("start"), "head")
 
 
 def read_from(log: DataFrame, starts: DataFrame, topic: str) -> DataFrame:
-    """The log rows of ``topic`` at or after each partition's start."""
-    topic_log = log.where(F.col("topic") == topic)
-    return topic_log.join(F.broadcast(starts), "partition").where(F.col("offset") >= F.col("start")).select(
-        *log.columns
+    """The log rows of ``topic`` from each partition's start up to its head.
+
+    The starts (one row per partition) become constants of the filter, so the scan itself
+    skips what lies before them. Messages that arrive after the heads were taken are left
+    to the next reader.
+    """
+    wanted = F.lit(False)
+    for r in starts.where("start < head").collect():
+        wanted |= (F.col("partition") == r.partition) & (F.col("offset") >= r.start) & (F.col("offset") < r.head)
+    return log.where((F.col("topic") == topic) & wanted)
+
+
+def saved_positions(starts: DataFrame, progress: DataFrame, topic: str, group: str, instance: str) -> DataFrame:
+    """Position documents that move ``group`` to each partition's head, as rows like ``progress``.
+
+    They are later than every earlier write, so they are the current ones once appended.
+    """
+    last = progress.agg(F.max("write_id").alias("id"), F.max("written_at").alias("at")).first()
+    doc = pg.progress_json(F.lit(instance), F.lit(group), F.col("head"), F.col("partition"), F.lit(None).cast("string"), F.lit(topic))
+    return starts.select(
+        (F.lit((last.id or 0) + 1) + F.col("partition")).cast("long").alias("write_id"),
+        F.format_string(f"/consumers/{group}/partition_%d", "partition").alias("node_path"),
+        F.greatest(F.current_timestamp(), F.lit(last.at).cast("timestamp")).alias("written_at"),
+        doc.alias("doc"),
     )
 
 
@@ -202,14 +230,20 @@ def check_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
 def replay(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """Re-read exactly ``[offset, next_offset)`` of each range: ``(write_id, topic, partition, offset, value)``.
 
-    Each range is expanded to its offsets and equi-joined with the log on the
-    full ``(topic, partition, offset)`` key, so the work is proportional to the
-    rows replayed; overlapping ranges repeat rows.
+    Ranges are cut at fixed blocks of offsets and meet the log by block, so a very long
+    range is a few rows and no task holds more of a partition than a block. Overlapping
+    ranges repeat rows.
     """
-    offsets = F.when(F.col("offset") < F.col("next_offset"), F.sequence(F.col("offset"), F.col("next_offset") - 1))
-    wanted = ranges.select("write_id", *PART, F.explode(offsets).alias("offset"))
-    return wanted.join(log.select(*PART, "offset", "value"), [*PART, "offset"]).select(
-        "write_id", *PART, "offset", "value"
+    last = F.expr(f"(next_offset - 1) div {BLOCK_OFFSETS}")
+    wanted = ranges.where("offset < next_offset").select(
+        "write_id", *PART, F.col("offset").alias("from_offset"), "next_offset",
+        F.explode(F.sequence(_block("offset"), last)).alias("block"),
+    )
+    return (
+        log.select(*PART, "offset", "value", _block("offset").alias("block"))
+        .join(wanted, [*PART, "block"])
+        .where("offset >= from_offset AND offset < next_offset")
+        .select("write_id", *PART, "offset", "value")
     )
 
 
@@ -238,36 +272,24 @@ def distinct_keys(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def opaque_batches(log: DataFrame, period_seconds: int = 3600) -> DataFrame:
-    """Offset ranges an opaque reader emits per batch, one batch per period of arrival time.
+def opaque_batches(log: DataFrame, attempts: DataFrame) -> DataFrame:
+    """What each batch of a reader took from every partition, when retries may differ.
 
-    In batch ``b`` a reader takes, per partition, everything from where its
-    previous batch ended up to the highest offset that has arrived by the end of
-    the period. A partition that cannot be reached yet (no message has arrived
-    in it) is skipped and its position is not advanced, so when it appears it is
-    read from its first retained offset. A retried batch re-reads from the same
-    start but may end further on if more has arrived, which is why only the
-    start is committed. Returns ``(batch, topic, partition, offset,
-    next_offset, messages)`` for the batches in which a partition moved.
+    Only a batch's last attempt counts. It takes a partition from where the last batch that
+    moved it ended, or from its first retained offset, up to the end that the attempt saw.
+    A partition that it could not reach, or whose end fell back, is skipped and stays where
+    it was. ``attempts`` has ``topic, partition, read_batch, attempt, end_offset``.
 
-    The window runs per partition over its batches (a few thousand a year for
-    hourly batches), never over its messages.
+    Returns ``(read_batch, topic, partition, offset, next_offset)`` for the partitions that
+    moved. The window runs over a partition's batches, never over its messages.
     """
-    period = F.floor(F.unix_seconds("timestamp") / period_seconds).cast("long")
-    per_period = log.groupBy(*PART, period.alias("batch")).agg(
-        F.max("offset").alias("max_offset"), F.min("offset").alias("min_offset")
-    )
-    by_batch = Window.partitionBy(*PART).orderBy("batch")
-    so_far = by_batch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    heads = per_period.select(
-        *PART, "batch",
-        (F.max("max_offset").over(so_far) + 1).alias("next_offset"),
-        F.min("min_offset").over(Window.partitionBy(*PART)).alias("first_seen"),
-    )
-    starts = heads.withColumn(
-        "offset", F.coalesce(F.lag("next_offset").over(by_batch), F.col("first_seen"))
+    final = attempts.groupBy("read_batch").agg(F.max("attempt").alias("attempt"))
+    ends = attempts.join(final, ["read_batch", "attempt"]).where("end_offset IS NOT NULL")
+    first = log.groupBy(*PART).agg(F.min("offset").alias("first_offset"))
+    earlier = Window.partitionBy(*PART).orderBy("read_batch").rowsBetween(Window.unboundedPreceding, -1)
+    moved = ends.join(F.broadcast(first), PART).withColumn(
+        "offset", F.greatest("first_offset", F.max("end_offset").over(earlier))
     )
-    moved = starts.where(F.col("next_offset") > F.col("offset"))
-    return moved.select(
-        "batch", *PART, "offset", "next_offset", (F.col("next_offset") - F.col("offset")).alias("messages")
+    return moved.where("end_offset > offset").select(
+        "read_batch", *PART, "offset", F.col("end_offset").alias("next_offset")
     )

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.text import words
 from rivulet.functions.utf8 import is_well_formed_utf8
 from rivulet.operators import deliveries as dl
 from rivulet.operators import logs
@@ -83,12 +84,42 @@ def log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def opaque_log_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per hourly batch, the offset range an opaque reader takes from each reachable partition.
+    """What each batch of the recorded reader took: ``(read_batch, topic, partition, offset, next_offset, messages)``.
 
-    ``(batch, topic, partition, offset, next_offset, messages)``; partitions that
-    do not exist yet are skipped without advancing.
+    ``messages`` counts the log rows in the range. Partitions that a batch could not reach
+    are skipped without advancing.
     """
-    return logs.opaque_batches(_log(spark, tables_dir))
+    log = _log(spark, tables_dir)
+    ranges = materialize(
+        logs.opaque_batches(log, read_table(spark, tables_dir, "read_attempts")),
+        f"{run_folder(spark, 'opaque_log_batches')}/ranges",
+    )
+    taken = logs.replay(log, ranges.withColumnRenamed("read_batch", "write_id"))
+    counts = taken.groupBy(F.col("write_id").alias("read_batch"), *logs.PART).agg(F.count("*").alias("messages"))
+    return ranges.join(counts, ["read_batch", *logs.PART], "left").select(
+        *ranges.columns, F.coalesce("messages", F.lit(0)).alias("messages")
+    )
+
+
+def consumer_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the words that the word-count reader has not read yet, then save its new positions: ``(word, cnt)``.
+
+    The positions are written after the counts, so a run that fails before is simply repeated.
+    """
+    progress = read_table(spark, tables_dir, "consumer_progress")
+    return catch_up(_log(spark, tables_dir), progress, run_folder(spark, "consumer_catch_up"))
+
+
+def catch_up(log: DataFrame, progress: DataFrame, folder: str) -> DataFrame:
+    """The job of :func:`consumer_catch_up`, writing to ``folder``: ``counts`` and ``positions``."""
+    starts = materialize(
+        logs.seek_starts(log, logs.current_positions(progress), TEXT_TOPIC, "wordcount"), f"{folder}/starts"
+    )
+    unread = logs.decoded_text(logs.read_from(log, starts, TEXT_TOPIC), TEXT_TOPIC)
+    counts = unread.select(F.explode(words("text")).alias("word")).groupBy("word").agg(F.count("*").alias("cnt"))
+    counts = materialize(counts, f"{folder}/counts")
+    logs.saved_positions(starts, progress, TEXT_TOPIC, "wordcount", "catch-up").write.parquet(f"{folder}/positions")
+    return counts
 
 
 def log_partition_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +153,14 @@ def commit_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivery_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages to reprocess from each partition's first failure on."""
-    return dl.redelivery_set(read_table(spark, tables_dir, "deliveries"))
+    latest = dl.latest_status(read_table(spark, tables_dir, "deliveries"))
+    return dl.redelivery_set(materialize(latest, f"{run_folder(spark, 'redelivery_set')}/latest"))
+
+
+def undelivered_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of messages that a consumer never reported on, to be replayed."""
+    marked = dl.mark_reported(_log(spark, tables_dir), read_table(spark, tables_dir, "deliveries"))
+    return dl.undelivered_ranges(materialize(marked, f"{run_folder(spark, 'undelivered_ranges')}/marked"))
 
 
 def delivery_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,6 +311,33 @@ SELECT l.consumer, l.topic, l."partition", l."offset", l.status
 FROM l JOIN f USING (consumer, topic, "partition") WHERE l."offset" >= f.ff
 """
 
+UNDELIVERED_RANGES_SQL = """
+WITH m AS (
+  SELECT c.consumer, l.topic, l."partition", l."offset", d."offset" IS NOT NULL AS reported
+  FROM log_messages l JOIN (SELECT DISTINCT consumer, topic FROM deliveries) c USING (topic)
+  LEFT JOIN (SELECT DISTINCT consumer, topic, "partition", "offset" FROM deliveries) d
+    ON d.consumer = c.consumer AND d.topic = l.topic AND d."partition" = l."partition" AND d."offset" = l."offset"),
+r AS (
+  SELECT *, count(*) FILTER (WHERE reported) OVER (PARTITION BY consumer, topic, "partition" ORDER BY "offset") AS run FROM m)
+SELECT consumer, topic, "partition", min("offset") AS "offset", max("offset") + 1 AS next_offset, count(*) AS messages
+FROM r WHERE NOT reported GROUP BY consumer, topic, "partition", run
+"""
+
+OPAQUE_LOG_BATCHES_SQL = """
+WITH f AS (SELECT read_batch, max(attempt) AS attempt FROM read_attempts GROUP BY 1),
+e AS (SELECT a.* FROM read_attempts a JOIN f USING (read_batch, attempt) WHERE end_offset IS NOT NULL),
+s AS (SELECT topic, "partition", min("offset") AS first_offset FROM log_messages GROUP BY 1, 2),
+m AS (
+  SELECT e.read_batch, e.topic, e."partition", e.end_offset AS next_offset,
+         greatest(s.first_offset, max(e.end_offset) OVER (PARTITION BY e.topic, e."partition" ORDER BY e.read_batch
+                                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS "offset"
+  FROM e JOIN s USING (topic, "partition"))
+SELECT m.read_batch, m.topic, m."partition", m."offset", m.next_offset, count(l."offset") AS messages
+FROM m LEFT JOIN log_messages l ON l.topic = m.topic AND l."partition" = m."partition"
+ AND l."offset" >= m."offset" AND l."offset" < m.next_offset
+WHERE m.next_offset > m."offset" GROUP BY ALL
+"""
+
 DELIVERY_STATUS_SUMMARY_SQL = f"""
 WITH l AS ({_LATEST_STATUS_SQL})
 SELECT consumer, topic, "partition", count(*) AS offsets,

@@ -71,6 +71,15 @@ def proto_person_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.encode_people(_merged(spark, tables_dir))
 
 
+def user_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per group of equal users, the one with the smallest id, with the number of ``copies``."""
+    fields = ["name", "favorite_number", "favorite_color"]
+    users = read_table(spark, tables_dir, "user_records")
+    return users.groupBy(*fields).agg(F.min("record_id").alias("record_id"), F.count("*").alias("copies")).select(
+        "record_id", *fields, "copies"
+    )
+
+
 def user_required_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag User records without a name; invalid ones are quarantined."""
     users = read_table(spark, tables_dir, "user_records")
@@ -109,3 +118,8 @@ SELECT name, favorite_number, favorite_color FROM user_records WHERE name IS NOT
 """
 
 AVRO_USER_IMPORT_SQL = AVRO_USER_EXPORT_SQL
+
+USER_DEDUP_SQL = """
+SELECT min(record_id) AS record_id, name, favorite_number, favorite_color, count(*) AS copies
+FROM user_records GROUP BY name, favorite_number, favorite_color
+"""

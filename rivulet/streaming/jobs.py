@@ -137,6 +137,56 @@ def running_totals(stream: DataFrame, checkpoint: str, out_dir: str) -> None:
     run_available(sums.writeStream.outputMode("complete").foreachBatch(cumulate), checkpoint)
 
 
+def new_peaks(stream: DataFrame, checkpoint: str, out_dir: str) -> None:
+    """Batches in which a key exceeds its highest value so far; peaks start at 0.
+
+    Each micro-batch first reduces its rows to one maximum per batch and key, so a frequent
+    key is combined on every task. It then compares them with the peaks that the micro-batch
+    before left, and writes both the new peaks and all keys' peaks for the next one. A
+    retried micro-batch replaces its own output.
+    """
+    write_rises = epoch_writer(f"{out_dir}/rises")
+    write_peaks = epoch_writer(f"{out_dir}/peaks")
+    earlier = Window.partitionBy("k").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+
+    def compare(df: DataFrame, epoch_id: int) -> None:
+        maxima = df.where("k IS NOT NULL AND v IS NOT NULL").groupBy("batch_no", "k").agg(F.max("v").alias("v"))
+        spark = df.sparkSession
+        peaks = (
+            spark.read.schema("k string, peak int").parquet(f"{out_dir}/peaks/epoch={epoch_id - 1}")
+            if epoch_id else spark.createDataFrame([], "k string, peak int")
+        )
+        old = F.greatest(F.coalesce("peak", F.lit(0)), F.max("v").over(earlier))
+        rises = maxima.join(peaks, "k", "left").withColumn("old_peak", old).where("v > old_peak")
+        write_rises(rises.select("batch_no", "k", "old_peak", F.col("v").alias("new_peak")), epoch_id)
+        risen = spark.read.schema("k string, new_peak int").parquet(f"{out_dir}/rises/epoch={epoch_id}")
+        write_peaks(peaks.unionByName(risen.toDF("k", "peak")).groupBy("k").agg(F.max("peak").alias("peak")), epoch_id)
+
+    run_available(stream.writeStream.foreachBatch(compare), checkpoint)
+
+
+def read_new_peaks(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(batch_no, k, old_peak, new_peak)``; a batch that spans micro-batches is one row."""
+    return spark.read.parquet(f"{out_dir}/rises").groupBy("batch_no", "k").agg(
+        F.min("old_peak").alias("old_peak"), F.max("new_peak").alias("new_peak")
+    )
+
+
+def hourly_word_counts(stream: DataFrame, checkpoint: str) -> None:
+    """Count each hour's words by the time the tuples were made, however late they arrive."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("emitted_at") / 3600) * 3600)
+    kept = drop_replays(stream, "tuple_id").where(F.col("word").isNotNull())
+    counted = kept.groupBy(hour.alias("hour_start"), "word").agg(F.count("*").alias("cnt"))
+    run_available(counted.writeStream.outputMode("update").format("noop"), checkpoint)
+
+
+def top_words_by_hour(spark: SparkSession, checkpoint: str, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent words of each hour counted so far: ``(hour_start, pos, word, cnt)``."""
+    counts = committed_state(spark, checkpoint, ["hour_start", "word", "cnt"])
+    pos = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.desc("cnt"), "word"))
+    return counts.withColumn("pos", pos).where(F.col("pos") <= n).select("hour_start", "pos", "word", "cnt")
+
+
 def read_batch_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(batch_no, word, cnt)`` written by :func:`batch_word_counts`."""
     return read_batches(spark, out_dir, "batch_no", ["word"], {"cnt": F.sum})

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
+from collections import Counter
 
 import pytest
 
 from rivulet.plans import log_queries as lq
 from tests.helpers import assert_same_rows, duck
 
-TABLES = ["log_messages", "consumer_progress", "deliveries", "fetch_calls"]
+TABLES = ["log_messages", "consumer_progress", "deliveries", "fetch_calls", "read_attempts"]
 
 CASES = [
     ("consumer_positions", lq.consumer_positions, lq.CONSUMER_POSITIONS_SQL),
@@ -23,6 +25,8 @@ CASES = [
     ("utf8_decode_failures", lq.utf8_decode_failures, lq.UTF8_DECODE_FAILURES_SQL),
     ("commit_frontier", lq.commit_frontier, lq.COMMIT_FRONTIER_SQL),
     ("redelivery_set", lq.redelivery_set, lq.REDELIVERY_SET_SQL),
+    ("undelivered_ranges", lq.undelivered_ranges, lq.UNDELIVERED_RANGES_SQL),
+    ("opaque_log_batches", lq.opaque_log_batches, lq.OPAQUE_LOG_BATCHES_SQL),
     ("delivery_status_summary", lq.delivery_status_summary, lq.DELIVERY_STATUS_SUMMARY_SQL),
     ("fetch_stats", lq.fetch_stats, lq.FETCH_STATS_SQL),
 ]
@@ -73,21 +77,28 @@ def test_distinct_keys_close_to_exact(spark, sf_mid):
         assert r.rows == n and abs(r.est_keys - k) <= 0.05 * k
 
 
-def test_opaque_batches_cover_each_partition_once(spark, sf_mid):
-    con = duck(sf_mid, ["log_messages"])
-    bounds = {(t, p): (lo, hi) for t, p, lo, hi in con.sql(
-        'SELECT topic, "partition", min("offset"), max("offset") + 1 FROM log_messages GROUP BY ALL').fetchall()}
-    batches = lq.opaque_log_batches(spark, sf_mid).collect()
-    by_part = {}
-    for r in batches:
-        by_part.setdefault((r.topic, r.partition), []).append(r)
-    assert set(by_part) == set(bounds)
-    for key, rows in by_part.items():
-        rows.sort(key=lambda r: r.batch)
-        assert rows[0].offset == bounds[key][0] and rows[-1].next_offset == bounds[key][1]
-        for a, b in zip(rows, rows[1:]):
-            assert a.next_offset == b.offset and a.batch < b.batch
-        assert all(r.messages == r.next_offset - r.offset > 0 for r in rows)
+def test_catch_up_counts_unread_words_once(spark, sf_mid, tmp_out):
+    log, progress = (spark.read.parquet(f"{sf_mid}/{t}.parquet") for t in ("log_messages", "consumer_progress"))
+    want = Counter()
+    for r in lq.log_seek(spark, sf_mid).where("value IS NOT NULL").collect():
+        for token in re.split(r"[ \t\n\r\f]+", bytes(r.value).decode("utf-8", "replace")):
+            want[token.translate(str.maketrans("", "", ",.\"()!*/'"))] += 1
+    del want[""]
+    assert want and {r.word: r.cnt for r in lq.catch_up(log, progress, f"{tmp_out}/first").collect()} == want
+    saved = spark.read.parquet(f"{tmp_out}/first/positions")
+    moved = progress.unionByName(saved.select(*progress.columns))
+    assert lq.catch_up(log, moved, f"{tmp_out}/second").count() == 0
+
+
+def test_even_redistribution_keeps_rows_and_repeats_itself(spark, sf_mid):
+    from rivulet.plans.lookup_queries import redistribute_evenly
+
+    spread = redistribute_evenly(spark, sf_mid)
+    sizes = [r["count"] for r in spread.groupBy("part").count().collect()]
+    total = spark.read.parquet(f"{sf_mid}/word_tuples.parquet").count()
+    assert len(sizes) == 6 and sum(sizes) == total and max(sizes) - min(sizes) <= max(10, total // 100)
+    again = redistribute_evenly(spark, sf_mid)
+    assert spread.exceptAll(again).count() == 0
 
 
 def test_redistribute_keeps_equal_words_together(spark, sf_mid):

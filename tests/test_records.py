@@ -174,6 +174,7 @@ def test_user_queries(spark, data_root, sf):
     tables = f"{data_root}/{sf}"
     con = duck(tables, ["user_records"])
     assert_same_rows(rq.user_required_check(spark, tables), con, rq.USER_REQUIRED_CHECK_SQL)
+    assert_same_rows(rq.user_dedup(spark, tables), con, rq.USER_DEDUP_SQL)
     assert_same_rows(rq.avro_user_export(spark, tables), con, rq.AVRO_USER_EXPORT_SQL)
     assert_same_rows(rq.avro_user_import(spark, tables), con, rq.AVRO_USER_IMPORT_SQL)
 

@@ -105,6 +105,8 @@ def test_replay_and_lag(spark):
     assert sorted(r.write_id for r in checked.where("past_end").collect()) == [3]
     got = sorted((r.write_id, r.offset) for r in logs.replay(log, checked.where("not past_end").drop("past_end")).collect())
     assert got == [(1, 1), (1, 2)]
+    endless = spark.createDataFrame([(4, "t", 0, 3, 3_000_000_000)], ranges.schema)
+    assert sorted(r.offset for r in logs.replay(log, endless).collect()) == [3, 4]
     lag = logs.consumer_lag(log, _positions(spark, [("g", 0, 3, "me")]), "t", ["g", "h"]).collect()
     by = {(r.consumer_group, r.partition): (r.head, r.emitted, r.lag) for r in lag}
     assert by[("g", 0)] == (5, 3, 2) and by[("h", 0)] == (5, None, None)
@@ -121,9 +123,33 @@ def test_frontier_and_redelivery(spark):
     assert dl.commit_frontier(_deliveries(spark, ["acked", "acked", "pending", "ACKED", None])).first().frontier == 2
     all_acked = dl.commit_frontier(_deliveries(spark, ["acked"] * 5)).first()
     assert (all_acked.frontier, all_acked.all_acked) == (5, True)
-    again = dl.redelivery_set(_deliveries(spark, ["acked", "acked", "failed", "acked", "acked"]))
+    again = dl.redelivery_set(dl.latest_status(_deliveries(spark, ["acked", "acked", "failed", "acked", "acked"])))
     assert sorted(r.offset for r in again.collect()) == [2, 3, 4]
-    assert dl.redelivery_set(_deliveries(spark, ["acked"] * 3)).count() == 0
+    assert dl.redelivery_set(dl.latest_status(_deliveries(spark, ["acked"] * 3))).count() == 0
+
+
+def test_undelivered_runs_cross_blocks_and_gaps(spark):
+    block = logs.BLOCK_OFFSETS
+    offsets = [0, 1, 5, block - 1, block, 3 * block, 3 * block + 1, 3 * block + 2]
+    reported = {1, 3 * block + 1}
+    marked = spark.createDataFrame([("c", "t", 0, o, o in reported) for o in offsets] + [("c", "t", 1, 7, False)],
+                                   "consumer string, topic string, partition int, offset long, reported boolean")
+    found = sorted((r.partition, r.offset, r.next_offset, r.messages) for r in dl.undelivered_ranges(marked).collect())
+    assert found == [(0, 0, 1, 1), (0, 5, 3 * block + 1, 4), (0, 3 * block + 2, 3 * block + 3, 1), (1, 7, 8, 1)]
+
+
+def test_last_attempt_decides_what_a_batch_takes(spark):
+    attempts = [
+        (0, 1, 2), (0, 2, 1),     # the retry sees less than the first try
+        (1, 1, 4), (1, 2, None),  # the retry misses the partition
+        (2, 1, 3),
+        (3, 1, 2),                # a stale end
+        (4, 1, 5),
+    ]
+    tried = spark.createDataFrame([("t", 0, *a) for a in attempts],
+                                  "topic string, partition int, read_batch long, attempt int, end_offset long")
+    taken = sorted((r.read_batch, r.offset, r.next_offset) for r in logs.opaque_batches(_log(spark), tried).collect())
+    assert taken == [(0, 0, 1), (2, 1, 3), (4, 3, 5)]
 
 
 def test_snapshot_latest_wins(spark):

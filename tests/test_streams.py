@@ -141,3 +141,32 @@ def test_late_rows_count(spark, tmp_path):
     # A new run that takes all files at once replaces what the first one wrote.
     jobs.batch_word_counts(landing_stream(spark, landing, WORD_TUPLES, 99), f"{out}/ck3", f"{out}/batches")
     assert sorted(map(tuple, jobs.read_batch_word_counts(spark, f"{out}/batches").collect())) == want
+
+
+def test_new_peaks_carry_over_batches_and_restarts(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    batches = [
+        ints(0, [(1, "a", 3), (2, "a", 5), (3, "b", -1), (4, None, 9), (5, "c", None)]),
+        ints(1, [(6, "a", 5), (7, "b", 0)]),
+        ints(2, [(8, "a", 7), (9, "b", 1)]),
+        ints(3, [(10, "a", 8), (11, "A", 2)]),
+    ]
+    for b, rows in enumerate(batches):
+        land(landing, b, rows, INT_TUPLES)
+        if b != 2:  # the third and fourth batch come in one micro-batch
+            jobs.new_peaks(landing_stream(spark, landing, INT_TUPLES, 2), f"{out}/ck", out)
+    rises = sorted((r.batch_no, r.k, r.old_peak, r.new_peak) for r in jobs.read_new_peaks(spark, out).collect())
+    assert rises == [(0, "a", 0, 5), (2, "a", 5, 7), (2, "b", 0, 1), (3, "A", 0, 2), (3, "a", 7, 8)]
+
+
+def test_hourly_top_words_count_late_tuples_in_their_hour(spark, tmp_path):
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "ck")
+    os.makedirs(landing)
+    late = [{**r, "batch_no": 2} for r in words(0, [(6, "b"), (7, "b"), (1, "a")])]  # tuple 1 is replayed
+    for b, rows in enumerate([words(0, [(1, "a"), (2, "b"), (3, None)]), words(1, [(4, ""), (5, "a")]), late]):
+        land(landing, b, rows, WORD_TUPLES)
+        jobs.hourly_word_counts(landing_stream(spark, landing, WORD_TUPLES, 1), checkpoint)
+    top = sorted((r.hour_start.astimezone(dt.timezone.utc).hour, r.pos, r.word, r.cnt)
+                 for r in jobs.top_words_by_hour(spark, checkpoint, 2).collect())
+    assert top == [(0, 1, "b", 3), (0, 2, "a", 1), (1, 1, "", 1), (1, 2, "a", 1)]
