@@ -28,6 +28,11 @@ from rivulet.streaming.runner import (
 )
 
 
+# Words that a sketch tells apart. The error of a count is at most 3.5 parts in 2 million of
+# all tuples, under 1% for any word with a two-thousandth of them.
+SKETCH_WORDS = 1_000_000
+
+
 def drop_replays(stream: DataFrame, id_col: str) -> DataFrame:
     """Keep the first copy of each tuple id, whenever it arrives.
 
@@ -172,6 +177,35 @@ def read_new_peaks(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def word_sketches(stream: DataFrame, checkpoint: str, out_dir: str) -> None:
+    """Summarise each micro-batch's words in a sketch of bounded size, with the number of tuples."""
+    kept = drop_replays(stream, "tuple_id").where(F.col("word").isNotNull())
+    write = epoch_writer(out_dir)
+
+    def summarise(df: DataFrame, epoch_id: int) -> None:
+        # Grouped by a constant, so that a micro-batch without words has no sketch.
+        write(df.groupBy(F.lit(0).alias("all")).agg(
+            F.count("*").alias("tuples"), F.expr(f"approx_top_k_accumulate(word, {SKETCH_WORDS})").alias("sketch")
+        ), epoch_id)
+
+    run_available(kept.writeStream.foreachBatch(summarise), checkpoint)
+
+
+def frequent_words(spark: SparkSession, out_dir: str, least_share: float = 0.001) -> DataFrame:
+    """Words with at least ``least_share`` of all tuples: ``(word, est_cnt, share)``.
+
+    Counts are estimates, so words down to three quarters of the share come along.
+    """
+    merged = spark.read.parquet(out_dir).groupBy("all").agg(
+        F.sum("tuples").alias("n"), F.expr(f"approx_top_k_combine(sketch, {SKETCH_WORDS})").alias("sketch")
+    )
+    top = merged.select("n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / least_share)})")))
+    share = F.col("count") / F.col("n")
+    return top.where(share >= 0.75 * least_share).select(
+        F.col("item").alias("word"), F.col("count").cast("double").alias("est_cnt"), share.alias("share")
+    )
+
+
 def hourly_word_counts(stream: DataFrame, checkpoint: str) -> None:
     """Count each hour's words by the time the tuples were made, however late they arrive."""
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("emitted_at") / 3600) * 3600)

@@ -170,3 +170,15 @@ def test_hourly_top_words_count_late_tuples_in_their_hour(spark, tmp_path):
     top = sorted((r.hour_start.astimezone(dt.timezone.utc).hour, r.pos, r.word, r.cnt)
                  for r in jobs.top_words_by_hour(spark, checkpoint, 2).collect())
     assert top == [(0, 1, "b", 3), (0, 2, "a", 1), (1, 1, "", 1), (1, 2, "a", 1)]
+
+
+def test_frequent_words_from_sketches(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "job")
+    os.makedirs(landing)
+    said = ["often"] * 60 + ["some"] * 30 + [None] * 5 + [f"rare{i}" for i in range(10)]
+    for b, at in enumerate((0, 50, 100)):
+        land(landing, b, words(b, list(enumerate(said))[at : at + 50]), WORD_TUPLES)
+    land(landing, 3, words(3, [(0, "often"), (95, None)]), WORD_TUPLES)  # replayed, and without a word
+    jobs.word_sketches(landing_stream(spark, landing, WORD_TUPLES, 1), f"{out}/ck", f"{out}/sketches")
+    got = {r.word: (r.est_cnt, r.share) for r in jobs.frequent_words(spark, f"{out}/sketches", 0.1).collect()}
+    assert got == {"often": (60.0, 0.6), "some": (30.0, 0.3)}
