@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.protobuf import PERSON_FIELDS, decode_person, encode_person
@@ -148,6 +148,23 @@ def user_required_check(users: DataFrame, id_col: str = "record_id") -> DataFram
     return users.select(id_col, missing.alias("missing"), (F.size(missing) == 0).alias("valid"))
 
 
+def write_avro(df: DataFrame, path: str, schema: str) -> None:
+    """Write the fields of an Avro record schema as container files that carry the schema.
+
+    Rows with null in a field that the schema requires make the job fail.
+    """
+    fields = [f["name"] for f in json.loads(schema)["fields"]]
+    df.select(*fields).write.format(AVRO_FORMAT).option("avroSchema", schema).save(path)
+
+
+def read_avro(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read Avro containers under ``schema``, which may be newer than the one they were written with.
+
+    Fields that it lacks are skipped, new ones get their default, and numbers are widened.
+    """
+    return spark.read.format(AVRO_FORMAT).option("avroSchema", schema).load(path)
+
+
 def write_users_avro(users: DataFrame, path: str, rejects_path: str) -> None:
     """Write User records to Avro container files with the User schema.
 
@@ -156,14 +173,12 @@ def write_users_avro(users: DataFrame, path: str, rejects_path: str) -> None:
     """
     fields = users.select(*USER_FIELDS)
     fields.where(F.col("name").isNull()).write.parquet(rejects_path)
-    fields.where(F.col("name").isNotNull()).write.format(AVRO_FORMAT).option(
-        "avroSchema", USER_AVRO_SCHEMA
-    ).save(path)
+    write_avro(fields.where(F.col("name").isNotNull()), path, USER_AVRO_SCHEMA)
 
 
 def read_users_avro(spark, path: str) -> DataFrame:
     """Read User Avro containers against the User reader schema."""
-    return spark.read.format(AVRO_FORMAT).option("avroSchema", USER_AVRO_SCHEMA).load(path).select(*USER_FIELDS)
+    return read_avro(spark, path, USER_AVRO_SCHEMA)
 
 
 def upsert_people(table: DataFrame, updates: DataFrame) -> DataFrame:

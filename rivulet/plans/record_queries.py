@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,6 +108,26 @@ def avro_user_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(rec.read_users_avro(spark, f"{folder}/avro"), f"{folder}/imported")
 
 
+def _fetch_schema(fields: list[tuple[str, object]], **defaults: int) -> str:
+    typed = [{"name": n, "type": t} | ({"default": defaults[n]} if n in defaults else {}) for n, t in fields]
+    return json.dumps({"type": "record", "name": "FetchCall", "fields": typed})
+
+
+_MICROS = {"type": "long", "logicalType": "timestamp-micros"}
+_FETCH_KEYS = [("fetch_id", "long"), ("consumer", "string"), ("topic", "string"), ("partition", "int"),
+               ("fetched_at", _MICROS), ("latency_ms", ["long", "null"])]
+FETCH_WRITER_SCHEMA = _fetch_schema([*_FETCH_KEYS, ("messages", "int"), ("bytes", "long")])
+# The newer schema drops the bytes, widens the messages and counts retries.
+FETCH_READER_SCHEMA = _fetch_schema([*_FETCH_KEYS, ("messages", "long"), ("retries", "int")], retries=0)
+
+
+def avro_fetch_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive fetch calls as Avro containers, and read them back under a newer schema."""
+    path = f"{run_folder(spark, 'avro_fetch_archive')}/avro"
+    rec.write_avro(read_table(spark, tables_dir, "fetch_calls"), path, FETCH_WRITER_SCHEMA)
+    return rec.read_avro(spark, path, FETCH_READER_SCHEMA)
+
+
 # Reference SQL (DuckDB) for the record jobs whose input is plain columns.
 
 USER_REQUIRED_CHECK_SQL = """
@@ -119,6 +141,11 @@ SELECT name, favorite_number, favorite_color FROM user_records WHERE name IS NOT
 
 AVRO_USER_IMPORT_SQL = AVRO_USER_EXPORT_SQL
 
+AVRO_FETCH_ARCHIVE_SQL = """
+SELECT fetch_id, consumer, topic, "partition", fetched_at, latency_ms, CAST(messages AS BIGINT) AS messages, 0 AS retries
+FROM fetch_calls
+"""
+
 USER_DEDUP_SQL = """
 SELECT min(record_id) AS record_id, name, favorite_number, favorite_color, count(*) AS copies
 FROM user_records GROUP BY name, favorite_number, favorite_color

@@ -175,6 +175,8 @@ def test_user_queries(spark, data_root, sf):
     con = duck(tables, ["user_records"])
     assert_same_rows(rq.user_required_check(spark, tables), con, rq.USER_REQUIRED_CHECK_SQL)
     assert_same_rows(rq.user_dedup(spark, tables), con, rq.USER_DEDUP_SQL)
+    fetches = duck(tables, ["fetch_calls"])
+    assert_same_rows(rq.avro_fetch_archive(spark, tables), fetches, rq.AVRO_FETCH_ARCHIVE_SQL)
     assert_same_rows(rq.avro_user_export(spark, tables), con, rq.AVRO_USER_EXPORT_SQL)
     assert_same_rows(rq.avro_user_import(spark, tables), con, rq.AVRO_USER_IMPORT_SQL)
 
