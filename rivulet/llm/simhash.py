@@ -43,6 +43,8 @@ CHECK_BITS = 11
 # Roles of a key's rows: found by any other row, or only by rows of the opposite role.
 EITHER, SEEKER, TARGET = 0, 1, 2
 PAIR_BLOCK = 1 << 20
+# A fingerprint is frequent if more than one in so many documents has it, so fewer than that are.
+FREQUENT_PRINTS = 10_000
 
 
 def fingerprint(text: str | None, shingle_words: int = 4) -> int:
@@ -230,10 +232,11 @@ def near_duplicates(
     group has none. Repeated rows stay. Other columns are left behind.
 
     Exact copies collapse to one fingerprint before the search, so a group of copies of
-    any size costs as much as one document there.
+    any size costs as much as one document there. Frequent fingerprints get their group by
+    broadcast, so their documents are never gathered in one task.
     """
     printed = stored(fingerprints(docs.select(id_col, text_col), text_col, shingle_words), "fingerprints")
-    first = printed.groupBy("print").agg(F.min(id_col).alias("first_id"))
+    first = printed.groupBy("print").agg(F.min(id_col).alias("first_id"), F.count("*").alias("rows"))
     groups = connected_components(link_fingerprints(first.select("print")))
     named = (
         first.join(groups, first["print"] == groups["node"])
@@ -242,9 +245,15 @@ def near_duplicates(
         .join(groups, "component")
         .select(F.col("node").alias("print"), "component_id")
     )
-    smallest = first.join(named, "print", "left").select(
-        "print", F.coalesce("component_id", "first_id").alias("component_id")
+    smallest = stored(
+        first.join(named, "print", "left").select(
+            "print", "rows", F.coalesce("component_id", "first_id").alias("component_id")
+        ),
+        "fingerprint-groups",
     )
-    return printed.join(smallest, "print").select(
+    is_frequent = F.col("rows") * FREQUENT_PRINTS > printed.count()
+    frequent = F.broadcast(smallest.where(is_frequent).drop("rows"))
+    others = printed.join(frequent, "print", "left_anti").join(smallest.where(~is_frequent).drop("rows"), "print")
+    return printed.join(frequent, "print").unionByName(others).select(
         id_col, F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )

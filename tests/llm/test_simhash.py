@@ -52,7 +52,9 @@ def test_fingerprint_counts_repeats_and_short_texts():
     assert simhash.fingerprint(None) == 0
 
 
-def test_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("frequent_prints", [10_000, 10])
+def test_groups_match_all_pairs(spark, monkeypatch, frequent_prints):
+    monkeypatch.setattr(simhash, "FREQUENT_PRINTS", frequent_prints)
     rng = np.random.default_rng(9)
     texts = [None, "", "  ", "one two", "One TWO"]
     for n in (5, 60, 400):
