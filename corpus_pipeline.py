@@ -16,14 +16,14 @@ from rivulet.llm.mixing import emit_copies, mix_sources
 from rivulet.llm.packing import pack_by_length
 from rivulet.llm.secrets import redacted, with_secrets
 from rivulet.llm.simhash import near_duplicates
-from rivulet.llm.toxicity import fit_toxicity, with_toxicity
+from rivulet.llm.toxicity import fit_toxicity, labelled_texts, with_toxicity
 from rivulet.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~queries.held_out())
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(labelled_texts(docs, labels), hash_col="text_hash")
     scored = with_toxicity(docs, model, score_col="__toxicity")
     return scored.where(F.col("__toxicity") < queries.TOXIC_FROM).drop("__toxicity")
 

@@ -19,7 +19,7 @@ from rivulet.llm.neighbours import nearest
 from rivulet.llm.packing import pack_by_length
 from rivulet.llm.quality import COUNTS, judge_quality
 from rivulet.llm.simhash import near_duplicates
-from rivulet.llm.toxicity import fit_toxicity, with_toxicity
+from rivulet.llm.toxicity import fit_toxicity, labelled_texts, with_toxicity
 from rivulet.sources.tables import read_table
 
 
@@ -54,7 +54,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity, by a classifier fitted on the labels that aren't held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out())
-    scored = with_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")), score_col="score")
+    model = fit_toxicity(labelled_texts(docs, labels), hash_col="text_hash")
+    scored = with_toxicity(docs, model, score_col="score")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 

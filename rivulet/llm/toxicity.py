@@ -7,8 +7,8 @@ swaps each such word in the labelled sentences for its counterparts ("women" for
 "people" and so on) and penalises the squared change of the score. The counterparts of
 each set include neutral words, so a neutral mention scores like no mention.
 
-The fit uses at most ``FIT_ROWS`` labelled rows. Their statistics are gathered on the
-executors, and only the presence of the ``FEATURES`` most telling features reaches the
+The fit uses at most ``FIT_ROWS`` labelled texts and counts each one once, however many
+copies it has. Their statistics are gathered on the executors, and only the presence of the ``FEATURES`` most telling features reaches the
 driver. Scoring is one pass over the texts without a shuffle.
 """
 
@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import hash_sample
+from rivulet.llm.common import stored
 
 FIT_ROWS = 12_000
 FEATURES = 500
@@ -110,27 +110,42 @@ def fit_weights(
     return w[:-1], float(w[-1])
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` joined with ``labels``, with a hash of each text as ``text_hash``.
+
+    The hash is made before the join, so that choosing texts by it moves no others.
+    """
+    return docs.select(id_col, text_col, F.xxhash64(text_col).alias("text_hash")).join(labels, id_col)
+
+
 def fit_toxicity(
     labelled: DataFrame,
     text_col: str = "text",
     label_col: str = "toxic",
-    order_cols: tuple[str, ...] = ("doc_id",),
+    hash_col: str | None = None,
     fit_rows: int = FIT_ROWS,
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
     ridge: float = 0.03,
     evenness: float = 1.0,
 ) -> ToxicityModel:
-    """Fit on at most ``fit_rows`` rows of labelled texts, chosen by a hash of ``order_cols``.
+    """Fit on at most ``fit_rows`` distinct labelled texts, chosen by a hash of the text.
 
-    Rows without a label are left out. If all labelled rows agree, every text scores like
-    them; without rows every text scores a half.
+    Copies of a text with the same label count once, so that the words of a text that is
+    often repeated weigh no more than others. ``hash_col`` has the hashes if ``labelled``
+    comes from ``labelled_texts``. Rows without a label are left out. If all
+    labelled rows agree, every text scores like them; without rows every text scores a half.
     """
     rows = labelled.where(F.col(label_col).isNotNull()).select(
-        *order_cols, F.col(label_col).cast("double").alias("__toxic"), F.col(text_col).alias("__text")
-    )
-    sample = hash_sample(rows, list(order_cols), fit_rows).select(
-        F.col("__toxic").alias("toxic"), F.col("__text").alias("text")
+        (F.col(label_col).cast("double") > 0).cast("double").alias("toxic"),
+        F.col(text_col).alias("text"),
+        (F.col(hash_col) if hash_col else F.xxhash64(text_col)).alias("place"),
     )
+    # Only hashes are sorted, and only the chosen texts are dealt out.
+    last = rows.select("place").distinct().orderBy("place").limit(fit_rows).agg(F.max("place")).first()[0]
+    if last is None:
+        return ToxicityModel({}, 0.0)
+    chosen = rows.where(F.col("place") <= last).dropDuplicates(["place", "toxic"]).drop("place")
+    sample = stored(chosen.repartition(labelled.sparkSession.sparkContext.defaultParallelism), "toxicity-sample")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts: Counter = Counter()
@@ -145,8 +160,6 @@ def fit_toxicity(
         yield pd.DataFrame(rows, columns=["feature", "texts", "bad"], dtype=object)
 
     n, bad = sample.agg(F.count("*"), F.sum("toxic")).first()
-    if not n:
-        return ToxicityModel({}, 0.0)
     if bad in (0, n):
         return ToxicityModel({}, 30.0 if bad else -30.0)
     share = bad / n

@@ -34,6 +34,16 @@ def test_held_out_rows_and_neutral_mentions(spark):
     assert gap(model) < 0.01 and gap(model) < gap(plain)
 
 
+def test_copies_of_one_text_hide_no_other(spark):
+    """A third of the labelled rows are copies of one toxic text with 600 words of its own."""
+    schema = "doc_id long, text string, toxic int"
+    own = " ".join("".join(chr(97 + i // 26**n % 26) for n in range(3)) for i in range(600))
+    rows = [*sentences(600, 1), *((1_000 + i, own, 1) for i in range(300))]
+    model = fit_toxicity(spark.createDataFrame(rows, schema))
+    unseen = list(sentences(300, 2))
+    assert sum((model.score(text) >= 0.7) == bool(toxic) for _, text, toxic in unseen) >= 0.97 * 300
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, toxic int"
     odd = spark.createDataFrame([(1, None, 1), (None, "", 0), (2, "word " * 50_000, None), (2, "same", 0), (2, "same", 0)], schema)
