@@ -2,10 +2,10 @@
 
 Text is normalised (lower case, words of letters and digits only, spellings unified) and
 compared with licence templates as sets of word bigrams. Two sets of sizes a and b can
-reach a Dice coefficient of t only if the larger is at most (2 - t) / t times the smaller,
-so most templates are ruled out by size alone. A notice is a line, or several lines that
-together have a template's size: runs of lines are only compared with templates that the
-run's size allows.
+reach a Dice coefficient of t only if they share at least t / (2 - t) times the bigrams of
+either, so most templates are ruled out by what they share with the whole text. The others
+are compared with windows of words, wherever these stand in lines: a best window starts
+where a stretch of shared bigrams does, and holds at most (2 - t) / t times the template's.
 
 The templates are short notices as projects put them into files and pages. Others can be
 passed along.
@@ -14,8 +14,11 @@ passed along.
 from __future__ import annotations
 
 import re
+from bisect import bisect, insort
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,12 +43,12 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
 }
 
-_words = re.compile(r"[^\W_]+").findall
+_word = re.compile(r"[^\W_]+")
 
 
 def bigrams(text: str) -> frozenset[tuple[str, str]]:
     """Pairs of neighbouring words of the normalised text."""
-    words = _words(text.lower().replace("licence", "license"))
+    words = _word.findall(text.lower().replace("licence", "license"))
     return frozenset(zip(words, words[1:]))
 
 
@@ -59,10 +62,7 @@ class LicenceMatcher:
     def __init__(self, templates: dict[str, tuple[str, ...]] = TEMPLATES, similarity: float = SIMILARITY):
         self._templates = [(name, bigrams(t)) for name, wordings in templates.items() for t in wordings]
         self._similarity = similarity
-        stretch = (2 - similarity) / similarity
-        sizes = [len(t) for _, t in self._templates]
-        self._most = max(sizes) * stretch
-        self._stretch = stretch
+        self._stretch = (2 - similarity) / similarity
         self._known = frozenset().union(*(t for _, t in self._templates))
 
     def _best(self, found: frozenset) -> tuple[float, str] | None:
@@ -73,30 +73,78 @@ class LicenceMatcher:
         best = max(fitting, key=lambda x: x[0], default=(0.0, ""))
         return best if best[0] >= self._similarity else None
 
+    def _window(self, earlier: np.ndarray, shared: np.ndarray, size: int, start: int, end: int) -> tuple[float, int, int] | None:
+        """(similarity, gain, last bigram) of the most similar window from ``start``, the shortest among equals.
+
+        ``earlier`` has the place of each bigram's last repeat before it. The gain is the
+        number of shared bigrams less those that only one side has.
+        """
+        reach = int(2 * self._stretch * size) + 1
+        while True:
+            stop = min(end, start + reach)
+            new = earlier[start:stop] < start
+            held, common = np.cumsum(new), np.cumsum(new & shared[start:stop])
+            if stop == end or held[-1] > self._stretch * size or common[-1] == size:
+                break
+            reach *= 4
+        similar = 2 * common / (held + size)
+        at = int(similar.argmax())
+        if similar[at] < self._similarity:
+            return None
+        return float(similar[at]), int(3 * common[at] - held[at] - size), start + at
+
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(licence, similarity, first line, last line) of each notice, in order and without overlap.
 
-        A notice starts in a line that shares a bigram with a template. Of the runs from
-        there the most similar one counts, the shortest among equals.
+        Of overlapping windows the one with the largest gain counts, so that a long notice
+        is not taken for a short one that it contains.
         """
-        lines = (text or "").split("\n")
-        found, at = [], 0
-        while at < len(lines):
-            best = None
-            if not self._known.isdisjoint(bigrams(lines[at])):
-                last, grams = at, bigrams(lines[at])
-                while len(grams) <= self._most:
-                    match = self._best(grams)
-                    if match and (best is None or match[0] > best[1]):
-                        best = (match[1], match[0], at, last)
-                    last += 1
-                    if last == len(lines):
-                        break
-                    grams = bigrams(" ".join(lines[at : last + 1]))
-            if best:
-                found.append(best)
-                at = best[3]
-            at += 1
+        low = (text or "").lower().replace("licence", "license")
+        words = _word.findall(low)
+        pairs = list(zip(words, words[1:]))
+        known = self._known.intersection(pairs)
+        near = [t for _, t in self._templates if len(t & known) * self._stretch >= len(t) - 1e-9]
+        if not near:
+            return []
+        last_seen: dict[tuple[str, str], int] = {}
+        earlier = np.empty(len(pairs), int)
+        for i, pair in enumerate(pairs):
+            earlier[i] = last_seen.get(pair, -1)
+            last_seen[pair] = i
+        shared = [np.fromiter((p in t for p in pairs), bool, len(pairs)) for t in near]
+        queue: list[tuple[int, int, int, int]] = []
+
+        def offer(which: int, start: int, end: int) -> None:
+            found = self._window(earlier, shared[which], len(near[which]), start, end) if start < end else None
+            if found:
+                heappush(queue, (-found[1], start, found[2], which))
+
+        for which, hits in enumerate(shared):
+            for start in np.flatnonzero(hits & ~np.concatenate([[False], hits[:-1]])).tolist():
+                offer(which, start, len(pairs))
+        taken: list[tuple[int, int]] = []
+        while queue:
+            _, start, last, which = heappop(queue)
+            place = bisect(taken, (start, len(pairs)))
+            if place and start <= taken[place - 1][1] + 1:
+                continue
+            end = taken[place][0] - 1 if place < len(taken) else len(pairs)
+            if last >= end:
+                offer(which, start, end)
+                continue
+            insort(taken, (start, last))
+            # What follows may start within a stretch of shared bigrams that is now cut.
+            for other, hits in enumerate(shared):
+                if last + 2 < end and hits[last + 1] and hits[last + 2]:
+                    offer(other, last + 2, end)
+        places = [m.start() for m in _word.finditer(low)]
+        found, line, at = [], 0, 0
+        for start, last in taken:
+            first_line = line + low.count("\n", at, places[start])
+            line = first_line + low.count("\n", places[start], places[last + 1])
+            at = places[last + 1]
+            similarity, name = self._best(frozenset(pairs[start : last + 1]))
+            found.append((name, similarity, first_line, line))
         return found
 
 

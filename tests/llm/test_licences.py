@@ -19,6 +19,15 @@ def test_notices(spark):
     assert with_licences(docs.limit(0)).count() == 0
 
 
+def test_notices_within_lines():
+    find = LicenceMatcher().find
+    assert [x[0] for x in find("Copyright 2024 Example Inc. Licensed under the MIT License.")] == ["MIT"]
+    filler = "some words about the weather and the sea " * 40
+    long_line = f"{filler}Released under the MIT License. {filler}Licensed under CC BY-SA 4.0. Licensed under CC BY 4.0. {filler}"
+    assert find(f"first\n{long_line}\nlast") == [("MIT", 1.0, 1, 1), ("CC-BY-SA-4.0", 1.0, 1, 1), ("CC-BY-4.0", 1.0, 1, 1)]
+    assert len(find("Released under the MIT License. " * 500)) == 500
+
+
 def test_size_bounds_lose_nothing():
     matcher = LicenceMatcher()
     for name, template in matcher._templates:
