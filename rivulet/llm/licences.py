@@ -7,8 +7,8 @@ either, so most templates are ruled out by what they share with the whole text.
 are compared with windows of words, wherever these stand in lines: a best window starts
 where a stretch of shared bigrams does, and holds at most (2 - t) / t times the template's.
 
-The templates are short notices as projects put them into files and pages. Others can be
-passed along.
+The templates are short notices as projects put them into files and pages, the standard
+headers of source files, and the full texts in ``licence_texts``. Others can be passed along.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import re
 from bisect import bisect, insort
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from importlib.resources import files
 
 import numpy as np
 import pandas as pd
@@ -24,25 +25,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SIMILARITY = 0.8
-# Notices by SPDX licence identifier; wordings of one licence stand together.
+_GNU_HEADER = (
+    "This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
+    "the Free Software Foundation; {version}. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY "
+    "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} "
+    "for more details."
+)
+
+
+def _gnu(name: str, number: str, later: bool, work: str = "program") -> tuple[str, ...]:
+    """The file header of a GNU licence, whole and without the warranty, and short notices."""
+    version = f"either version {number} of the License, or (at your option) any later version" if later else f"version {number} of the License"
+    header = _GNU_HEADER.format(work=work, name=name, version=version)
+    short = f"icensed under the GNU {name}, version {number}" + (" or later." if later else ".")
+    return header, header.split(f" This {work} is distributed")[0], "L" + short, "This work is l" + short
+
+
+def _creative_commons(code: str, name: str) -> tuple[str, ...]:
+    return (f"Licensed under CC {code} 4.0.", f"This work is licensed under a Creative Commons {name} 4.0 International License.")
+
+
+# Notices and file headers by SPDX licence identifier; wordings of one licence stand together.
 TEMPLATES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed "
+        "to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY "
+        "KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.",
     ),
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License."),
-    "GPL-3.0-only": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License, version 3.",
-    ),
-    "GPL-2.0-only": ("This work is licensed under the GNU General Public License, version 2.",),
+    "ISC": ("Released under the ISC License.", "Licensed under the ISC License.", "This project is licensed under the ISC License."),
+    "GPL-3.0-only": _gnu("General Public License", "3", False),
+    "GPL-3.0-or-later": _gnu("General Public License", "3", True),
+    "GPL-2.0-only": _gnu("General Public License", "2", False),
+    "GPL-2.0-or-later": _gnu("General Public License", "2", True),
+    "LGPL-3.0-only": _gnu("Lesser General Public License", "3", False, "library"),
+    "LGPL-3.0-or-later": _gnu("Lesser General Public License", "3", True, "library"),
+    "LGPL-2.1-only": _gnu("Lesser General Public License", "2.1", False, "library"),
+    "LGPL-2.1-or-later": _gnu("Lesser General Public License", "2.1", True, "library"),
+    "AGPL-3.0-only": _gnu("Affero General Public License", "3", False),
+    "AGPL-3.0-or-later": _gnu("Affero General Public License", "3", True),
     "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.", "Use of this source code is governed by a BSD-style license."),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.",),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+        "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+    "CC0-1.0": (
+        "Licensed under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
 
+
+def all_templates() -> dict[str, tuple[str, ...]]:
+    """``TEMPLATES`` and the full texts, which lie in files named by licence."""
+    found = dict(TEMPLATES)
+    for file in sorted(files("rivulet.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        name = file.name.removesuffix(".txt")
+        found[name] = (*found.get(name, ()), file.read_text("utf-8"))
+    return found
+
+
 _word = re.compile(r"[^\W_]+")
 
 
@@ -59,7 +112,8 @@ def dice(a: frozenset, b: frozenset) -> float:
 class LicenceMatcher:
     """Finds notices that reach a similarity with one of the templates."""
 
-    def __init__(self, templates: dict[str, tuple[str, ...]] = TEMPLATES, similarity: float = SIMILARITY):
+    def __init__(self, templates: dict[str, tuple[str, ...]] | None = None, similarity: float = SIMILARITY):
+        templates = all_templates() if templates is None else templates
         self._templates = [(name, bigrams(t)) for name, wordings in templates.items() for t in wordings]
         self._similarity = similarity
         self._stretch = (2 - similarity) / similarity

@@ -1,6 +1,6 @@
 """Licence notices in texts made for the test."""
 
-from rivulet.llm.licences import LicenceMatcher, bigrams, dice, with_licences
+from rivulet.llm.licences import LicenceMatcher, all_templates, bigrams, dice, with_licences
 
 
 def test_dice():
@@ -28,6 +28,18 @@ def test_notices_within_lines():
     assert len(find("Released under the MIT License. " * 500)) == 500
 
 
+def test_licence_texts_and_headers():
+    find = LicenceMatcher().find
+    for name, wordings in all_templates().items():
+        for wording in wordings:
+            assert [x[0] for x in find(f"Copyright 2024 Example Inc.\n\n{wording}\n\nint main() {{ return 0; }}")] == [name], wording[:200]
+    header = """// This program is free software: you can redistribute it and/or modify
+// it under the terms of the GNU General Public License as published by
+// the Free Software Foundation, either version 3 of the License, or
+// (at your option) any later version."""
+    assert find(header) == [("GPL-3.0-or-later", 1.0, 0, 3)]
+
+
 def test_size_bounds_lose_nothing():
     matcher = LicenceMatcher()
     for name, template in matcher._templates:
