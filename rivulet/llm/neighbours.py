@@ -11,8 +11,9 @@ Nearness is the largest inner product. Vectors are extended by one component tha
 all of them the same length, which makes the nearest one by angle also the one with the
 largest inner product.
 
-Vectors are dealt into blocks of bounded size, each with its own arrays, and queries into
-blocks of their own. Every pair of blocks is one group of work in bounded memory; the best
+Vectors are dealt into blocks of similar length and bounded size, each with its own arrays
+and scaled by its own longest vector, so that a few long vectors don't make all others look
+alike. Queries are dealt into blocks of their own. Every pair of blocks is one group of work in bounded memory; the best
 answers of all blocks are merged by query.
 """
 
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 PROJECTIONS = 96
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 1_024
+# Lengths in one block differ at most by this factor.
+BAND = 1.25
 # Half the first window, in standard deviations of the projected values, and its growth.
 FIRST_WINDOW = 1.75
 WIDER = 1.05
@@ -59,7 +62,9 @@ class CollisionIndex:
 
     def candidates(self, queries: np.ndarray, least: int) -> Iterator[np.ndarray]:
         """For each query, positions of at least ``least`` vectors (or all) that collide often with it."""
-        least = min(least, self.size)
+        if least >= self.size:
+            yield from (np.arange(self.size) for _ in queries)
+            return
         lengths = np.sqrt((queries**2).sum(axis=1))
         own = ((queries @ self._directions[:-1]) * (self._scale / lengths)[:, None]).T
         # Windows hold most of an array, so the arrays in which a vector is missed are counted.
@@ -103,17 +108,23 @@ def nearest(
     good = vectors.where(usable(vector_col) & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"), is_query.alias("asks"), F.size(vector_col).alias("dims")
     )
-    squares = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
-    total, asking, longest = good.agg(F.count("*"), F.count_if("asks"), F.max(F.sqrt(squares))).first()
-    blocks, query_blocks = -(-total // BLOCK_VECTORS) or 1, -(-asking // BLOCK_QUERIES) or 1
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
+    # Rounded, so that vectors scaled to length 1 share a band; lengths too small to square are in the lowest.
+    band = F.round(F.log(F.greatest(length, F.lit(1e-300))) / math.log(BAND)).cast("int")
     # Dealt out by row and not by content, so that repeated vectors don't share a block.
-    dealt = good.withColumn("row", F.monotonically_increasing_id())
-    held = dealt.select(
-        "id", "v", "dims", F.pmod(F.hash("row"), F.lit(blocks)).alias("block"),
+    dealt = good.withColumn("band", band).withColumn("row", F.monotonically_increasing_id())
+    counts = good.groupBy("dims", band.alias("band")).agg(F.count("*").alias("rows"), F.count_if("asks").alias("asking")).collect()
+    query_blocks = -(-sum(r.asking for r in counts) // BLOCK_QUERIES) or 1
+    bands = F.broadcast(vectors.sparkSession.createDataFrame(
+        [(r.dims, r.band, -(-r.rows // BLOCK_VECTORS)) for r in counts], "dims int, band int, blocks int"
+    ))
+    held = dealt.join(bands, ["dims", "band"]).select(
+        "id", "v", "dims", "band", F.pmod(F.hash("row"), F.col("blocks")).alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("asked"),
     )
-    asked = dealt.where("asks").select(
-        "id", "v", "dims", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+    asked = dealt.where("asks").drop("band").join(bands, "dims").select(
+        F.col("id").alias("query_id"), F.col("v").alias("query"), F.col("dims").alias("query_dims"), "band",
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
         F.pmod(F.hash("row"), F.lit(query_blocks)).alias("asked"),
     )
 
@@ -123,9 +134,9 @@ def nearest(
             # In the order of ids, so that equal scores go by smaller id.
             rows = rows.sort_values("id", kind="stable")
             ids, table = rows["id"].to_numpy(), np.stack(rows["v"].to_list())
-            index = CollisionIndex(table, longest)
-            asked = np.stack(queries["v"].to_list())
-            for query_id, query, near in zip(queries["id"], asked, index.candidates(asked, (k + 1) * CANDIDATES_PER_ANSWER)):
+            index = CollisionIndex(table, float(np.linalg.norm(table, axis=1).max()))
+            asked = np.stack(queries["query"].to_list())
+            for query_id, query, near in zip(queries["query_id"], asked, index.candidates(asked, (k + 1) * CANDIDATES_PER_ANSWER)):
                 near = near[ids[near] != query_id]
                 scores = table[near] @ query
                 best = np.argsort(-scores, kind="stable")[:k]
@@ -134,8 +145,8 @@ def nearest(
 
     id_type = vectors.schema[id_col].dataType.simpleString()
     answers = (
-        held.groupBy("dims", "block", "asked")
-        .cogroup(asked.groupBy("dims", "block", "asked"))
+        held.groupBy("dims", "band", "block", "asked")
+        .cogroup(asked.groupBy("query_dims", "band", "block", "asked"))
         .applyInPandas(search, f"query_id {id_type}, vec_id {id_type}, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

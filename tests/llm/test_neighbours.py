@@ -1,6 +1,7 @@
 """Nearest neighbours against all inner products."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,22 @@ def test_recall_and_scores(spark, monkeypatch, lengths):
     assert len(got) == 60 and hits >= 0.9 * 600
 
 
+@pytest.mark.parametrize("lengths", ["few long", "log-normal"])
+def test_recall_in_whole_blocks(spark, lengths):
+    rng = np.random.default_rng(3)
+    n = neighbours.BLOCK_VECTORS
+    vectors = rng.standard_normal((n, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if lengths == "few long":
+        vectors[[5, 77, 901]] *= [[3], [5], [20]]
+    else:
+        vectors *= rng.lognormal(0, 0.5, (n, 1))
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(n), "embedding": vectors.tolist()}), "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, F.col("vec_id") % 270 == 0).collect()}
+    want = {(q, i) for q in range(0, n, 270) for _, i in exact(np.delete(np.arange(n), q), np.delete(vectors, q, 0), vectors[q], 20)}
+    assert len(found & want) >= 0.9 * len(want), len(found & want) / len(want)
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]), (6, [None, 1.0]),
             (7, [0.5, 0.5]), (8, [1.0, 0.0, 0.0]), (None, [1.0, 0.0]), (9, [float("inf"), 1.0]), (10, [])]
