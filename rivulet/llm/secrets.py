@@ -119,8 +119,8 @@ def with_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", m
     """``docs`` with a column ``secrets``: array of (start, rank, end), in that order.
 
     ``rank`` is the place of the span's kind in ``KINDS``. Spans of known formats are
-    leftmost and don't overlap within a kind; random tokens are only added where no known
-    format was found. A null or empty text has an empty array. An earlier column of the
+    leftmost and don't overlap within a kind; random tokens are left out where spans of
+    known formats cover them whole. A null or empty text has an empty array. An earlier column of the
     name ``secrets`` is replaced.
     """
     own = docs.drop("secrets")
@@ -147,8 +147,10 @@ def with_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", m
         f"__{kind}": F.coalesce(_positions(f"__{kind}_gaps", f"__{kind}_hits", f"__{kind}_kept", i), F.expr(f"CAST(array() AS {_FOUND})"))
         for i, kind in enumerate(KINDS)
     }
-    df = df.withColumns(spans).withColumn("__known", F.concat(*(f"__{k}" for k in FORMATS)))
-    added = F.expr(f"filter(__{RANDOM}, r -> NOT exists(__known, k -> k.start < r.end AND r.start < k.end))")
+    df = df.withColumns(spans).withColumn("__known", F.array_sort(F.concat(*(f"__{k}" for k in FORMATS))))
+    # How far known spans reach without a gap from the start of a random token.
+    reach = "aggregate(__known, r.start, (at, k) -> if(k.start <= at, greatest(at, k.end), at))"
+    added = F.expr(f"filter(__{RANDOM}, r -> {reach} < r.end)")
     return df.withColumn("secrets", F.array_sort(F.concat("__known", added))).select(*own.columns, "secrets")
 
 
