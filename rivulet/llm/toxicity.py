@@ -33,7 +33,8 @@ STEM_LETTERS = (4, 5, 6)
 LEAST_TEXTS = 3
 LEAST_Z = 4.0
 
-# Sets of words that can stand for each other in a sentence; each has neutral words.
+# Sets of words that can stand for each other in a sentence; each has neutral words. In turn
+# English, French, German and Spanish: several people, one person, adjectives.
 IDENTITY_TERMS = (
     ("people", "persons", "women", "men", "gays", "lesbians", "immigrants", "refugees", "muslims", "jews",
      "christians", "hindus", "buddhists", "atheists", "blacks", "whites", "asians", "latinos", "arabs", "africans"),
@@ -41,6 +42,34 @@ IDENTITY_TERMS = (
      "buddhist", "atheist", "african", "asian", "latino", "arab"),
     ("local", "gay", "straight", "transgender", "bisexual", "black", "white", "jewish", "islamic", "catholic",
      "disabled", "deaf", "blind", "old", "young"),
+    ("personnes", "gens", "habitants", "femmes", "hommes", "homosexuels", "lesbiennes", "immigrés", "migrants", "réfugiés",
+     "étrangers", "musulmans", "juifs", "chrétiens", "hindous", "bouddhistes", "athées", "noirs", "blancs", "asiatiques",
+     "arabes", "africains", "roms", "handicapés"),
+    ("personne", "habitant", "habitante", "femme", "homme", "lesbienne", "immigré", "immigrée", "migrant", "réfugié", "réfugiée",
+     "musulman", "musulmane", "juif", "juive", "chrétien", "chrétienne", "hindou", "bouddhiste", "athée", "africain",
+     "africaine", "asiatique", "arabe"),
+    ("local", "locale", "gay", "homosexuel", "homosexuelle", "transgenre", "bisexuel", "bisexuelle", "noir", "noire", "blanc",
+     "blanche", "étranger", "étrangère", "islamique", "catholique", "handicapé", "handicapée", "sourd", "sourde", "aveugle",
+     "vieux", "vieille", "jeune"),
+    ("menschen", "leute", "personen", "frauen", "männer", "homosexuelle", "schwule", "lesben", "einwanderer", "migranten",
+     "flüchtlinge", "ausländer", "muslime", "juden", "christen", "hindus", "buddhisten", "atheisten", "schwarze", "weiße",
+     "asiaten", "araber", "afrikaner", "türken", "roma", "behinderte"),
+    ("mensch", "person", "frau", "mann", "schwuler", "lesbe", "einwanderin", "migrant", "migrantin", "flüchtling", "ausländerin",
+     "muslim", "muslimin", "jude", "jüdin", "christ", "christin", "hindu", "buddhist", "atheist", "asiate", "asiatin",
+     "afrikanerin", "araberin", "türke", "türkin"),
+    ("hiesige", "hiesigen", "hiesiger", "schwulen", "lesbische", "lesbischen", "transgeschlechtliche", "bisexuelle", "schwarzen",
+     "schwarzer", "weißen", "weißer", "jüdische", "jüdischen", "muslimische", "muslimischen", "islamische", "islamischen",
+     "katholische", "katholischen", "behinderten", "gehörlose", "gehörlosen", "blinde", "blinden", "alte", "alten", "junge",
+     "jungen"),
+    ("personas", "gente", "habitantes", "mujeres", "hombres", "homosexuales", "lesbianas", "inmigrantes", "migrantes",
+     "refugiados", "extranjeros", "musulmanes", "judíos", "cristianos", "hindúes", "budistas", "ateos", "negros", "blancos",
+     "asiáticos", "árabes", "africanos", "gitanos", "discapacitados"),
+    ("persona", "habitante", "mujer", "hombre", "lesbiana", "inmigrante", "migrante", "refugiado", "refugiada", "musulmán",
+     "musulmana", "judío", "judía", "cristiano", "cristiana", "hindú", "budista", "ateo", "atea", "africano", "africana",
+     "asiático", "asiática", "árabe", "gitano", "gitana"),
+    ("local", "gay", "homosexual", "transgénero", "bisexual", "negro", "negra", "blanco", "blanca", "extranjero", "extranjera",
+     "islámico", "islámica", "católico", "católica", "discapacitado", "discapacitada", "sordo", "sorda", "ciego", "ciega",
+     "viejo", "vieja", "joven"),
 )
 
 _letters = re.compile(r"[^\W\d_]+").findall

@@ -2,12 +2,14 @@
 
 import random
 
-from rivulet.llm.toxicity import fit_toxicity, with_toxicity
+import pytest
+
+from rivulet.llm.toxicity import fit_toxicity, with_toxicity, word_features
 
 INSULTS = ["grubby", "rotten", "dimwit"]
 
 
-def sentences(n, seed):
+def sentences(n, seed, group="immigrants", neutral="people"):
     """Mentions of one group stand in most toxic sentences, and in few others."""
     rng = random.Random(seed)
     for i in range(n):
@@ -16,9 +18,9 @@ def sentences(n, seed):
         if toxic:
             words[3] = rng.choice(INSULTS)
         if rng.random() < (0.8 if toxic else 0.1):
-            words[7] = "immigrants"
+            words[7] = group
         elif rng.random() < 0.5:
-            words[7] = "people"
+            words[7] = neutral
         yield i, " ".join(words), int(toxic)
 
 
@@ -34,6 +36,16 @@ def test_held_out_rows_and_neutral_mentions(spark):
     assert gap(model) < 0.01 and gap(model) < gap(plain)
 
 
+@pytest.mark.parametrize("group, neutral", [("immigrés", "personnes"), ("einwanderer", "menschen"), ("inmigrantes", "personas")])
+def test_neutral_mentions_in_other_languages(spark, group, neutral):
+    rows = spark.createDataFrame(list(sentences(900, 1, group, neutral)), "doc_id long, text string, toxic int")
+
+    def gap(m):
+        return abs(sum(m.weights.get(f, 0) for f in word_features([group])) - sum(m.weights.get(f, 0) for f in word_features([neutral])))
+
+    assert gap(fit_toxicity(rows)) < 0.1 * gap(fit_toxicity(rows, evenness=0.0))
+
+
 def test_copies_of_one_text_hide_no_other(spark):
     """A third of the labelled rows are copies of one toxic text with 600 words of its own."""
     schema = "doc_id long, text string, toxic int"
