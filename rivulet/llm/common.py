@@ -76,3 +76,36 @@ def _downward(links: DataFrame) -> DataFrame:
         .select(F.greatest("hi", "lo").alias("hi"), F.least("hi", "lo").alias("lo"))
         .distinct()
     )
+
+
+# A key is frequent if more than one row in so many has it, so fewer than that are.
+FREQUENT_KEYS = 10_000
+
+
+def with_values(rows: DataFrame, values: DataFrame, key: str, count_col: str) -> DataFrame:
+    """``rows`` with the columns of ``values`` but ``count_col``; null where the key has no values.
+
+    ``values`` has one row per key and in ``count_col`` the number of ``rows`` with it. Values of
+    frequent keys are broadcast, which are few by definition, so no task gets all rows of a
+    key. Rows without a key, or with a rare one, are spread by a shuffle.
+    """
+    held = stored(values, "values")
+    total = held.agg(F.sum(count_col)).first()[0] or 0
+    is_frequent = F.col(count_col) * FREQUENT_KEYS > total
+    frequent = F.broadcast(held.where(is_frequent).drop(count_col))
+    rare = held.where(~is_frequent).drop(count_col)
+    first = rows.join(frequent.withColumn("__hit", F.lit(True)), key, "left")
+    added = [c for c in held.columns if c not in (key, count_col)]
+    # Settled rows have no key in the second join; a number of their own spreads them.
+    open_key = F.when(F.col("__hit").isNull(), F.col(key))
+    place = F.when(F.col("__open").isNull(), F.monotonically_increasing_id()).otherwise(F.lit(0))
+    second = first.withColumn("__open", open_key).withColumn("__place", place).join(
+        rare.select(
+            F.col(key).alias("__open"),
+            F.pmod(F.xxhash64(key), F.lit(1)).alias("__place"),
+            *(F.col(c).alias(f"__{c}_rare") for c in added),
+        ),
+        ["__open", "__place"],
+        "left",
+    )
+    return second.select(*rows.columns, *(F.coalesce(c, f"__{c}_rare").alias(c) for c in added))

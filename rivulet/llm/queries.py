@@ -10,16 +10,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import chat, secrets
+from rivulet.llm import chat, secrets, warc
 from rivulet.llm.best_fit import pack_best_fit
+from rivulet.llm.collocations import collocations
 from rivulet.llm.common import WORD
 from rivulet.llm.licences import with_licences
 from rivulet.llm.mixing import mix_sources
 from rivulet.llm.neighbours import nearest
 from rivulet.llm.packing import pack_by_length
 from rivulet.llm.quality import COUNTS, judge_quality
+from rivulet.llm.repair import repair_conversations
 from rivulet.llm.simhash import near_duplicates
 from rivulet.llm.toxicity import fit_toxicity, labelled_texts, with_toxicity
+from rivulet.session import job_dir
 from rivulet.sources.tables import read_table
 
 
@@ -133,3 +136,36 @@ def packed_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the licence notices found in its text."""
     return with_licences(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "licences")
+
+
+def strongest_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose two or three words stand together most reliably."""
+    return collocations(read_table(spark, tables_dir, "documents"))
+
+
+def repaired_conversations(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults, cost and edits of every conversation, with a checksum of its repaired turns.
+
+    ``ids`` has a row for each conversation to report on; those without turns have nothing to repair.
+    """
+    plans, repaired = repair_conversations(turns)
+    said = F.struct("position", F.concat_ws(":", "role", "text").alias("line"))
+    texts = repaired.groupBy("id").agg(F.array_join(F.sort_array(F.collect_list(said))["line"], "\n").alias("whole"))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    known = ids.select(F.col("conv_id").alias("id")).distinct()
+    return known.join(plans, "id", "left").join(texts, "id", "left").select(
+        F.col("id").alias("conv_id"),
+        *(F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.sha2(F.coalesce("whole", F.lit("")), 256).alias("repaired_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives, and list what every record read back says about its page."""
+    folder = job_dir(spark, "warc")
+    warc.write_warc(warc.with_revisits(read_table(spark, tables_dir, "pages")), folder)
+    return warc.read_warc(spark, folder, payloads=False).select(
+        warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_of("refers_to").alias("refers_to"),
+    )
