@@ -17,6 +17,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -31,22 +32,19 @@ _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _CUT = bytes.maketrans(_PIECE_ENDS, END * len(_PIECE_ENDS))
 # Words that a task merges before it sends them on.
 MERGED_WORDS = 4_000_000
-# Characters of text for each route, about a million suffixes.
-ROUTE_CHARS = 6_000_000
+# Characters of text for each route, about two million suffixes.
+ROUTE_CHARS = 12_000_000
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are first seen; the end of a piece is 0."""
+def numbering() -> dict[bytes, int]:
+    """Numbers words in the order in which they are first looked up; the end of a piece is 0."""
+    numbers = defaultdict(count(1).__next__)
+    numbers[END] = 0
+    return numbers
 
-    def __init__(self):
-        super().__init__({END: 0})
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = len(self)
-        return self[word]
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+def numbered(words: list[bytes], numbers: dict[bytes, int]) -> np.ndarray:
+    return np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
 
 
 def words_and_ends(text: str) -> list[bytes]:
@@ -110,7 +108,7 @@ def equal_parts(rows: np.ndarray, counts: np.ndarray, least: int, seed: int = 5)
 def _merged(longest: int, routes: int):
     """Task that merges the suffixes of its texts and sends them to their routes."""
 
-    def send(held: dict[str, list[np.ndarray]], numbers: _Numbers) -> Iterator[pd.DataFrame]:
+    def send(held: dict[str, list[np.ndarray]], numbers: dict[bytes, int]) -> Iterator[pd.DataFrame]:
         words = list(numbers)
         hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
         for group, texts in held.items():
@@ -132,14 +130,14 @@ def _merged(longest: int, routes: int):
                     yield pd.DataFrame([sent], columns=["lang", "route", "words", "counts"])
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, numbers, waiting = defaultdict(list), _Numbers(), 0
+        held, numbers, waiting = defaultdict(list), numbering(), 0
         for batch in batches:
             for group, text in zip(batch["lang"].array, batch["text"].array):
-                held[group].append(numbers.of(words_and_ends(text)))
+                held[group].append(numbered(words_and_ends(text), numbers))
                 waiting += len(held[group][-1])
                 if waiting >= MERGED_WORDS:
                     yield from send(held, numbers)
-                    held, numbers, waiting = defaultdict(list), _Numbers(), 0
+                    held, numbers, waiting = defaultdict(list), numbering(), 0
         yield from send(held, numbers)
 
     return merge
@@ -148,21 +146,21 @@ def _merged(longest: int, routes: int):
 def _counted(longest: int, least: int):
     """Task that sorts all suffixes of a route and keeps the frequent phrases."""
 
-    def count(sent: pd.DataFrame) -> pd.DataFrame:
-        numbers = _Numbers()
-        rows = np.concatenate([numbers.of(w.split()) for w in sent["words"]]).reshape(-1, longest)
+    def sort(sent: pd.DataFrame) -> pd.DataFrame:
+        numbers = numbering()
+        rows = np.concatenate([numbered(w.split(), numbers) for w in sent["words"]]).reshape(-1, longest)
         counts = np.concatenate([np.frombuffer(c, "<i8") for c in sent["counts"]])
-        words = [w.decode("utf-8", "surrogatepass") for w in numbers if w != END]
+        words = list(numbers)
         found = [(0, "", int(counts[rows[:, 1] == 0].sum()))]
         for depth, heads, sizes in equal_parts(rows, counts, least):
             for head, size in zip(heads.tolist(), sizes.tolist()):
                 # A single word has its count where nothing follows; its other suffixes went many ways.
                 length = depth if head[depth - 1] else depth - 1
                 if depth > 1 and (length == depth or length == 1):
-                    found.append((length, " ".join(words[i - 1] for i in head[:length]), size))
+                    found.append((length, b" ".join(words[i] for i in head[:length]).decode("utf-8", "surrogatepass"), size))
         return pd.DataFrame(found, columns=["words", "phrase", "f"]).assign(lang=sent["lang"].iloc[0])
 
-    return count
+    return sort
 
 
 def phrase_counts(
