@@ -124,12 +124,14 @@ def pack_best_fit(
         if waiting:
             yield sequences_of(waiting)
 
+    # Ids travel as text: pandas would round large numbers beside a null.
     id_type = docs.schema[id_col].dataType.simpleString()
     return (
-        docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+        docs.select(F.col(id_col).cast("string").alias("doc"), F.col(text_col).alias("text"))
         .mapInPandas(
             pack,
-            f"input_ids binary, position_ids binary, cu_seqlens array<int>, doc_ids array<{id_type}>, doc_starts array<long>",
+            "input_ids binary, position_ids binary, cu_seqlens array<int>, doc_ids array<string>, doc_starts array<long>",
         )
+        .withColumn("doc_ids", F.col("doc_ids").cast(f"array<{id_type}>"))
         .select(F.monotonically_increasing_id().alias("sequence_id"), "*")
     )

@@ -99,10 +99,10 @@ def format_conversations(
                 found.append((conversation, formatted, [list(s) for s in learned], spans is None))
             yield pd.DataFrame(found, columns=["id", "formatted", "loss_spans", "rewrites_history"], dtype=object)
 
-    id_type = turns.schema[id_col].dataType.simpleString()
+    # Ids travel as text: pandas would round large numbers beside a null.
     return (
-        whole.select("id", F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
-        .mapInPandas(form, f"id {id_type}, formatted string, loss_spans array<array<int>>, rewrites_history boolean")
-        .withColumnRenamed("id", id_col)
+        whole.select(F.col("id").cast("string").alias("id"), F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
+        .mapInPandas(form, "id string, formatted string, loss_spans array<array<int>>, rewrites_history boolean")
+        .select(F.col("id").cast(turns.schema[id_col].dataType).alias(id_col), "formatted", "loss_spans", "rewrites_history")
     )
 

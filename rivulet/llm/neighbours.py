@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 PROJECTIONS = 96
 BLOCK_VECTORS = 16_384
-BLOCK_QUERIES = 1_024
+BLOCK_QUERIES = 8_192
 # Lengths in one block differ at most by this factor.
 BAND = 1.25
 # Half the first window, in standard deviations of the projected values, and its growth.
@@ -138,7 +138,8 @@ def nearest(
             asked = np.stack(queries["query"].to_list())
             for query_id, query, near in zip(queries["query_id"], asked, index.candidates(asked, (k + 1) * CANDIDATES_PER_ANSWER)):
                 near = near[ids[near] != query_id]
-                scores = table[near] @ query
+                # Summed row by row, so that equal vectors have equal scores.
+                scores = (table[near] * query).sum(axis=1)
                 best = np.argsort(-scores, kind="stable")[:k]
                 found += [(query_id, ids[near[i]], scores[i]) for i in best]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])

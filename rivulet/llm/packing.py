@@ -62,13 +62,13 @@ def pack_by_length(
                     start = stop
             yield pd.DataFrame(rows, columns=["doc", "start", "length", "doc_tokens", "ids"], dtype=object)
 
-    # Ids travel as they are in the table, whatever their type.
-    id_type = docs.schema[id_col].dataType.simpleString()
-    pieces = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).mapInPandas(
-        pack, f"doc {id_type}, start long, length long, doc_tokens long, ids binary"
+    # Ids travel as text: pandas would round large numbers beside a null.
+    pieces = docs.select(F.col(id_col).cast("string").alias("doc"), F.col(text_col).alias("text")).mapInPandas(
+        pack, "doc string, start long, length long, doc_tokens long, ids binary"
     )
-    return pieces.withColumnRenamed("doc", id_col).withColumns(
-        {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
+    return pieces.select(
+        F.col("doc").cast(docs.schema[id_col].dataType).alias(id_col), "start", "length", "doc_tokens", "ids",
+        F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"),
     )
 
 

@@ -112,11 +112,11 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=columns, dtype=object)
 
     columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    formatted = chat.format_conversations(turns).select("conv_id", "formatted", "loss_spans")
+    formatted = chat.format_conversations(turns).select(F.col("conv_id").cast("string"), "formatted", "loss_spans")
     return formatted.mapInPandas(
         read_back,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
-    )
+        "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
+    ).withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
 def _sha256(text: str) -> str:

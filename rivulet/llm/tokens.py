@@ -22,7 +22,9 @@ import tiktoken
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
+# A cache holds at most so many words, each of at most so many characters: some 150 MB.
 CACHED_WORDS = 500_000
+CACHED_CHARS = 24
 # How byte-level vocabularies cut text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Coarser cuts at the same places: a run of non-blanks with the one space before it, or
@@ -65,7 +67,10 @@ def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
 
 
 class _WordIds(dict):
-    """Packed ids by word; keeps the first ``CACHED_WORDS`` words, among them all frequent ones."""
+    """Packed ids by word; keeps the first ``CACHED_WORDS`` short words, among them all frequent ones.
+
+    Text without blanks comes in pieces as long as paragraphs, which hardly repeat and aren't kept.
+    """
 
     def __init__(self, encode):
         super().__init__()
@@ -74,7 +79,7 @@ class _WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self._encode(word)
         packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) < CACHED_WORDS:
+        if len(word) <= CACHED_CHARS and len(self) < CACHED_WORDS:
             self[word] = packed
         return packed
 

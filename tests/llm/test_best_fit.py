@@ -28,8 +28,8 @@ def test_least_room_that_fits():
 
 
 def test_round_trip(spark):
-    texts = {1: "a few words", 2: None, 3: "", 4: "much longer " * 900, 5: "Ünï \U0001f600"}
-    docs = spark.createDataFrame([*texts.items(), (None, "no id")], "doc_id long, text string")
+    texts = {2**53 + 1: "big id", 1: "a few words", 2: None, 3: "", 4: "much longer " * 900, 5: "Ünï \U0001f600"}
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in [*texts.items(), (None, "no id")]], "doc_id long, text string, doc_ids string").coalesce(1)
     pieces = {}
     for r in pack_best_fit(docs, PATH, length=256, pad_id=9).collect():
         ids, positions = (np.frombuffer(bytes(x), "<u4") for x in (r.input_ids, r.position_ids))

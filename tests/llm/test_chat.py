@@ -34,11 +34,13 @@ def test_rewritten_history_is_marked(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, 1, "assistant", "b"), (1, 0, "user", None), (1, 1, "assistant", "b"), (None, None, None, None), (2, None, "assistant", "x")]
-    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    rows = [(1, 1, "assistant", "b"), (1, 0, "user", None), (1, 1, "assistant", "b"), (None, None, None, None), (2, None, "assistant", "x"),
+            (2**53 + 1, 0, "user", "big id")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").coalesce(1)
     got = {r.conv_id: r for r in formatted_conversations(turns).collect()}
     assert (got[1].n_turns, got[1].loss_chars) == (3, 2)
     assert (got[None].n_turns, got[None].loss_chars, got[2].loss_chars) == (1, 0, 1)
+    assert got[2**53 + 1].n_turns == 1
     assert formatted_conversations(turns.limit(0)).count() == 0
 
 

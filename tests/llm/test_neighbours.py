@@ -61,3 +61,12 @@ def test_odd_vectors(spark):
     got = [tuple(r) for r in neighbours.nearest(table, F.col("vec_id") == 0).collect()]
     assert sorted(got) == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 7, 0.5)]
     assert neighbours.nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_equal_vectors_go_by_id(spark):
+    vector = np.random.default_rng(5).standard_normal(64).tolist()
+    table = spark.createDataFrame([(i, vector) for i in range(1, 61)], "vec_id long, embedding array<double>").repartition(7)
+    got = {}
+    for r in neighbours.nearest(table, F.col("vec_id") % 30 == 0, k=20).collect():
+        got.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
+    assert [[found[i] for i in range(1, 21)] for _, found in sorted(got.items())] == [list(range(1, 21))] * 2
