@@ -15,7 +15,7 @@ def tables(spark, tmp_path_factory, data_root):
     docs = read_table(spark, source, "documents")
     odd = spark.createDataFrame(
         [(10_001, None, None, None, None), (10_002, "", "en", "new", 0), (10_003, "a password = hunter2hunter2 here", "en", "new", 32),
-         (None, "no id", "en", "new", 5), (10_004, "same words again", "en", "new", 16), (10_004, "same words again", "en", "new", 16),
+         (None, "no id", "en", "new", 5), (None, "no id", "en", "new", 5), (10_004, "same words again", "en", "new", 16), (10_004, "same words again", "en", "new", 16),
          (10_005, "same words again", "en", "new", 16)], docs.schema)
     docs.unionByName(odd).write.parquet(f"{folder}/documents.parquet")
     read_table(spark, source, "labels").write.parquet(f"{folder}/labels.parquet")
