@@ -29,17 +29,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies.
+    """One document of each group of near copies: the one with the smallest id, null last.
 
-    If rows repeat that id, one of them stays. Rows without an id all stay, as nothing
-    tells them apart.
+    Rows are told apart by a number of their own, so repeated and missing ids change nothing.
     """
-    groups = near_duplicates(docs, shingle_words=4).where("doc_id = component_id")
-    kept = docs.join(stored(groups.groupBy("doc_id").agg(F.count("*").alias("__rows")), "representatives"), "doc_id")
-    once = kept.where("__rows = 1")
-    repeated = kept.where("__rows > 1").dropDuplicates(["doc_id"])
-    without_id = docs.where("doc_id IS NULL")
-    return once.unionByName(repeated).drop("__rows").unionByName(without_id).select(*docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    keyed = stored(docs.withColumn("__key", key), "keyed-documents")
+    first = near_duplicates(keyed, id_col="__key", shingle_words=4).where("__key = component_id")
+    return keyed.withColumn("__row", F.col("__key.row")).join(
+        first.select(F.col("__key.row").alias("__row")), "__row", "left_semi"
+    ).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -68,7 +67,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over ``documents``; returns the last one's rows."""
+    """All stages over ``documents``; returns the last one's rows.
+
+    Null texts count as empty. Rows with a null or repeated id are documents like any other, and
+    those with a null source form a source of their own. Very long texts are scored, masked
+    and packed whole. An empty table gives no rows. Columns beside those of ``documents`` are carried
+    along until the last stage, which returns token sequences.
+    """
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), f"pipeline-{name}")
