@@ -173,14 +173,21 @@ def seek_starts(log: DataFrame, positions: DataFrame, topic: str, group: str,
 def read_from(log: DataFrame, starts: DataFrame, topic: str) -> DataFrame:
     """The log rows of ``topic`` from each partition's start up to its head.
 
-    The starts (one row per partition) become constants of the filter, so the scan itself
-    skips what lies before them. Messages that arrive after the heads were taken are left
-    to the next reader.
+    The starts have one row per partition and are read twice, so write them first; they are broadcast. The smallest start and the largest
+    head of all partitions become constants of the filter, so the scan itself skips files
+    outside them, however many partitions there are. Messages that arrive after the heads were
+    taken are left to the next reader.
     """
-    wanted = F.lit(False)
-    for r in starts.where("start < head").collect():
-        wanted |= (F.col("partition") == r.partition) & (F.col("offset") >= r.start) & (F.col("offset") < r.head)
-    return log.where((F.col("topic") == topic) & wanted)
+    unread = starts.where("start < head").select("partition", "start", "head")
+    bounds = unread.agg(F.min("start").alias("first"), F.max("head").alias("end")).first()
+    offset = F.col("offset")
+    # No partition has unread messages if there are no bounds, and the comparison drops all rows.
+    candidates = log.where((F.col("topic") == topic) & (offset >= F.lit(bounds['first'])) & (offset < F.lit(bounds['end'])))
+    return (
+        candidates.join(F.broadcast(unread), "partition")
+        .where((offset >= F.col("start")) & (offset < F.col("head")))
+        .select(*log.columns)
+    )
 
 
 def saved_positions(starts: DataFrame, progress: DataFrame, topic: str, group: str, instance: str) -> DataFrame:

@@ -53,14 +53,14 @@ def log_seek(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text topic rows from where the word-count reader left off (not forced)."""
     log = _log(spark, tables_dir)
     starts = logs.seek_starts(log, _positions(spark, tables_dir), TEXT_TOPIC, "wordcount")
-    return logs.read_from(log, starts, TEXT_TOPIC)
+    return logs.read_from(log, materialize(starts, f"{run_folder(spark, 'log_seek')}/starts"), TEXT_TOPIC)
 
 
 def log_seek_forced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text topic rows from a forced start time, overriding other instances' positions."""
     log = _log(spark, tables_dir)
     starts = logs.seek_starts(log, _positions(spark, tables_dir), TEXT_TOPIC, "wordcount", force=SEEK_TIME)
-    return logs.read_from(log, starts, TEXT_TOPIC)
+    return logs.read_from(log, materialize(starts, f"{run_folder(spark, 'log_seek')}/starts"), TEXT_TOPIC)
 
 
 def log_offsets_for_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Stream queries over the generated tables: stage the table as a landing folder, then run the job.
+"""Stream jobs over stored tables: land the table as batches of files, then run the job over them.
 
-Each function takes ``(spark, sf_dir)``, runs the streaming job to the end of
+Each function takes ``(spark, tables_dir)``, runs the streaming job to the end of
 its input (in several stops where the job must resume), and returns what the
 job committed.
 """
@@ -12,10 +12,10 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from _checks.rivulet import landing
 from rivulet.operators import lookup
 from rivulet.plans import lookup_queries, text_queries
 from rivulet.session import job_dir
+from rivulet.sources import backfill as landing
 from rivulet.sources.schemas import INT_TUPLES, LOG, OEM_EVENTS, WORD_TUPLES
 from rivulet.sources.streams import landing_stream, log_stream, text_file_stream
 from rivulet.sources.tables import read_table
@@ -25,10 +25,10 @@ from rivulet.streaming import jobs
 DAY = 24
 
 
-def _staged_in_stops(spark: SparkSession, sf_dir: str, table: str, stops: list[int]) -> tuple[str, list]:
+def _staged_in_stops(spark: SparkSession, tables_dir: str, table: str, stops: list[int]) -> tuple[str, list]:
     """A fresh landing folder for ``table`` and a list of functions that each land the next range of batches."""
     dest = landing.new_landing(spark, table)
-    df = spark.read.parquet(f"{sf_dir}/{table}.parquet")
+    df = spark.read.parquet(f"{tables_dir}/{table}.parquet")
     bounds = [None, *stops, None]
     steps = []
     for lo, hi in zip(bounds, bounds[1:]):
@@ -41,9 +41,9 @@ def _staged_in_stops(spark: SparkSession, sf_dir: str, table: str, stops: list[i
     return dest, steps
 
 
-def _word_counts_with_restarts(spark: SparkSession, sf_dir: str, job: str, files_per_trigger: int) -> str:
+def _word_counts_with_restarts(spark: SparkSession, tables_dir: str, job: str, files_per_trigger: int) -> str:
     folder = job_dir(spark, job)
-    dest, steps = _staged_in_stops(spark, sf_dir, "word_tuples", [60, 120])
+    dest, steps = _staged_in_stops(spark, tables_dir, "word_tuples", [60, 120])
     for land_next in steps:
         land_next()
         stream = landing_stream(spark, dest, WORD_TUPLES, files_per_trigger)
@@ -51,46 +51,46 @@ def _word_counts_with_restarts(spark: SparkSession, sf_dir: str, job: str, files
     return folder
 
 
-def running_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "running_word_count")
-    stream = landing_stream(spark, landing.batched_table(spark, sf_dir, "word_tuples"), WORD_TUPLES, DAY)
+    stream = landing_stream(spark, landing.batched_table(spark, tables_dir, "word_tuples"), WORD_TUPLES, DAY)
     jobs.word_stream_counts(stream, f"{folder}/checkpoint")
     return jobs.counts_in_state(spark, f"{folder}/checkpoint", "word")
 
 
-def running_word_count_with_restarts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def running_word_count_with_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The running word count stopped and restarted twice while batches keep landing."""
-    folder = _word_counts_with_restarts(spark, sf_dir, "running_word_count", DAY)
+    folder = _word_counts_with_restarts(spark, tables_dir, "running_word_count", DAY)
     return jobs.counts_in_state(spark, f"{folder}/checkpoint", "word")
 
 
-def bounded_intake_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bounded_intake_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "bounded_intake_word_count")
-    stream = landing_stream(spark, landing.batched_table(spark, sf_dir, "word_tuples"), WORD_TUPLES, 1)
+    stream = landing_stream(spark, landing.batched_table(spark, tables_dir, "word_tuples"), WORD_TUPLES, 1)
     jobs.word_stream_counts(stream, f"{folder}/checkpoint")
     return jobs.counts_in_state(spark, f"{folder}/checkpoint", "word")
 
 
-def running_word_count_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def running_word_count_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "running_word_count_changes")
-    stream = landing_stream(spark, landing.batched_table(spark, sf_dir, "word_tuples"), WORD_TUPLES, 1)
+    stream = landing_stream(spark, landing.batched_table(spark, tables_dir, "word_tuples"), WORD_TUPLES, 1)
     jobs.word_stream_counts(stream, f"{folder}/checkpoint", f"{folder}/changes")
     return jobs.changes_by_batch(spark, f"{folder}/changes", "word").select("batch_no", "word", "cnt")
 
 
-def word_state_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+def word_state_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "word_state_query")
-    stream = landing_stream(spark, landing.batched_table(spark, sf_dir, "word_tuples"), WORD_TUPLES, DAY)
+    stream = landing_stream(spark, landing.batched_table(spark, tables_dir, "word_tuples"), WORD_TUPLES, DAY)
     jobs.word_stream_counts(stream, f"{folder}/checkpoint")
     state = jobs.counts_in_state(spark, f"{folder}/checkpoint", "word")
-    requests = read_table(spark, sf_dir, "rpc_requests").where((F.col("func") == "words") & F.col("args").isNotNull())
+    requests = read_table(spark, tables_dir, "rpc_requests").where((F.col("func") == "words") & F.col("args").isNotNull())
     return lookup.query_counts(requests, state)
 
 
-def word_state_query_live(spark: SparkSession, sf_dir: str) -> DataFrame:
+def word_state_query_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer word queries from the committed state while the counting stream keeps running."""
     folder = job_dir(spark, "word_state_query_live")
-    stream = landing_stream(spark, landing.batched_table(spark, sf_dir, "word_tuples"), WORD_TUPLES, DAY)
+    stream = landing_stream(spark, landing.batched_table(spark, tables_dir, "word_tuples"), WORD_TUPLES, DAY)
     query = jobs.start_word_stream_counts(stream, f"{folder}/checkpoint")
     deadline = time.monotonic() + 600
     try:
@@ -101,7 +101,7 @@ def word_state_query_live(spark: SparkSession, sf_dir: str) -> DataFrame:
                 raise TimeoutError("the counting stream committed no batch within 10 minutes")
             time.sleep(0.5)
         state = jobs.counts_in_state(spark, f"{folder}/checkpoint", "word")
-        requests = read_table(spark, sf_dir, "rpc_requests").where(
+        requests = read_table(spark, tables_dir, "rpc_requests").where(
             (F.col("func") == "words") & F.col("args").isNotNull())
         lookup.query_counts(requests, state).write.parquet(f"{folder}/answers")
     finally:
@@ -109,9 +109,9 @@ def word_state_query_live(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/answers")
 
 
-def stream_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "stream_merge")
-    dest = landing.batched_table(spark, sf_dir, "word_tuples")
+    dest = landing.batched_table(spark, tables_dir, "word_tuples")
     feeds = [
         landing_stream(spark, dest, WORD_TUPLES, DAY).where(F.col("source") == name)
         for name in ("sentence-feed-a", "sentence-feed-b", "month-feed")
@@ -121,16 +121,16 @@ def stream_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/merged")
 
 
-def stream_batch_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "stream_batch_audit")
-    stream = landing_stream(spark, landing.batched_table(spark, sf_dir, "word_tuples"), WORD_TUPLES, DAY)
+    stream = landing_stream(spark, landing.batched_table(spark, tables_dir, "word_tuples"), WORD_TUPLES, DAY)
     jobs.audited(stream, f"{folder}/checkpoint", f"{folder}/passed", f"{folder}/audit")
     return jobs.read_audit(spark, f"{folder}/audit")
 
 
-def batch_word_counts_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
+def batch_word_counts_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "batch_word_counts_sink")
-    dest, steps = _staged_in_stops(spark, sf_dir, "word_tuples", [84])
+    dest, steps = _staged_in_stops(spark, tables_dir, "word_tuples", [84])
     for land_next in steps:
         land_next()
         stream = landing_stream(spark, dest, WORD_TUPLES, DAY)
@@ -138,48 +138,48 @@ def batch_word_counts_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.read_batch_word_counts(spark, f"{folder}/batches")
 
 
-def approx_word_frequency(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "approx_word_frequency")
-    stream = landing_stream(spark, landing.batched_table(spark, sf_dir, "word_tuples"), WORD_TUPLES, DAY)
+    stream = landing_stream(spark, landing.batched_table(spark, tables_dir, "word_tuples"), WORD_TUPLES, DAY)
     jobs.word_sketches(stream, f"{folder}/checkpoint", f"{folder}/sketches")
     return jobs.frequent_words(spark, f"{folder}/sketches")
 
 
-def batch_max_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+def batch_max_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "batch_max_by_key")
-    stream = landing_stream(spark, landing.batched_table(spark, sf_dir, "int_tuples"), INT_TUPLES, DAY)
+    stream = landing_stream(spark, landing.batched_table(spark, tables_dir, "int_tuples"), INT_TUPLES, DAY)
     jobs.batch_maxima(stream, f"{folder}/checkpoint", f"{folder}/batches")
     return jobs.read_batch_maxima(spark, f"{folder}/batches")
 
 
-def new_peaks_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+def new_peaks_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "new_peaks_by_key")
-    dest, steps = _staged_in_stops(spark, sf_dir, "int_tuples", [84])
+    dest, steps = _staged_in_stops(spark, tables_dir, "int_tuples", [84])
     for land_next in steps:
         land_next()
         jobs.new_peaks(landing_stream(spark, dest, INT_TUPLES, DAY), f"{folder}/checkpoint", f"{folder}/out")
     return jobs.read_new_peaks(spark, f"{folder}/out")
 
 
-def hourly_top_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+def hourly_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "hourly_top_words")
-    dest, steps = _staged_in_stops(spark, sf_dir, "word_tuples", [84])
+    dest, steps = _staged_in_stops(spark, tables_dir, "word_tuples", [84])
     for land_next in steps:
         land_next()
         jobs.hourly_word_counts(landing_stream(spark, dest, WORD_TUPLES, DAY), f"{folder}/checkpoint")
     return jobs.top_words_by_hour(spark, f"{folder}/checkpoint")
 
 
-def batch_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
+def batch_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "batch_sum")
-    stream = landing_stream(spark, landing.batched_table(spark, sf_dir, "int_tuples"), INT_TUPLES, DAY)
+    stream = landing_stream(spark, landing.batched_table(spark, tables_dir, "int_tuples"), INT_TUPLES, DAY)
     jobs.batch_sums(stream, f"{folder}/checkpoint", f"{folder}/batches")
     return jobs.read_batch_sums(spark, f"{folder}/batches")
 
 
-def running_total(spark: SparkSession, sf_dir: str) -> DataFrame:
+def running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "running_total")
-    dest, steps = _staged_in_stops(spark, sf_dir, "int_tuples", [84])
+    dest, steps = _staged_in_stops(spark, tables_dir, "int_tuples", [84])
     for land_next in steps:
         land_next()
         stream = landing_stream(spark, dest, INT_TUPLES, DAY)
@@ -187,21 +187,21 @@ def running_total(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.read_running_totals(spark, f"{folder}/totals").select("batch_no", "total")
 
 
-def oem_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
+def oem_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "oem_enrichment")
-    snapshot = lookup_queries.load_snapshot(spark, sf_dir, f"{folder}/snapshot")
-    stream = landing_stream(spark, landing.batched_table(spark, sf_dir, "oem_events"), OEM_EVENTS, DAY)
+    snapshot = lookup_queries.load_snapshot(spark, tables_dir, f"{folder}/snapshot")
+    stream = landing_stream(spark, landing.batched_table(spark, tables_dir, "oem_events"), OEM_EVENTS, DAY)
     jobs.enriched_events(stream, snapshot, f"{folder}/checkpoint", f"{folder}/enriched")
     return spark.read.parquet(f"{folder}/enriched")
 
 
-def word_count_files_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+def word_count_files_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "word_count_files_stream")
-    files = spark.read.parquet(f"{sf_dir}/text_files.parquet")
+    files = spark.read.parquet(f"{tables_dir}/text_files.parquet")
     cut = files.agg(F.percentile_approx("modified_at", 0.5)).first()[0]
     dest = landing.new_landing(spark, "text_files")
     for part in (files.where(F.col("modified_at") < cut), files.where(F.col("modified_at") >= cut)):
-        landing.text_files(spark, sf_dir, part, dest)
+        landing.text_files(spark, tables_dir, part, dest)
         jobs.text_word_counts(text_file_stream(spark, dest, 100), f"{folder}/checkpoint")
     return committed_word_counts(spark, f"{folder}/checkpoint")
 
@@ -210,9 +210,9 @@ def committed_word_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
     return jobs.counts_in_state(spark, checkpoint, "word", with_batch=False)
 
 
-def _log_in_stops(spark: SparkSession, sf_dir: str, stops_at_hours: list[int]) -> tuple[str, list]:
+def _log_in_stops(spark: SparkSession, tables_dir: str, stops_at_hours: list[int]) -> tuple[str, list]:
     dest = landing.new_landing(spark, "log_messages")
-    df = spark.read.parquet(f"{sf_dir}/log_messages.parquet")
+    df = spark.read.parquet(f"{tables_dir}/log_messages.parquet")
     hour = landing.log_hour()
     first = landing.STREAM_START_SECONDS // 3600
     bounds = [None, *[first + h for h in stops_at_hours], None]
@@ -227,41 +227,41 @@ def _log_in_stops(spark: SparkSession, sf_dir: str, stops_at_hours: list[int]) -
     return dest, steps
 
 
-def log_read_sentences(spark: SparkSession, sf_dir: str) -> DataFrame:
+def log_read_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "log_read_sentences")
-    stream = log_stream(spark, landing.log_table(spark, sf_dir), DAY)
+    stream = log_stream(spark, landing.log_table(spark, tables_dir), DAY)
     jobs.to_table(jobs.decoded_log_text(stream), f"{folder}/checkpoint", f"{folder}/sentences")
     return spark.read.parquet(f"{folder}/sentences")
 
 
-def log_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+def log_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "log_word_count")
-    jobs.log_word_counts(log_stream(spark, landing.log_table(spark, sf_dir), DAY), f"{folder}/checkpoint")
+    jobs.log_word_counts(log_stream(spark, landing.log_table(spark, tables_dir), DAY), f"{folder}/checkpoint")
     return committed_word_counts(spark, f"{folder}/checkpoint")
 
 
-def log_word_count_with_restarts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def log_word_count_with_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log word count stopped and restarted twice while hours of log keep landing."""
     folder = job_dir(spark, "log_word_count")
-    dest, steps = _log_in_stops(spark, sf_dir, [60, 120])
+    dest, steps = _log_in_stops(spark, tables_dir, [60, 120])
     for land_next in steps:
         land_next()
         jobs.log_word_counts(log_stream(spark, dest, DAY), f"{folder}/checkpoint")
     return committed_word_counts(spark, f"{folder}/checkpoint")
 
 
-def resume_log_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+def resume_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "resume_log_archive")
-    dest, steps = _log_in_stops(spark, sf_dir, [40, 100, 150])
+    dest, steps = _log_in_stops(spark, tables_dir, [40, 100, 150])
     for land_next in steps:
         land_next()
         jobs.to_table(log_stream(spark, dest, DAY), f"{folder}/checkpoint", f"{folder}/archive")
     return spark.read.schema(LOG).parquet(f"{folder}/archive")
 
 
-def growing_log_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+def growing_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "growing_log_stream")
-    dest, steps = _log_in_stops(spark, sf_dir, [60])
+    dest, steps = _log_in_stops(spark, tables_dir, [60])
     for land_next in steps:
         land_next()
         jobs.partition_progress(log_stream(spark, dest, DAY), f"{folder}/checkpoint")

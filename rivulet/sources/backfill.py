@@ -1,4 +1,4 @@
-"""Stage the generated tables as landing folders, the way files arrive in a live system.
+"""Replay stored tables as streams: land them in folders, the way files arrive in a live system.
 
 Each slot (an hourly batch, an hour of log traffic, or one corpus file) becomes
 its own file, and the file's modification time is set to the slot's time, so
@@ -52,12 +52,12 @@ def hour_millis(slot: str) -> int:
     return int(slot) * 3600 * 1000
 
 
-def batched_table(spark: SparkSession, sf_dir: str, table: str) -> str:
+def batched_table(spark: SparkSession, tables_dir: str, table: str) -> str:
     """A landing folder of ``table`` with one file per ``batch_no`` (staged once per process)."""
-    key = (sf_dir, table, "batch")
+    key = (tables_dir, table, "batch")
     if key not in _STAGED:
         dest = new_landing(spark, table)
-        stage(spark, spark.read.parquet(f"{sf_dir}/{table}.parquet"), F.col("batch_no"), dest, batch_millis)
+        stage(spark, spark.read.parquet(f"{tables_dir}/{table}.parquet"), F.col("batch_no"), dest, batch_millis)
         _STAGED[key] = dest
     return _STAGED[key]
 
@@ -66,22 +66,22 @@ def log_hour(ts: str = "timestamp") -> Column:
     return F.floor(F.unix_seconds(F.col(ts)) / 3600).cast("long")
 
 
-def log_table(spark: SparkSession, sf_dir: str) -> str:
+def log_table(spark: SparkSession, tables_dir: str) -> str:
     """A landing folder of the message log with one file per hour of message time."""
-    key = (sf_dir, "log_messages", "hour")
+    key = (tables_dir, "log_messages", "hour")
     if key not in _STAGED:
         dest = new_landing(spark, "log_messages")
-        stage(spark, spark.read.parquet(f"{sf_dir}/log_messages.parquet"), log_hour(), dest, hour_millis)
+        stage(spark, spark.read.parquet(f"{tables_dir}/log_messages.parquet"), log_hour(), dest, hour_millis)
         _STAGED[key] = dest
     return _STAGED[key]
 
 
-def text_files(spark: SparkSession, sf_dir: str, df: DataFrame | None = None, dest: str | None = None) -> str:
+def text_files(spark: SparkSession, tables_dir: str, df: DataFrame | None = None, dest: str | None = None) -> str:
     """Write each corpus file's body as its own text file, timed by ``modified_at``.
 
     The slot folder name carries the modification time in milliseconds and the file id.
     """
-    files = df if df is not None else spark.read.parquet(f"{sf_dir}/text_files.parquet")
+    files = df if df is not None else spark.read.parquet(f"{tables_dir}/text_files.parquet")
     dest = dest or new_landing(spark, "text_files")
     ms = (F.unix_micros("modified_at") / 1000).cast("long").cast("string")
     staged = files.select(F.concat(ms, F.lit("-"), F.col("file_id").cast("string")).alias("slot"),

@@ -97,6 +97,16 @@ def test_seek_precedence(spark):
     assert _read(spark, none, force=t) == [2, 3, 4]
 
 
+def test_seek_in_thousands_of_partitions(spark):
+    rows = spark.range(20_000).selectExpr(
+        "'t' topic", "cast(id % 5000 AS int) partition", "id div 5000 + 7 offset", "timestamp_seconds(id) timestamp",
+        "cast(null AS binary) key", "cast(null AS binary) value")
+    saved = spark.range(5000).selectExpr("'g' consumer_group", "cast(id AS int) partition", "9 + id % 2 offset", "'me' instance_id")
+    unread = logs.read_from(rows, logs.seek_starts(rows, saved, "t", "g"), "t")
+    assert unread.count() == 2 * 2500 + 2500
+    assert "offset#" in (plan := unread._jdf.queryExecution().optimizedPlan().toString()) and ">= 9" in plan
+
+
 def test_replay_and_lag(spark):
     log = _log(spark)
     ranges = spark.createDataFrame([(1, "t", 0, 1, 3), (2, "t", 0, 2, 2), (3, "t", 0, 4, 9)],
