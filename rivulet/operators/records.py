@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.messages import MessageType, encode_message, set_fields
 from rivulet.functions.protobuf import PERSON_FIELDS, decode_person, encode_person
 
 KEY = ["topic", "partition", "offset"]
@@ -181,22 +182,61 @@ def read_users_avro(spark, path: str) -> DataFrame:
     return read_avro(spark, path, USER_AVRO_SCHEMA)
 
 
+PEOPLE = "id int, name string, email string, updates long, last_partition int, last_offset long"
+
+
 def upsert_people(table: DataFrame, updates: DataFrame) -> DataFrame:
+    """The result of :func:`people_after` without its last column."""
+    return people_after(table, updates).drop("change")
+
+
+def people_after(table: DataFrame, updates: DataFrame) -> DataFrame:
     """Fold merged updates (from later messages) into an existing person table.
 
     Both sides have the columns of :func:`merge_people`. A field set in the
     updates overwrites the table's value, an unset one keeps it; update counts
     add up and the last message moves to the updates' last one. The two sides
-    are joined on ``id`` with a shuffle, as neither has a size bound.
+    are joined on ``id`` with a shuffle, as neither has a size bound. ``change`` is
+    ``inserted`` for new people, ``updated`` where name or email differ from before, else null.
     """
     t, u = table.alias("t"), updates.alias("u")
     joined = t.join(u, F.col("t.id") == F.col("u.id"), "full_outer")
     has_update = F.col("u.id").isNotNull()
+    name, email = F.coalesce("u.name", "t.name"), F.coalesce("u.email", "t.email")
+    same = name.eqNullSafe(F.col("t.name")) & email.eqNullSafe(F.col("t.email"))
     return joined.select(
         F.coalesce(F.col("u.id"), F.col("t.id")).alias("id"),
-        F.coalesce(F.col("u.name"), F.col("t.name")).alias("name"),
-        F.coalesce(F.col("u.email"), F.col("t.email")).alias("email"),
+        name.alias("name"),
+        email.alias("email"),
         (F.coalesce(F.col("t.updates"), F.lit(0)) + F.coalesce(F.col("u.updates"), F.lit(0))).alias("updates"),
         F.when(has_update, F.col("u.last_partition")).otherwise(F.col("t.last_partition")).alias("last_partition"),
         F.when(has_update, F.col("u.last_offset")).otherwise(F.col("t.last_offset")).alias("last_offset"),
+        F.when(F.col("t.id").isNull(), "inserted").when(~same, "updated").alias("change"),
+    )
+
+
+def typed_messages(records: DataFrame, id_col: str, kind: MessageType) -> DataFrame:
+    """Each record as an encoded message of its type: ``(type, id, value)``.
+
+    Columns are matched to the message's fields by name. ``value`` is null for a record that
+    lacks a required field.
+    """
+    fields = F.struct(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in kind.struct()))
+    return records.select(F.lit(kind.name).alias("type"), F.col(id_col).alias("id"), encode_message(fields, kind).alias("value"))
+
+
+def record_fields(records: DataFrame, keys: Sequence[str], record_col: str, kind: MessageType) -> DataFrame:
+    """The set fields of each decoded record with their metadata: ``(keys..., number, field, full_name, value)``."""
+    return records.select(*keys, F.inline(set_fields(record_col, kind)))
+
+
+def merge_records(records: DataFrame, key: str, order: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Apply partial records of any type in order: fields that are set overwrite, null ones don't.
+
+    Returns ``(key, fields..., updates)``. Every field is a partial aggregate, so a busy key is
+    combined on the tasks before the shuffle.
+    """
+    place = F.struct(*order)
+    return records.where(F.col(key).isNotNull()).groupBy(key).agg(
+        *(F.max_by(f, F.when(F.col(f).isNotNull(), place)).alias(f) for f in fields), F.count("*").alias("updates")
     )

@@ -7,9 +7,13 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.messages import MessageType, define
 from rivulet.operators import records as rec
 from rivulet.plans.outputs import materialize, run_folder
+from rivulet.sources.keyed_table import KeyedTable
+from rivulet.sources.streams import landing_stream
 from rivulet.sources.tables import read_table, spread
+from rivulet.streaming import jobs
 
 PEOPLE_TOPIC = "people"
 
@@ -60,12 +64,68 @@ def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def person_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current record per person id after applying partial updates in log order.
+    """Upsert all partial updates, in log order, into a person table, and return its rows."""
+    folder = run_folder(spark, "person_merge")
+    people = KeyedTable(f"{folder}/people", rec.PEOPLE, "id")
+    people.update("all", materialize(_merged(spark, tables_dir), f"{folder}/updates"), rec.people_after)
+    return people.rows(spark)
 
-    The merged records are written as the person table of this run; later
-    messages are folded into such a table with ``upsert_people``.
+
+def person_table_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring a person table up to date day by day: ``(run_date, id, change, name, email)``."""
+    folder = run_folder(spark, "person_table_update")
+    return update_people_daily(_decoded(spark, tables_dir), KeyedTable(f"{folder}/people", rec.PEOPLE, "id"), folder)
+
+
+def update_people_daily(decoded: DataFrame, people: KeyedTable, folder: str) -> DataFrame:
+    """One run for each UTC day of messages, in order; returns what every run inserted or changed.
+
+    Days that the table has taken before leave it as it is and report the same changes again.
     """
-    return materialize(_merged(spark, tables_dir), f"{run_folder(spark, 'person_merge')}/people")
+    spark = decoded.sparkSession
+    usable = decoded.where("p.parsed AND p.has_id").withColumn("day", F.to_date(F.to_utc_timestamp("timestamp", F.current_timezone())))
+    usable.write.partitionBy("day").parquet(f"{folder}/messages")
+    messages = spark.read.schema(usable.schema).parquet(f"{folder}/messages")
+    days = sorted(r.day for r in messages.select("day").distinct().collect())
+    for day in days:
+        updates = materialize(rec.merge_people(messages.where(F.col("day") == day)), f"{folder}/updates/{day}")
+        written = people.update(str(day), updates, rec.people_after)
+        written.where("change IS NOT NULL").select("id", "change", "name", "email").write.parquet(f"{folder}/changes/run_date={day}")
+    schema = "id int, change string, name string, email string, run_date date"
+    if not days:
+        return spark.createDataFrame([], schema).select("run_date", "id", "change", "name", "email")
+    return spark.read.schema(schema).parquet(f"{folder}/changes").select("run_date", "id", "change", "name", "email")
+
+
+USER = "User"
+OEM_EVENT = "OemEvent"
+STREAM_TYPES = define(
+    User=[("required", "string", "name", 1), ("optional", "int32", "favorite_number", 2), ("optional", "string", "favorite_color", 3)],
+    OemEvent=[("required", "int64", "event_id", 1), ("required", "int64", "batch_no", 2), ("required", "int64", "emitted_at", 3),
+              ("optional", "string", "oemid", 4)],
+)
+
+
+def proto_typed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Send users and OEM events through one stream of encoded messages: ``(type, id, value)``.
+
+    Records without a required field are written apart. A streaming job then reads the messages
+    back into one table for each type.
+    """
+    users = read_table(spark, tables_dir, "user_records")
+    events = read_table(spark, tables_dir, "oem_events").withColumn("emitted_at", F.unix_micros(F.col("emitted_at").cast("timestamp")))
+    folder = run_folder(spark, "proto_typed_stream")
+    encoded = materialize(
+        rec.typed_messages(users, "record_id", MessageType(STREAM_TYPES, USER)).unionByName(
+            rec.typed_messages(events, "event_id", MessageType(STREAM_TYPES, OEM_EVENT))
+        ),
+        f"{folder}/encoded",
+    )
+    encoded.where("value IS NULL").select("type", "id").write.parquet(f"{folder}/incomplete")
+    sent = materialize(encoded.where("value IS NOT NULL"), f"{folder}/messages")
+    received = landing_stream(spark, f"{folder}/messages", sent.schema)
+    jobs.decode_by_type(received, [MessageType(STREAM_TYPES, t) for t in (USER, OEM_EVENT)], f"{folder}/checkpoint", f"{folder}/received")
+    return sent
 
 
 def proto_person_encode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.functions.messages import MessageType, decode_message
 from rivulet.functions.text import words
 from rivulet.operators import logs, lookup
 from rivulet.streaming.runner import (
@@ -332,3 +333,18 @@ def partition_progress(stream: DataFrame, checkpoint: str) -> None:
 
 def read_partition_progress(spark: SparkSession, checkpoint: str) -> DataFrame:
     return committed_state(spark, checkpoint, ["topic", "partition", "rows", "first_offset"])
+
+
+def decode_by_type(stream: DataFrame, kinds: list[MessageType], checkpoint: str, out_dir: str) -> None:
+    """Read a mixed stream of messages ``(type, id, value)`` back into one table for each type.
+
+    Each table has the columns ``id``, ``record`` and ``error`` (see ``decode_message``).
+    """
+    writers = {kind: epoch_writer(f"{out_dir}/{kind.name}") for kind in kinds}
+
+    def split(df: DataFrame, epoch_id: int) -> None:
+        for kind, write in writers.items():
+            mine = df.where(F.col("type") == kind.name).withColumn("m", decode_message("value", kind))
+            write(mine.select("id", "m.record", "m.error"), epoch_id)
+
+    run_available(stream.writeStream.foreachBatch(split), checkpoint)

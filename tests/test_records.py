@@ -7,10 +7,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.functions.messages import MessageType, decode_message
 from rivulet.functions.progress import parse_progress
 from rivulet.functions.protobuf import decode_person, encode_person
 from rivulet.operators import records as rec
 from rivulet.plans import record_queries as rq
+from rivulet.sources.keyed_table import KeyedTable
 from tests.helpers import assert_same_rows, duck
 
 # Hand-made payloads with what they must decode to: (hex, (name, id, email) or None, error)
@@ -217,3 +219,39 @@ def test_progress_documents_are_whole_json_objects(spark):
     docs = ['{"offset": 4}', '{"offset": 4} x', "{'offset': 4}", '{"offset": 4}, {"offset": 5}', "[]", "", None]
     found = spark.createDataFrame([(d,) for d in docs], "doc string").select(parse_progress("doc")["offset"]).collect()
     assert [r[0] for r in found] == [4, None, None, None, None, None, None]
+
+
+def test_person_table_lasts_from_run_to_run(spark, sf_mid, tmp_out):
+    decoded = rec.decoded_people(spark.read.parquet(f"{sf_mid}/log_messages.parquet"))
+    people = KeyedTable(f"{tmp_out}/people", rec.PEOPLE, "id", buckets=7)
+    changes = rq.update_people_daily(decoded, people, f"{tmp_out}/first").collect()
+    after = {tuple(r) for r in people.rows(spark).collect()}
+    assert after == {tuple(r) for r in rec.merge_people(decoded).collect()}
+    assert len({c.id for c in changes if c.change == "inserted"}) == len(after) == sum(c.change == "inserted" for c in changes)
+    last = {}
+    for c in sorted(changes, key=lambda c: c.run_date):
+        assert (c.id in last) == (c.change == "updated") and last.get(c.id) != (c.name, c.email)
+        last[c.id] = c.name, c.email
+    assert last == {i: (name, email) for i, name, email, *_ in after}
+    # Runs that are repeated change nothing and report the same.
+    again = rq.update_people_daily(decoded, people, f"{tmp_out}/second").collect()
+    assert sorted(again, key=str) == sorted(changes, key=str) and {tuple(r) for r in people.rows(spark).collect()} == after
+
+
+def test_messages_of_two_types_in_one_stream(spark, sf_small):
+    sent = rq.proto_typed_stream(spark, sf_small)
+    read_back = {}
+    for name in (rq.USER, rq.OEM_EVENT):
+        kind = MessageType(rq.STREAM_TYPES, name)
+        got = sent.where(F.col("type") == name).select("id", decode_message("value", kind).alias("m")).select("id", "m.error", "m.record.*")
+        assert got.where("error IS NOT NULL").count() == 0
+        read_back[name] = Counter(map(tuple, got.drop("error").collect()))
+    con = duck(sf_small, ["user_records", "oem_events"])
+    assert read_back[rq.USER] == Counter(con.sql("SELECT * FROM user_records WHERE name IS NOT NULL").fetchall())
+    assert read_back[rq.OEM_EVENT] == Counter(con.sql("SELECT event_id, event_id, batch_no, epoch_us(emitted_at), oemid FROM oem_events").fetchall())
+
+
+def test_merge_of_any_records(spark):
+    rows = [(1, 1, "a", None), (1, 2, None, 5), (1, 3, "", None), (2, 1, None, None), (None, 1, "x", 1)]
+    got = rec.merge_records(spark.createDataFrame(rows, "k int, at int, s string, n int"), "k", ["at"], ["s", "n"])
+    assert sorted(map(tuple, got.collect())) == [(1, "", 5, 3), (2, None, None, 1)]
