@@ -271,6 +271,21 @@ def top_keys(log: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def key_samples(log: DataFrame, size: int = 20) -> DataFrame:
+    """A random sample of each key's messages: ``(topic, key, messages, sample)``.
+
+    A message's place in the draw is a hash of where it lies, so all are equally likely, and the
+    sample is the same however the log is split. Every task passes on at most ``size`` messages per key.
+    ``sample`` holds ``(partition, offset, value)`` in that order. Messages without a key are left out.
+    """
+    keyed = log.where(F.col("key").isNotNull())
+    draw = Window.partitionBy("topic", "key").orderBy(F.xxhash64(*PART, "offset"), "partition", "offset")
+    drawn = keyed.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= size)
+    samples = drawn.groupBy("topic", "key").agg(F.sort_array(F.collect_list(F.struct("partition", "offset", "value"))).alias("sample"))
+    counts = keyed.groupBy("topic", "key").agg(F.count("*").alias("messages"))
+    return counts.join(samples, ["topic", "key"]).select("topic", "key", "messages", "sample")
+
+
 def distinct_keys(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct non-null keys per partition: ``(topic, partition, est_keys, rows)``."""
     return log.groupBy(*PART).agg(

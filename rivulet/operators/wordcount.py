@@ -52,6 +52,15 @@ def word_count_by_file(df: DataFrame, id_col: str = "file_id", text_col: str = "
     return count_by(explode_words(df, text_col, keep=[id_col]), [id_col, "word"])
 
 
+def word_lines(lines: DataFrame, id_col: str = "file_id") -> DataFrame:
+    """The offsets of the lines that hold each word, per file: ``(word, id_col, offsets)``.
+
+    ``lines`` has ``(id_col, offset, line)``. A word that a line repeats counts there once.
+    """
+    held = lines.select(id_col, "offset", F.explode(F.array_distinct(words("line"))).alias("word"))
+    return held.groupBy("word", id_col).agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
+
+
 # Distinct integer values per rank bucket: the most one task ever orders.
 RANK_BUCKET_WIDTH = 1_000_000
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import words
 from rivulet.functions.utf8 import is_well_formed_utf8
 from rivulet.operators import deliveries as dl
-from rivulet.operators import logs
+from rivulet.operators import lag, logs
 from rivulet.operators import metrics
 from rivulet.plans.outputs import materialize, run_folder
 from rivulet.sources.tables import read_table
@@ -122,6 +122,21 @@ def catch_up(log: DataFrame, progress: DataFrame, folder: str) -> DataFrame:
     return counts
 
 
+def key_message_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fair random sample of 20 messages per message key: ``(topic, key, messages, sample)``."""
+    return logs.key_samples(_log(spark, tables_dir))
+
+
+# The week that the lag history covers.
+HISTORY = dt.datetime(2026, 3, 2, 0, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
+
+
+def lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the text readers were behind at every minute of the week: ``(consumer_group, minute, partition, head, emitted, lag)``."""
+    progress = read_table(spark, tables_dir, "consumer_progress")
+    return lag.lag_history(_log(spark, tables_dir), progress, TEXT_TOPIC, LAG_GROUPS, *HISTORY)
+
+
 def log_partition_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset and time bounds of every partition."""
     return logs.partition_bounds(_log(spark, tables_dir))
@@ -354,3 +369,34 @@ SELECT time_bucket(INTERVAL 60 SECOND, fetched_at) AS window_start, consumer, to
        CAST(sum(messages) AS BIGINT) AS messages, CAST(sum(bytes) AS BIGINT) AS fetched_bytes
 FROM fetch_calls GROUP BY ALL
 """
+
+LAG_HISTORY_SQL = """
+WITH h AS (
+  SELECT DISTINCT "partition", CAST("timestamp" AS TIMESTAMP) AS ts, max("offset") OVER (PARTITION BY "partition" ORDER BY "timestamp") + 1 AS head
+  FROM log_messages WHERE topic = 'sentences'),
+grid AS (
+  SELECT "partition", unnest(generate_series(TIMESTAMP '2026-03-02 00:01', TIMESTAMP '2026-03-09 00:00', INTERVAL 1 MINUTE)) AS minute
+  FROM (SELECT DISTINCT "partition" FROM h)),
+hm AS (SELECT grid.*, h.head FROM grid ASOF JOIN h ON grid."partition" = h."partition" AND grid.minute > h.ts),
+docs AS (
+  SELECT node_path, CAST(written_at AS TIMESTAMP) AS ts, write_id,
+         CASE WHEN json_valid(doc) AND json_type(doc::JSON) = 'OBJECT' THEN doc::JSON END AS j
+  FROM consumer_progress),
+w AS (
+  SELECT node_path, ts, arg_max([CASE WHEN json_type(j, '$.offset') IN ('UBIGINT', 'BIGINT')
+                                       AND coalesce(j->>'$.topology.id', j->>'$.instanceId') IS NOT NULL
+                                      THEN CAST(j->>'$.offset' AS BIGINT) END], write_id)[1] AS emitted
+  FROM docs GROUP BY 1, 2),
+asked AS (
+  SELECT g AS consumer_group, hm.*, '/consumers/' || g || '/partition_' || hm."partition" AS node_path
+  FROM hm, (SELECT unnest(['wordcount', 'archiver']) AS g)),
+r AS (
+  SELECT consumer_group, minute, "partition", head, emitted, head - emitted AS lag
+  FROM asked ASOF LEFT JOIN w ON asked.node_path = w.node_path AND asked.minute > w.ts)
+SELECT * FROM r
+UNION ALL
+SELECT consumer_group, minute, NULL, CAST(sum(head) AS BIGINT),
+       CASE WHEN count(emitted) = count(*) THEN CAST(sum(emitted) AS BIGINT) END,
+       CASE WHEN count(emitted) = count(*) THEN CAST(sum(lag) AS BIGINT) END
+FROM r GROUP BY 1, 2
+"""

@@ -12,14 +12,16 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.messages import MessageType, define, encode_message
 from rivulet.operators import lookup
 from rivulet.plans import lookup_queries, text_queries
+from rivulet.plans.outputs import materialize
 from rivulet.session import job_dir
 from rivulet.sources import backfill as landing
-from rivulet.sources.schemas import INT_TUPLES, LOG, OEM_EVENTS, WORD_TUPLES
+from rivulet.sources.schemas import DELIVERIES, INT_TUPLES, LOG, OEM_EVENTS, WORD_TUPLES
 from rivulet.sources.streams import landing_stream, log_stream, text_file_stream
 from rivulet.sources.tables import read_table
-from rivulet.streaming import jobs
+from rivulet.streaming import jobs, positions
 
 # One day of hourly batches per micro-batch, unless a job needs single batches.
 DAY = 24
@@ -28,17 +30,8 @@ DAY = 24
 def _staged_in_stops(spark: SparkSession, tables_dir: str, table: str, stops: list[int]) -> tuple[str, list]:
     """A fresh landing folder for ``table`` and a list of functions that each land the next range of batches."""
     dest = landing.new_landing(spark, table)
-    df = spark.read.parquet(f"{tables_dir}/{table}.parquet")
-    bounds = [None, *stops, None]
-    steps = []
-    for lo, hi in zip(bounds, bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("batch_no") >= lo)
-        if hi is not None:
-            cond = cond & (F.col("batch_no") < hi)
-        steps.append(lambda c=cond: landing.stage(spark, df.where(c), F.col("batch_no"), dest, landing.batch_millis))
-    return dest, steps
+    rows = read_table(spark, tables_dir, table)
+    return dest, landing.in_stops(spark, rows, F.col("batch_no"), dest, landing.batch_millis, stops)
 
 
 def _word_counts_with_restarts(spark: SparkSession, tables_dir: str, job: str, files_per_trigger: int) -> str:
@@ -210,21 +203,56 @@ def committed_word_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
     return jobs.counts_in_state(spark, checkpoint, "word", with_batch=False)
 
 
-def _log_in_stops(spark: SparkSession, tables_dir: str, stops_at_hours: list[int]) -> tuple[str, list]:
-    dest = landing.new_landing(spark, "log_messages")
-    df = spark.read.parquet(f"{tables_dir}/log_messages.parquet")
-    hour = landing.log_hour()
+def _hours_in_stops(spark: SparkSession, tables_dir: str, table: str, ts: str, stops_at_hours: list[int]) -> tuple[str, list]:
+    """As :func:`_staged_in_stops`, with one file for each hour of ``ts``."""
+    dest = landing.new_landing(spark, table)
     first = landing.STREAM_START_SECONDS // 3600
-    bounds = [None, *[first + h for h in stops_at_hours], None]
-    steps = []
-    for lo, hi in zip(bounds, bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (hour >= lo)
-        if hi is not None:
-            cond = cond & (hour < hi)
-        steps.append(lambda c=cond: landing.stage(spark, df.where(c), hour, dest, landing.hour_millis))
-    return dest, steps
+    stops = [first + h for h in stops_at_hours]
+    return dest, landing.in_stops(spark, read_table(spark, tables_dir, table), landing.log_hour(ts), dest, landing.hour_millis, stops)
+
+
+def _log_in_stops(spark: SparkSession, tables_dir: str, stops_at_hours: list[int]) -> tuple[str, list]:
+    return _hours_in_stops(spark, tables_dir, "log_messages", "timestamp", stops_at_hours)
+
+
+def position_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every partition's resume offset whenever it changed: ``(consumer, topic, partition, committed_at, offset)``.
+
+    The stream of reports is stopped and resumed twice.
+    """
+    folder = job_dir(spark, "position_commits")
+    dest, steps = _hours_in_stops(spark, tables_dir, "deliveries", "reported_at", [50, 110])
+    for land_next in steps:
+        land_next()
+        positions.save_positions(landing_stream(spark, dest, DELIVERIES, 2 * DAY), f"{folder}/checkpoint", f"{folder}/saved")
+    return positions.read_saved_positions(spark, f"{folder}/saved")
+
+
+def provider_usage_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per hour and provider, late ones apart: ``(hour_start, spid, late, events)``."""
+    folder = job_dir(spark, "provider_usage_hourly")
+    snapshot = lookup_queries.load_snapshot(spark, tables_dir, f"{folder}/snapshot")
+    dest, steps = _staged_in_stops(spark, tables_dir, "oem_events", [84])
+    for land_next in steps:
+        land_next()
+        events = landing_stream(spark, dest, OEM_EVENTS, 2 * DAY)
+        jobs.provider_usage(events, snapshot, f"{folder}/checkpoint", landing.STREAM_START_SECONDS)
+    return jobs.read_provider_usage(spark, f"{folder}/checkpoint")
+
+
+REPLY = MessageType(define(
+    Reply=[("required", "int64", "request_id", 1), ("repeated", "Answer", "answers", 2)],
+    Answer=[("required", "string", "word", 1), ("optional", "int64", "count", 2)],
+), "Reply")
+
+
+def word_query_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each word query's answers as one encoded reply: ``(request_id, value)``."""
+    answer = F.struct("pos", "word", F.col("cnt").alias("count"))
+    grouped = word_state_query(spark, tables_dir).groupBy("request_id").agg(F.sort_array(F.collect_list(answer)).alias("answers"))
+    reply = F.struct("request_id", F.transform("answers", lambda a: F.struct(a["word"].alias("word"), a["count"].alias("count"))).alias("answers"))
+    sent = grouped.select("request_id", encode_message(reply, REPLY).alias("value"))
+    return materialize(sent, f"{job_dir(spark, 'word_query_replies')}/replies")
 
 
 def log_read_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,3 +368,11 @@ SELECT topic, "partition", count(*) AS "rows", min("offset") AS first_offset FRO
 """
 
 OEM_ENRICHMENT_SQL = lookup_queries.OEM_ENRICHMENT_SQL
+
+PROVIDER_USAGE_HOURLY_SQL = f"""
+WITH snap AS ({lookup_queries.OEM_LOOKUP_SNAPSHOT_SQL}),
+ev AS (SELECT DISTINCT event_id, TIMESTAMP '2026-03-02' + to_hours(CAST(batch_no AS INTEGER)) AS arrived,
+              date_trunc('hour', emitted_at) AS hour_start, oemid FROM oem_events)
+SELECT hour_start, spid, arrived >= CAST(hour_start AS TIMESTAMP) + INTERVAL 7 HOUR AS late, count(*) AS events
+FROM ev LEFT JOIN snap ON ev.oemid = snap.oemid AND ev.oemid <> '' GROUP BY 1, 2, 3
+"""

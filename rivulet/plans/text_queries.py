@@ -86,6 +86,16 @@ def corpus_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(corpus, f"{run_folder(spark, 'corpus_ingest')}/corpus")
 
 
+def word_line_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write an index of the corpus, sorted by word: ``(word, file_id, offsets)``.
+
+    Sorted files let a search for a word skip all row groups but a few.
+    """
+    files = spread(read_table(spark, tables_dir, "text_files").select("file_id", "body"))
+    index = wc.word_lines(text_src.lines_with_offsets(files)).repartitionByRange("word").sortWithinPartitions("word", "file_id")
+    return materialize(index, f"{run_folder(spark, 'word_line_index')}/index")
+
+
 def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-empty, non-hidden data files: ``(file_id, path, length, modified_at)``."""
     return text_src.file_inventory(_corpus(spark, tables_dir))

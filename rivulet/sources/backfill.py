@@ -76,6 +76,16 @@ def log_table(spark: SparkSession, tables_dir: str) -> str:
     return _STAGED[key]
 
 
+def in_stops(spark: SparkSession, df: DataFrame, slot: Column, dest: str, millis_of_slot, stops: list[int]) -> list:
+    """Functions that each land the next range of slots in ``dest``; ``stops`` are the slots between."""
+    bounds = [None, *stops, None]
+    steps = []
+    for low, high in zip(bounds, bounds[1:]):
+        inside = (slot >= low if low is not None else F.lit(True)) & (slot < high if high is not None else F.lit(True))
+        steps.append(lambda rows=df.where(inside): stage(spark, rows, slot, dest, millis_of_slot))
+    return steps
+
+
 def text_files(spark: SparkSession, tables_dir: str, df: DataFrame | None = None, dest: str | None = None) -> str:
     """Write each corpus file's body as its own text file, timed by ``modified_at``.
 

@@ -52,6 +52,19 @@ OEM_EVENTS = StructType(
     ]
 )
 
+# Reports of a log reader on what became of each message.
+DELIVERIES = StructType(
+    [
+        StructField("consumer", StringType()),
+        StructField("topic", StringType()),
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("attempt", IntegerType()),
+        StructField("status", StringType()),
+        StructField("reported_at", TimestampType()),
+    ]
+)
+
 # Columns of a partitioned message log, named as in Spark's Kafka source.
 LOG = StructType(
     [

@@ -348,3 +348,23 @@ def decode_by_type(stream: DataFrame, kinds: list[MessageType], checkpoint: str,
             write(mine.select("id", "m.record", "m.error"), epoch_id)
 
     run_available(stream.writeStream.foreachBatch(split), checkpoint)
+
+
+def provider_usage(events: DataFrame, snapshot: DataFrame, checkpoint: str, first_batch: int, open_hours: int = 6) -> None:
+    """Count each provider's distinct events per hour in which they were made.
+
+    Batch n arrives ``n`` hours after ``first_batch`` (epoch seconds). An hour closes
+    ``open_hours`` after its end; what arrives later is counted apart, so the other figures of a
+    closed hour never change.
+    """
+    hour = F.floor(F.unix_seconds("emitted_at") / 3600) * 3600
+    arrives = F.lit(first_batch) + F.col("batch_no") * 3600
+    found = lookup.enrich(drop_replays(events, "event_id"), snapshot, "oemid", "spid")
+    counted = found.groupBy(
+        F.timestamp_seconds(hour).alias("hour_start"), "spid", (arrives >= hour + 3600 * (1 + open_hours)).alias("late")
+    ).agg(F.count("*").alias("events"))
+    run_available(counted.writeStream.outputMode("update").format("noop"), checkpoint)
+
+
+def read_provider_usage(spark: SparkSession, checkpoint: str) -> DataFrame:
+    return committed_state(spark, checkpoint, ["hour_start", "spid", "late", "events"])

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from rivulet.operators import logs
 from rivulet.plans import log_queries as lq
 from tests.helpers import assert_same_rows, duck
 
@@ -20,6 +21,7 @@ CASES = [
     ("log_seek_forced", lq.log_seek_forced, lq.LOG_SEEK_FORCED_SQL),
     ("log_offsets_for_time", lq.log_offsets_for_time, lq.LOG_OFFSETS_FOR_TIME_SQL),
     ("log_replay", lq.log_replay, lq.LOG_REPLAY_SQL),
+    ("lag_history", lq.lag_history, lq.LAG_HISTORY_SQL),
     ("log_partition_bounds", lq.log_partition_bounds, lq.LOG_PARTITION_BOUNDS_SQL),
     ("top_message_keys", lq.top_message_keys, lq.TOP_MESSAGE_KEYS_SQL),
     ("utf8_decode_failures", lq.utf8_decode_failures, lq.UTF8_DECODE_FAILURES_SQL),
@@ -115,3 +117,20 @@ def test_redistribute_keeps_equal_words_together(spark, sf_mid):
     assert {r.p for r in rows} <= set(range(6))
     again = {(r.tuple_id, r.word): r.p for r in first.collect()}
     assert again == {(r.tuple_id, r.word): r.p for r in rows}
+
+
+def test_key_samples_are_fair_and_repeatable(spark, sf_mid):
+    log = spark.read.parquet(f"{sf_mid}/log_messages.parquet")
+    got = {(r.topic, bytes(r.key)): r for r in lq.key_message_samples(spark, sf_mid).collect()}
+    again = {(r.topic, bytes(r.key)): r for r in logs.key_samples(log.repartition(13, "value")).collect()}
+    assert got == again
+    messages = {}
+    for r in log.where("key IS NOT NULL").select("topic", "key", "partition", "offset").collect():
+        messages.setdefault((r.topic, bytes(r.key)), []).append((r.partition, r.offset))
+    places = []
+    for key, held in messages.items():
+        sample = [(m.partition, m.offset) for m in got[key].sample]
+        assert got[key].messages == len(held) and len(set(sample)) == min(20, len(held)) and sample == sorted(sample)
+        number = {m: i for i, m in enumerate(sorted(held), 1)}
+        places += [(number[m] - 0.5) / len(held) for m in sample if len(held) > 20]
+    assert len(got) == len(messages) and abs(sum(places) / len(places) - 0.5) < 1.5 / len(places) ** 0.5

@@ -221,8 +221,8 @@ def test_progress_documents_are_whole_json_objects(spark):
     assert [r[0] for r in found] == [4, None, None, None, None, None, None]
 
 
-def test_person_table_lasts_from_run_to_run(spark, sf_mid, tmp_out):
-    decoded = rec.decoded_people(spark.read.parquet(f"{sf_mid}/log_messages.parquet"))
+def test_person_table_lasts_from_run_to_run(spark, sf_small, tmp_out):
+    decoded = rec.decoded_people(spark.read.parquet(f"{sf_small}/log_messages.parquet"))
     people = KeyedTable(f"{tmp_out}/people", rec.PEOPLE, "id", buckets=7)
     changes = rq.update_people_daily(decoded, people, f"{tmp_out}/first").collect()
     after = {tuple(r) for r in people.rows(spark).collect()}

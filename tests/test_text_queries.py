@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from rivulet.plans import text_queries as tq
@@ -66,3 +68,15 @@ def test_copy_with_offsets_like_plain_split(spark, data_root, sf):
             offset += len(piece)
     got = [(r.file_id, r.offset, r.line) for r in tq.copy_with_offsets(spark, tables).collect()]
     assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_word_line_index_lists_exactly_the_lines_with_a_word(spark, data_root, sf):
+    tables = f"{data_root}/{sf}"
+    want = {}
+    for r in tq.copy_with_offsets(spark, tables).collect():
+        for token in re.split(r"[ \t\n\r\f]+", r.line):
+            if word := token.translate(str.maketrans("", "", ",.\"()!*/'")):
+                want.setdefault((word, r.file_id), set()).add(r.offset)
+    got = {(r.word, r.file_id): r.offsets for r in tq.word_line_index(spark, tables).collect()}
+    assert got == {k: sorted(v) for k, v in want.items()}
