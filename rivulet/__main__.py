@@ -11,10 +11,9 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from rivulet.plans.commands import COMMANDS
-from rivulet.sources.text import read_text_dir
+from rivulet.sources.text import read_text_dir, text_scan
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -32,12 +31,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.table:
         df = spark.read.parquet(args.table)
         text_col, id_col = args.column, args.id_column
-    else:
+    elif args.command == "simple-file-copy":
+        # Offsets count from the start of a file, so each file is one row.
         df = read_text_dir(spark, args.text_dir).withColumnRenamed("path", "file_id")
         text_col, id_col = "text", "file_id"
-        if args.command == "simple-count-sort":
-            df = df.select(F.explode(F.split("text", r"\r\n|\r|\n")).alias("line"))
-            text_col = "line"
+    else:
+        df, text_col = text_scan(spark, args.text_dir, glob="*.txt"), "line"
     command = COMMANDS[args.command]
     if args.command == "simple-file-copy":
         run = command(df, args.output, id_col=id_col, body_col=text_col)

@@ -122,7 +122,8 @@ def consumer_lag(log: DataFrame, positions: DataFrame, topic: str, groups: list[
     """
     heads = log.where(F.col("topic") == topic).groupBy("partition").agg((F.max("offset") + 1).alias("head"))
     per_group = heads.select(F.explode(F.array(*[F.lit(g) for g in groups])).alias("consumer_group"), "partition", "head")
-    saved = positions.select("consumer_group", "partition", F.col("offset").alias("emitted"))
+    asked = positions.where(F.col("consumer_group").isin(groups))
+    saved = asked.select("consumer_group", "partition", F.col("offset").alias("emitted"))
     rows = per_group.join(F.broadcast(saved), ["consumer_group", "partition"], "left").select(
         "consumer_group", "partition", "head", "emitted", (F.col("head") - F.col("emitted")).alias("lag")
     )

@@ -119,21 +119,29 @@ def parse_count_lines(df: DataFrame, line_col: str = "line", keep: Sequence[str]
     return df.select(*keep, parsed["word"].alias("word"), parsed["cnt"].alias("cnt"), parsed["valid"].alias("valid"))
 
 
-def count_sort(df: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
-    """Rank valid count lines by ascending count; malformed lines are dropped.
-
-    Returns ``(keep..., rnk, word, cnt, line)`` with the input line unchanged.
-    """
+def valid_count_lines(df: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
+    """The well-formed count lines: ``(keep..., word, cnt, line)`` with the input line unchanged."""
     parsed = parse_count_line(line_col)
-    valid = df.select(
+    return df.select(
         *keep,
         parsed["word"].alias("word"),
         parsed["cnt"].cast("long").alias("cnt"),
         F.col(line_col).alias("line"),
         parsed["valid"].alias("valid"),
-    ).where("valid")
-    ranked = dense_rank_by(valid.drop("valid"))
-    return ranked.select(*keep, "rnk", "word", "cnt", "line")
+    ).where("valid").drop("valid")
+
+
+def rank_lines(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rank the result of :func:`valid_count_lines` by ascending count: ``(keep..., rnk, word, cnt, line)``.
+
+    It is read several times, so write it first.
+    """
+    return dense_rank_by(valid).select(*keep, "rnk", "word", "cnt", "line")
+
+
+def count_sort(df: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
+    """Rank valid count lines by ascending count in one plan; malformed lines are dropped."""
+    return rank_lines(valid_count_lines(df, line_col, keep), keep)
 
 
 def distinct_words(df: DataFrame, id_col: str = "file_id", text_col: str = "body", rsd: float = 0.01) -> DataFrame:

@@ -12,8 +12,8 @@ exports ``TAB``-separated text lines next to it:
 ==================================  =====================================================
 
 Every run writes into a new folder ``<output>/run-<id>/``: ``result/`` (parquet)
-and ``text/`` (the exported lines). The newest run supersedes earlier ones, which
-are never deleted by the job.
+and ``text/`` (the exported lines). Once complete, it replaces earlier runs for everyone who
+reads the output through :func:`latest_result`. Earlier folders are never deleted by the job.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import wordcount as wc
-from rivulet.plans.outputs import materialize
+from rivulet.plans.outputs import finish_run, materialize, newest_run
 from rivulet.sources.text import kv_text_sink, lines_with_offsets
 
 
@@ -45,12 +45,23 @@ def _new_run(output_root: str) -> str:
     return f"{output_root.rstrip('/')}/run-{uuid.uuid4().hex}"
 
 
+def _finished(folder: str, result: DataFrame) -> CommandResult:
+    finish_run(result.sparkSession, folder.rpartition("/")[0], folder)
+    return CommandResult(folder, result)
+
+
+def latest_result(spark: SparkSession, output_root: str) -> CommandResult:
+    """The newest complete run of a command that wrote to ``output_root``."""
+    folder = newest_run(spark, output_root)
+    return CommandResult(folder, spark.read.parquet(f"{folder}/result"))
+
+
 def simple_word_count(corpus: DataFrame, output_root: str, text_col: str = "body") -> CommandResult:
     """Case-sensitive word counts, exported as ``word<TAB>count``."""
     folder = _new_run(output_root)
     result = materialize(wc.word_count(corpus, text_col), f"{folder}/result")
     kv_text_sink(result, f"{folder}/text", "word", "cnt")
-    return CommandResult(folder, result)
+    return _finished(folder, result)
 
 
 def simple_word_count_chain_mapper(corpus: DataFrame, output_root: str, text_col: str = "body") -> CommandResult:
@@ -58,16 +69,18 @@ def simple_word_count_chain_mapper(corpus: DataFrame, output_root: str, text_col
     folder = _new_run(output_root)
     result = materialize(wc.word_count_normalized(corpus, text_col), f"{folder}/result")
     kv_text_sink(result, f"{folder}/text", "word", "cnt")
-    return CommandResult(folder, result)
+    return _finished(folder, result)
 
 
 def simple_count_sort(count_lines: DataFrame, output_root: str, line_col: str = "line",
                       keep: tuple[str, ...] = ()) -> CommandResult:
     """Rank count lines by ascending count, exported as ``rank<TAB>line`` in rank order."""
     folder = _new_run(output_root)
-    result = materialize(wc.count_sort(count_lines, line_col, keep), f"{folder}/result")
+    # Written once, as ranking reads the counts several times.
+    valid = materialize(wc.valid_count_lines(count_lines, line_col, keep), f"{folder}/valid")
+    result = materialize(wc.rank_lines(valid, keep), f"{folder}/result")
     kv_text_sink(result.orderBy("rnk", "word", *keep), f"{folder}/text", "rnk", "line")
-    return CommandResult(folder, result)
+    return _finished(folder, result)
 
 
 def simple_count_sort_chain(corpus: DataFrame, output_root: str, text_col: str = "body") -> CommandResult:
@@ -75,7 +88,7 @@ def simple_count_sort_chain(corpus: DataFrame, output_root: str, text_col: str =
     folder = _new_run(output_root)
     result = materialize(wc.word_rank(corpus, text_col), f"{folder}/result")
     kv_text_sink(result.orderBy("rnk", "word"), f"{folder}/text", "rnk", "word", "cnt")
-    return CommandResult(folder, result)
+    return _finished(folder, result)
 
 
 def simple_file_copy(files: DataFrame, output_root: str, id_col: str = "file_id",
@@ -91,7 +104,7 @@ def simple_file_copy(files: DataFrame, output_root: str, id_col: str = "file_id"
         id_col, F.concat(F.col("offset").cast("string"), F.lit("\t"), F.col("line")).alias("value")
     )
     lines.write.partitionBy(id_col).text(f"{folder}/text")
-    return CommandResult(folder, result)
+    return _finished(folder, result)
 
 
 COMMANDS = {

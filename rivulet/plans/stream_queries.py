@@ -18,10 +18,10 @@ from rivulet.plans import lookup_queries, text_queries
 from rivulet.plans.outputs import materialize
 from rivulet.session import job_dir
 from rivulet.sources import backfill as landing
-from rivulet.sources.schemas import DELIVERIES, INT_TUPLES, LOG, OEM_EVENTS, WORD_TUPLES
+from rivulet.sources.schemas import DELIVERIES, FETCH_CALLS, INT_TUPLES, LOG, OEM_EVENTS, WORD_TUPLES
 from rivulet.sources.streams import landing_stream, log_stream, text_file_stream
 from rivulet.sources.tables import read_table
-from rivulet.streaming import jobs, positions
+from rivulet.streaming import fetches, jobs, positions
 
 # One day of hourly batches per micro-batch, unless a job needs single batches.
 DAY = 24
@@ -104,11 +104,12 @@ def word_state_query_live(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "stream_merge")
-    dest = landing.batched_table(spark, tables_dir, "word_tuples")
-    feeds = [
-        landing_stream(spark, dest, WORD_TUPLES, DAY).where(F.col("source") == name)
-        for name in ("sentence-feed-a", "sentence-feed-b", "month-feed")
-    ]
+    rows = read_table(spark, tables_dir, "word_tuples")
+    feeds = []
+    for name in ("sentence-feed-a", "sentence-feed-b", "month-feed"):
+        dest = landing.new_landing(spark, name)
+        landing.stage(spark, rows.where(F.col("source") == name), F.col("batch_no"), dest, landing.batch_millis)
+        feeds.append(landing_stream(spark, dest, WORD_TUPLES, DAY))
     merged = jobs.merge_streams(*feeds).select("tuple_id", "source", "batch_no", "word")
     jobs.to_table(merged, f"{folder}/checkpoint", f"{folder}/merged")
     return spark.read.parquet(f"{folder}/merged")
@@ -215,6 +216,16 @@ def _log_in_stops(spark: SparkSession, tables_dir: str, stops_at_hours: list[int
     return _hours_in_stops(spark, tables_dir, "log_messages", "timestamp", stops_at_hours)
 
 
+def fetch_stats_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch metrics per minute while calls arrive; those that come over ten minutes late are apart."""
+    folder = job_dir(spark, "fetch_stats_live")
+    dest, steps = _hours_in_stops(spark, tables_dir, "fetch_calls", "fetched_at", [84])
+    for land_next in steps:
+        land_next()
+        fetches.follow_fetches(landing_stream(spark, dest, FETCH_CALLS, DAY), f"{folder}/checkpoint", f"{folder}/out")
+    return fetches.read_fetch_windows(spark, f"{folder}/out")
+
+
 def position_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every partition's resume offset whenever it changed: ``(consumer, topic, partition, committed_at, offset)``.
 

@@ -65,6 +65,19 @@ DELIVERIES = StructType(
     ]
 )
 
+FETCH_CALLS = StructType(
+    [
+        StructField("fetch_id", LongType()),
+        StructField("consumer", StringType()),
+        StructField("topic", StringType()),
+        StructField("partition", IntegerType()),
+        StructField("fetched_at", TimestampType()),
+        StructField("latency_ms", LongType()),
+        StructField("messages", IntegerType()),
+        StructField("bytes", LongType()),
+    ]
+)
+
 # Columns of a partitioned message log, named as in Spark's Kafka source.
 LOG = StructType(
     [

@@ -360,9 +360,11 @@ def provider_usage(events: DataFrame, snapshot: DataFrame, checkpoint: str, firs
     hour = F.floor(F.unix_seconds("emitted_at") / 3600) * 3600
     arrives = F.lit(first_batch) + F.col("batch_no") * 3600
     found = lookup.enrich(drop_replays(events, "event_id"), snapshot, "oemid", "spid")
-    counted = found.groupBy(
+    # Named first: the state store tells its key columns apart by name.
+    keyed = found.select(
         F.timestamp_seconds(hour).alias("hour_start"), "spid", (arrives >= hour + 3600 * (1 + open_hours)).alias("late")
-    ).agg(F.count("*").alias("events"))
+    )
+    counted = keyed.groupBy("hour_start", "spid", "late").agg(F.count("*").alias("events"))
     run_available(counted.writeStream.outputMode("update").format("noop"), checkpoint)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from rivulet.functions.text import split_request
 from rivulet.operators import deliveries as dl
@@ -69,6 +70,25 @@ def test_command_writes_text_and_result(spark, tmp_path):
         spark.createDataFrame([("1\tb\t1",), ("2\ta\t2",)], "value string").collect())
 
 
+def test_lines_are_written_in_order_of_rank(spark, tmp_path):
+    body = " ".join(f"w{i} " * (i % 7 + 1) for i in range(60))
+    run = commands.simple_count_sort_chain(spark.createDataFrame([(body,)], "body string"), str(tmp_path / "out"))
+    files = sorted(f for f in os.listdir(run.text_path) if f.startswith("part-"))
+    lines = [line.split("\t") for f in files for line in open(f"{run.text_path}/{f}").read().splitlines()]
+    want = sorted((i % 7 + 1, f"w{i}") for i in range(60))
+    assert [(int(rank), word, int(n)) for rank, word, n in lines] == [(n, word, n) for n, word in want]
+
+
+def test_readers_see_the_newest_run_only(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for body in ("a a b", "c"):
+        run = commands.simple_word_count(spark.createDataFrame([(body,)], "body string"), out)
+    os.makedirs(f"{out}/run-unfinished")
+    latest = commands.latest_result(spark, out)
+    assert latest.folder == run.folder and [tuple(r) for r in latest.result.collect()] == [("c", 1)]
+    assert [r.value for r in spark.read.text(latest.text_path).collect()] == ["c\t1"]
+
+
 LOG = [("t", 0, o, dt.datetime(2026, 3, 1, o, tzinfo=dt.timezone.utc), None, bytes([o])) for o in range(5)]
 
 

@@ -6,7 +6,8 @@ import os
 import subprocess
 import sys
 
-from rivulet.sources.text import list_files, read_text_dir
+from rivulet.operators.wordcount import word_count
+from rivulet.sources.text import list_files, read_text_dir, text_scan
 
 
 def _corpus(root):
@@ -50,3 +51,17 @@ def test_command_line_word_count(tmp_path):
         if name.startswith("part-"):
             lines += open(os.path.join(run, "text", name)).read().splitlines()
     assert sorted(lines) == sorted(["cat\t2", "the\t2", "The\t1", "dog\t1", "dont\t1", "andor\t1", "why?\t1"])
+
+
+def test_large_file_is_counted_in_splits(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("the cat, the dog\r\nand é\n" * 20_000)
+    (tmp_path / "b.md").write_text("ignored")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        lines = text_scan(spark, str(tmp_path), glob="*.txt")
+        assert lines.rdd.getNumPartitions() > 4
+        got = {r.word: r.cnt for r in word_count(lines, "line").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {"the": 40_000, "cat": 20_000, "dog": 20_000, "and": 20_000, "é": 20_000}

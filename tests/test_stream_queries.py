@@ -1,8 +1,16 @@
 """Stream jobs over stored tables against reference SQL and plain answers."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from rivulet.functions.messages import decode_message
+from rivulet.operators.metrics import fetch_stats
 from rivulet.plans import stream_queries as sq
-from tests.helpers import assert_same_rows, duck
+from rivulet.sources.schemas import FETCH_CALLS
+from rivulet.sources.streams import landing_stream
+from rivulet.streaming import fetches
+from tests.helpers import assert_same_rows, duck, rows_of_spark
 
 
 def test_provider_usage_after_a_restart(spark, sf_small):
@@ -17,3 +25,24 @@ def test_replies_hold_the_answers_in_order(spark, sf_small):
         want.setdefault(request, []).append((pos, word, count))
     assert {k: [tuple(a) for a in r.answers] for k, r in got.items()} == {k: [a[1:] for a in sorted(v, key=lambda a: a[0])] for k, v in want.items()}
     assert all(k == r.request_id for k, r in got.items())
+
+
+def test_late_fetches_are_counted_apart(spark, sf_small, tmp_path):
+    got = sq.fetch_stats_live(spark, sf_small)
+    assert {f.name for f in got.schema} >= {"late", "calls"}
+    whole = got.groupBy("window_start", "consumer", "topic", "partition").agg(
+        F.max("max_ms"), F.sum("calls"), F.sum("messages"), F.sum("fetched_bytes"))
+    want = fetch_stats(spark.read.parquet(f"{sf_small}/fetch_calls.parquet")).drop("mean_ms")
+    assert rows_of_spark(whole) == rows_of_spark(want)
+
+
+def test_calls_after_the_close_are_late(spark, tmp_path):
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    for number, minutes in enumerate([[0, 1, 30], [0, 19, 20, 31], []]):
+        rows = [(number, "c", "t", 0, start + dt.timedelta(minutes=m), 5, 1, 10) for m in minutes]
+        spark.createDataFrame(rows, FETCH_CALLS).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        fetches.follow_fetches(landing_stream(spark, str(tmp_path / "in"), FETCH_CALLS), str(tmp_path / "ck"), str(tmp_path / "out"))
+    got = fetches.read_fetch_windows(spark, str(tmp_path / "out"))
+    minute = (F.unix_seconds("window_start") - int(start.timestamp())) / 60
+    assert sorted((int(m), late, n) for m, late, n in got.select(minute, "late", "calls").collect()) == [
+        (0, False, 1), (0, True, 1), (1, False, 1), (19, True, 1), (20, False, 1), (30, False, 1), (31, False, 1)]
