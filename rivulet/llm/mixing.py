@@ -32,11 +32,11 @@ def share_out(sizes: Sequence[int], weights: Sequence[float], max_repeats: float
     left, open_sources = float(sum(sizes)), [i for i, n in enumerate(sizes) if n > 0]
     while open_sources:
         per_weight = left / sum(weights[i] for i in open_sources)
-        full = [i for i in open_sources if weights[i] * per_weight > max_repeats * sizes[i]]
+        full = {i for i in open_sources if weights[i] * per_weight > max_repeats * sizes[i]}
         for i in full or open_sources:
             targets[i] = float(max_repeats * sizes[i]) if full else weights[i] * per_weight
             left -= targets[i]
-        open_sources = [i for i in open_sources if i not in set(full)] if full else []
+        open_sources = [i for i in open_sources if i not in full] if full else []
     return targets
 
 

@@ -1,8 +1,10 @@
 """Mixing against its targets, and against the same walk in plain Python."""
 
+import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.llm.mixing import emit_copies, mix_sources, share_out
 
@@ -44,3 +46,19 @@ def test_runs_agree_and_copies_are_rows(docs):
     mixed = mix_sources(docs, "size")
     assert emit_copies(mixed).count() == mixed.agg({"copies": "sum"}).first()[0]
     assert mix_sources(docs.limit(0), "size").count() == 0
+
+
+def test_same_walk_in_plain_python(spark):
+    rows = [(i, "abc"[i % 11 % 3] if i % 13 else None, i * 31 % 97) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long").repartition(5)
+    draw = F.pmod(F.xxhash64(F.lit(17), "source"), F.lit(1 << 30)) / (1 << 30)
+    offsets = dict(docs.select("source", draw).distinct().collect())
+    sizes = {s: sum(n for _, source, n in rows if source == s) for s in ["a", "b", "c", None]}
+    targets = dict(zip(sizes, share_out(list(sizes.values()), [1, 2, 3, 1], 3)))
+    want = {}
+    for source, offset in offsets.items():
+        rate, passed = targets[source] / sizes[source], math.floor(offset)
+        for place, (_, i) in enumerate(sorted((-n, i) for i, s, n in rows if s == source), 1):
+            now = math.floor(offset + rate * place)
+            want[i], passed = now - passed, now
+    assert {r.doc_id: r.copies for r in mix_sources(docs, "size").collect()} == want
