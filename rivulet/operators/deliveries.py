@@ -15,21 +15,31 @@ from rivulet.operators.logs import BLOCK_OFFSETS
 
 GROUP = ["consumer", "topic", "partition"]
 MESSAGE = [*GROUP, "offset"]
+STATUSES = ["acked", "failed", "pending"]
 
 
 def latest_status(deliveries: DataFrame) -> DataFrame:
     """One row per delivered message with its latest status.
 
-    Returns ``(consumer, topic, partition, offset, status, state, attempts)``:
-    ``status`` is the lower-cased latest status (null stays null), ``state``
-    the same with null read as ``pending``, ``attempts`` the number of distinct
-    attempts.
+    Returns ``(consumer, topic, partition, offset, status, state, retried)``:
+    ``status`` is the lower-cased latest status (null stays null, and any text but those in
+    ``STATUSES`` is ``other``), ``state`` the same with null read as ``pending``, and
+    ``retried`` tells whether the message has more than one attempt.
     """
+    # Attempt and status in one number: Spark aggregates numbers by hash, but texts by sorting.
+    names = [None, *STATUSES, "other"]
+    status = F.lower("status")
+    code = F.when(status.isNull(), 0)
+    for number, name in enumerate(STATUSES, 1):
+        code = code.when(status == name, number)
+    packed = F.col("attempt").cast("long") * len(names) + code.otherwise(len(names) - 1)
     per_message = deliveries.groupBy(*MESSAGE).agg(
-        F.max_by(F.lower("status"), "attempt").alias("status"),
-        F.count_distinct("attempt").alias("attempts"),
+        F.max(packed).alias("last"), (F.min("attempt") < F.max("attempt")).alias("retried")
+    )
+    latest = F.element_at(F.array(*map(F.lit, names)), (F.pmod("last", F.lit(len(names))) + 1).cast("int"))
+    return per_message.withColumn("status", latest).select(
+        *MESSAGE, "status", F.coalesce("status", F.lit("pending")).alias("state"), "retried"
     )
-    return per_message.withColumn("state", F.coalesce(F.col("status"), F.lit("pending")))
 
 
 def commit_frontier(deliveries: DataFrame) -> DataFrame:
@@ -77,7 +87,7 @@ def status_summary(deliveries: DataFrame) -> DataFrame:
         F.count_if(state == "acked").alias("acked"),
         F.count_if(state == "failed").alias("failed"),
         F.count_if(~state.isin("acked", "failed")).alias("pending"),
-        F.count_if(F.col("attempts") > 1).alias("retried"),
+        F.count_if("retried").alias("retried"),
     )
 
 

@@ -7,7 +7,7 @@ import os
 
 from rivulet.functions.text import split_request
 from rivulet.operators import deliveries as dl
-from rivulet.operators import logs, wordcount as wc
+from rivulet.operators import logs, lookup, wordcount as wc
 from rivulet.plans import commands
 from rivulet.sources.text import kv_text_sink, lines_with_offsets, text_scan_offsets
 
@@ -197,3 +197,21 @@ def test_bucketed_dense_rank_equals_single_window(spark):
     many = {r.id: r.rnk for r in wc.dense_rank_by(df, bucket_width=10).collect()}
     assert one == many
     assert sorted(set(one.values())) == list(range(1, 998))
+
+
+def test_enrichment_is_the_same_with_and_without_a_broadcast(spark):
+    rows = spark.createDataFrame([(i, [None, "", "a", "b", "zz"][i % 5]) for i in range(500)], "i int, k string")
+    table = spark.createDataFrame([("a", "1"), ("b", None), ("", "empty"), (None, "null")], "k string, v string")
+    sent, shuffled = (lookup.enrich(rows, table, "k", "v", limit) for limit in (10_000, 0))
+    assert sorted(map(str, sent.collect())) == sorted(map(str, shuffled.collect()))
+    assert {(r.k, r.v, r.found) for r in shuffled.collect()} == {
+        (None, None, False), ("", None, False), ("a", "1", True), ("b", None, True), ("zz", None, False)}
+
+
+def test_latest_status_needs_no_sort(spark):
+    rows = [("c", "t", 0, 1, 1, "ACKED"), ("c", "t", 0, 1, 2, "failed"), ("c", "t", 0, 2, 1, None), ("c", "t", 0, 3, 1, "lost"), ("c", "t", 0, 3, 1, "lost")]
+    reports = spark.createDataFrame(rows, "consumer string, topic string, partition int, offset long, attempt int, status string")
+    latest = dl.latest_status(reports)
+    assert {(r.offset, r.status, r.state, r.retried) for r in latest.collect()} == {
+        (1, "failed", "failed", True), (2, None, "pending", False), (3, "other", "other", False)}
+    assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
