@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import operator
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,11 @@ MARGIN = 12.0
 SAMPLE_DOCS = 2_000
 SAMPLE_STRINGS = 20_000
 
+# Texts are cut after this many characters, where no span can cross: after a character that is in none, or
+# after a single space without a colon or an equals sign beside it.
+BLOCK_CHARS = 2_000
+_BLOCK = rf"""(?s).{{1,{BLOCK_CHARS}}}+.*?(?:[^A-Za-z0-9+/_.=\x20:"'-]|(?<=[^\x20:=])\x20(?=[^\x20:=])|\z)"""
+
 _FOUND = "array<struct<start:int,rank:int,end:int>>"
 
 
@@ -91,67 +96,97 @@ def train_ratios(samples: DataFrame) -> list[float]:
     return [r - o for r, o in zip(chance[True], chance[False])]
 
 
-def _matches(text: str, pattern: str) -> tuple[Column, Column]:
-    """Lengths of the texts between matches, and the matches; null where nothing matches."""
-    col = F.col(text)
-    some = col.rlike(pattern)
-    return (
-        F.when(some, F.transform(F.split(col, pattern, -1), F.length)),
-        F.when(some, F.regexp_extract_all(col, F.lit(pattern), F.lit(0))),
-    )
+def _matches(pattern: str, group: int) -> Column:
+    """By block, the lengths of the texts between matches, the matches, and their groups; null where nothing matches."""
+    return F.transform("__blocks", lambda block: F.when(
+        block.rlike(pattern),
+        F.struct(
+            F.transform(F.split(block, pattern, -1), F.length).alias("gaps"),
+            *(F.regexp_extract_all(block, F.lit(pattern), F.lit(g)).alias(f"g{g}") for g in sorted({0, group})),
+        ),
+    ))
 
 
-def _positions(gaps: str, hits: str, kept: str, rank: int) -> Column:
-    """Spans of the matches whose entry in ``kept`` is true."""
+def _positions(kind: str, rank: int, group: int, kept: str) -> Column:
+    """By block, the spans of the matches whose group ``v`` fulfils the condition ``kept``."""
     return F.expr(f"""
-        aggregate(
-            zip_with(arrays_zip(slice({gaps}, 1, size({hits})), transform({hits}, h -> length(h))), {kept},
-                (m, kept) -> named_struct('gap', m['0'], 'size', m['1'], 'kept', kept)),
+        transform(__{kind}, m -> if(m IS NULL, CAST(array() AS {_FOUND}), aggregate(
+            zip_with(zip_with(slice(m.gaps, 1, size(m.g0)), m.g0, (gap, hit) -> named_struct('gap', gap, 'size', length(hit))),
+                m.g{group}, (p, v) -> named_struct('gap', p.gap, 'size', p.size, 'kept', {kept})),
             named_struct('at', 0, 'found', CAST(array() AS {_FOUND})),
-            (acc, m) -> named_struct(
-                'at', acc.at + m.gap + m.size,
-                'found', if(m.kept, array_append(acc.found, named_struct(
-                    'start', acc.at + m.gap, 'rank', {rank}, 'end', acc.at + m.gap + m.size)), acc.found)),
-            acc -> acc.found)""")
-
-
-def with_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", margin: float = MARGIN) -> DataFrame:
+            (acc, p) -> named_struct(
+                'at', acc.at + p.gap + p.size,
+                'found', if(p.kept, array_append(acc.found, named_struct(
+                    'start', acc.at + p.gap, 'rank', {rank}, 'end', acc.at + p.gap + p.size)), acc.found)),
+            acc -> acc.found)))""")
+
+
+def with_secrets(
+    docs: DataFrame,
+    ratios: list[float],
+    text_col: str = "text",
+    margin: float = MARGIN,
+    masked_col: str | None = None,
+    mask: str = "[SECRET]",
+) -> DataFrame:
     """``docs`` with a column ``secrets``: array of (start, rank, end), in that order.
 
     ``rank`` is the place of the span's kind in ``KINDS``. Spans of known formats are
     leftmost and don't overlap within a kind; random tokens are left out where spans of
     known formats cover them whole. A null or empty text has an empty array. An earlier column of the
     name ``secrets`` is replaced.
+
+    ``masked_col`` names a column for the text with each secret, or run of overlapping ones,
+    replaced by ``mask``; it may be the text's own, and null stays null.
+
+    Texts are scanned in blocks that no span crosses, so a long text with many secrets takes
+    as long as many short ones.
     """
     own = docs.drop("secrets")
-    df = own.withColumn("__text", F.coalesce(text_col, F.lit("")))
-    for kind, pattern in [*((k, f[0]) for k, f in FORMATS.items()), (RANDOM, TOKEN)]:
-        gaps, hits = _matches("__text", pattern)
-        df = df.withColumns({f"__{kind}_gaps": gaps, f"__{kind}_hits": hits})
-    kept = {}
-    for kind, (pattern, group, least) in FORMATS.items():
-        hits = f"__{kind}_hits"
-        measured = F.regexp_extract_all("__text", F.lit(pattern), F.lit(group)) if group else F.col(hits)
-        lengths = F.when(F.col(hits).isNotNull(), F.transform(measured, F.length))
-        kept[f"__{kind}_kept"] = F.transform(lengths, partial(operator.le, least))
+    text = F.coalesce(text_col, F.lit(""))
+    patterns = {**FORMATS, RANDOM: (TOKEN, 0, 0)}
+    some = reduce(operator.or_, (text.rlike(pattern) for pattern, _, _ in patterns.values()))
+    df = own.withColumn("__blocks", F.when(some, F.regexp_extract_all(text, F.lit(_BLOCK), F.lit(0))).otherwise(F.expr("CAST(array() AS array<string>)")))
+    df = df.withColumns({f"__{kind}": _matches(pattern, group) for kind, (pattern, group, _) in patterns.items()})
     # A constant array, parsed once when the plan is optimised.
     table = f"CAST(split('{','.join(f'{r:.3f}' for r in ratios)}', ',') AS array<float>)"
-    kept[f"__{RANDOM}_kept"] = F.expr(f"""
-        transform(__{RANDOM}_hits, t -> aggregate(
-            transform(split(t, ''), c -> ascii(c) - {FIRST_CHAR}),
-            named_struct('sum', 0D, 'last', -1),
-            (acc, c) -> named_struct('sum', if(acc.last < 0, 0D, acc.sum + {table}[acc.last * {WIDTH} + c]), 'last', c),
-            acc -> acc.sum >= {margin}))""")
-    df = df.withColumns(kept)
-    spans = {
-        f"__{kind}": F.coalesce(_positions(f"__{kind}_gaps", f"__{kind}_hits", f"__{kind}_kept", i), F.expr(f"CAST(array() AS {_FOUND})"))
-        for i, kind in enumerate(KINDS)
-    }
-    df = df.withColumns(spans).withColumn("__known", F.array_sort(F.concat(*(f"__{k}" for k in FORMATS))))
+    kept = {kind: f"length(v) >= {least}" for kind, (_, _, least) in FORMATS.items()}
+    kept[RANDOM] = f"""aggregate(
+        transform(split(v, ''), c -> ascii(c) - {FIRST_CHAR}),
+        named_struct('sum', 0D, 'last', -1),
+        (acc, c) -> named_struct('sum', if(acc.last < 0, 0D, acc.sum + {table}[acc.last * {WIDTH} + c]), 'last', c),
+        acc -> acc.sum >= {margin})"""
+    df = df.withColumns({f"__{k}": _positions(k, i, patterns[k][1], kept[k]) for i, k in enumerate(KINDS)})
+    known = F.transform(F.arrays_zip(*(f"__{k}" for k in FORMATS)), lambda z: F.array_sort(F.concat(*(z[f"__{k}"] for k in FORMATS))))
+    df = df.withColumn("__known", known)
     # How far known spans reach without a gap from the start of a random token.
-    reach = "aggregate(__known, r.start, (at, k) -> if(k.start <= at, greatest(at, k.end), at))"
-    added = F.expr(f"filter(__{RANDOM}, r -> {reach} < r.end)")
-    return df.withColumn("secrets", F.array_sort(F.concat("__known", added))).select(*own.columns, "secrets")
+    reach = "aggregate(known, r.start, (at, k) -> if(k.start <= at, greatest(at, k.end), at))"
+    df = df.withColumns({
+        "__spans": F.expr(f"zip_with(__known, __{RANDOM}, (known, random) -> array_sort(concat(known, filter(random, r -> {reach} < r.end))))"),
+        "__starts": F.expr("aggregate(__blocks, array(0), (starts, b) -> array_append(starts, element_at(starts, -1) + length(b)))"),
+    })
+    placed = F.expr("""flatten(zip_with(__spans, slice(__starts, 1, size(__spans)), (spans, at) -> transform(spans,
+        s -> named_struct('start', s.start + at, 'rank', s.rank, 'end', s.end + at))))""")
+    added = {"secrets": placed}
+    if masked_col:
+        masked = F.array_join(F.zip_with("__blocks", "__spans", lambda block, spans: _masked(block, spans, mask)), "")
+        added[masked_col] = F.when(F.size("__blocks") > 0, masked).otherwise(F.col(text_col))
+    return df.withColumns(added).select(*dict.fromkeys([*own.columns, *added]))
+
+
+def _masked(text: Column, spans: Column, mask: str) -> Column:
+    done = F.aggregate(
+        spans,
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+        lambda acc, s: F.struct(
+            F.greatest(acc["at"], s["end"]).alias("at"),
+            F.when(s["start"] < acc["at"], acc["out"])
+            .otherwise(F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask)))
+            .alias("out"),
+        ),
+        lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))),
+    )
+    return F.when(F.size(spans) == 0, text).otherwise(done)
 
 
 def redacted(text_col: str = "text", secrets_col: str = "secrets", mask: str = "[SECRET]") -> Column:
