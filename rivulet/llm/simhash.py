@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import connected_components, stored
+from rivulet.llm.common import connected_components, stored, with_values
 
 SEGMENTS = (22, 21, 21)
 CODE_BITS = 23
@@ -232,19 +232,15 @@ def near_duplicates(
     group has none. Repeated rows stay. Other columns are left behind.
 
     Exact copies collapse to one fingerprint before the search, so a group of copies of
-    any size costs as much as one document there. Frequent fingerprints get their group by
-    broadcast, so their documents are never gathered in one task.
+    any size costs as much as one document there. Frequent fingerprints and large groups get
+    their smallest id by broadcast, so their members are never gathered in one task.
     """
     printed = stored(fingerprints(docs.select(id_col, text_col), text_col, shingle_words), "fingerprints")
     first = printed.groupBy("print").agg(F.min(id_col).alias("first_id"), F.count("*").alias("rows"))
     groups = connected_components(link_fingerprints(first.select("print")))
-    named = (
-        first.join(groups, first["print"] == groups["node"])
-        .groupBy("component")
-        .agg(F.min("first_id").alias("component_id"))
-        .join(groups, "component")
-        .select(F.col("node").alias("print"), "component_id")
-    )
+    members = first.join(groups, first["print"] == groups["node"])
+    least = members.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
+    named = with_values(groups, least, "component", "members").select(F.col("node").alias("print"), "component_id")
     smallest = stored(
         first.join(named, "print", "left").select(
             "print", "rows", F.coalesce("component_id", "first_id").alias("component_id")
