@@ -14,7 +14,7 @@ from rivulet.llm import queries
 from rivulet.llm.common import stored
 from rivulet.llm.mixing import emit_copies, mix_sources
 from rivulet.llm.packing import pack_by_length
-from rivulet.llm.secrets import redacted, with_secrets
+from rivulet.llm.secrets import with_secrets
 from rivulet.llm.simhash import near_duplicates
 from rivulet.llm.toxicity import fit_toxicity, labelled_texts, with_toxicity
 from rivulet.sources.tables import read_table
@@ -43,8 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with every secret in their texts masked."""
-    found = with_secrets(docs, queries.secret_ratios(docs))
-    return found.withColumn("text", redacted()).withColumn("n_chars", F.length("text").cast("long")).drop("secrets")
+    found = with_secrets(docs, queries.secret_ratios(docs), masked_col="text")
+    return found.withColumn("n_chars", F.length("text").cast("long")).drop("secrets")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
