@@ -189,19 +189,6 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(done)
 
 
-def redacted(text_col: str = "text", secrets_col: str = "secrets", mask: str = "[SECRET]") -> Column:
-    """The text with each secret, or run of overlapping ones, replaced by ``mask``; null stays null."""
-    return F.expr(f"""
-        if(size({secrets_col}) = 0, {text_col}, aggregate(
-            {secrets_col},
-            named_struct('at', 0, 'out', ''),
-            (acc, s) -> named_struct(
-                'at', greatest(acc.at, s.end),
-                'out', if(s.start < acc.at, acc.out,
-                          concat(acc.out, substring({text_col}, acc.at + 1, s.start - acc.at), '{mask}'))),
-            acc -> concat(acc.out, substring({text_col}, acc.at + 1))))""")
-
-
 def span_list(spans: str | Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     names = F.array(*(F.lit(k) for k in KINDS))
