@@ -13,6 +13,7 @@ headers of source files, and the full texts in ``licence_texts``. Others can be
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect, insort
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SIMILARITY = 0.8
+# Places of a text that are looked over together.
+BLOCK = 1_024
 _GNU_HEADER = (
     "This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
     "the Free Software Foundation; {version}. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY "
@@ -109,6 +112,70 @@ def dice(a: frozenset, b: frozenset) -> float:
     return 2 * len(a & b) / (len(a) + len(b)) if a or b else 0.0
 
 
+class _Passage:
+    """Where the bigrams of one text repeat, and where windows from a place on meet new ones."""
+
+    def __init__(self, pairs: list[tuple[str, str]]):
+        last_seen: dict[tuple[str, str], int] = {}
+        # The place of each bigram's last repeat before it, and the least of these by block.
+        self.earlier = np.empty(len(pairs), int)
+        for i, pair in enumerate(pairs):
+            self.earlier[i] = last_seen.get(pair, -1)
+            last_seen[pair] = i
+        self._least = np.minimum.reduceat(self.earlier, np.arange(0, len(pairs), BLOCK))
+
+    def firsts(self, start: int, end: int, count: int) -> np.ndarray:
+        """The first ``count`` places of [start, end) whose bigram has not occurred since ``start``."""
+        stop = min(end, start + 2 * count)
+        found = [start + np.flatnonzero(self.earlier[start:stop] < start)]
+        total = len(found[0])
+        if total < count and stop < end:
+            first = stop // BLOCK
+            # Repetitive texts have few blocks with anything new.
+            for block in (first + np.flatnonzero(self._least[first : (end - 1) // BLOCK + 1] < start)).tolist():
+                low, high = max(stop, block * BLOCK), min(end, (block + 1) * BLOCK)
+                found.append(low + np.flatnonzero(self.earlier[low:high] < start))
+                total += len(found[-1])
+                if total >= count:
+                    break
+        return np.concatenate(found)[:count]
+
+
+class _Search:
+    """Windows of one passage that are similar to one template."""
+
+    def __init__(self, passage: _Passage, shared: np.ndarray, size: int, similarity: float):
+        self._passage, self.shared, self._size, self._similarity = passage, shared, size, similarity
+        # A similar window has at most so many bigrams, and at least so many shared ones.
+        self._most = int((2 - similarity) / similarity * size + 1e-9)
+        self._least = max(1, math.ceil(similarity / (2 - similarity) * size - 1e-9))
+        self._hits = np.flatnonzero(shared)
+        # How many bigrams up to a place are new in any window of up to ``_reach`` that holds them.
+        self._reach = 2 * self._most + 1
+        surely_new = passage.earlier < np.arange(len(shared)) - self._reach
+        self._new = np.concatenate([[0], np.cumsum(surely_new)])
+
+    def promising(self, starts: np.ndarray) -> np.ndarray:
+        """The starts from which enough shared bigrams may come before too many others."""
+        last = np.searchsorted(self._hits, starts) + self._least - 1
+        starts, last = starts[last < len(self._hits)], last[last < len(self._hits)]
+        stop = np.minimum(self._hits[last], starts + self._reach)
+        return starts[self._new[stop + 1] - self._new[starts] <= self._most]
+
+    def window(self, start: int, end: int) -> tuple[int, int] | None:
+        """(gain, last bigram) of the most similar window from ``start``, the shortest among equals.
+
+        The gain is the number of shared bigrams less those that only one side has.
+        """
+        places = self._passage.firsts(start, end, self._most)
+        common, held = np.cumsum(self.shared[places]), np.arange(1, len(places) + 1)
+        similar = 2 * common / (held + self._size)
+        at = int(similar.argmax())
+        if similar[at] < self._similarity:
+            return None
+        return int(3 * common[at] - held[at] - self._size), int(places[at])
+
+
 class LicenceMatcher:
     """Finds notices that reach a similarity with one of the templates."""
 
@@ -116,8 +183,10 @@ class LicenceMatcher:
         templates = all_templates() if templates is None else templates
         self._templates = [(name, bigrams(t)) for name, wordings in templates.items() for t in wordings]
         self._similarity = similarity
-        self._stretch = (2 - similarity) / similarity
-        self._known = frozenset().union(*(t for _, t in self._templates))
+        # A little more, so that rounding rules out no window of exactly this size.
+        self._stretch = (2 - similarity) / similarity + 1e-9
+        self._numbers = {pair: i for i, pair in enumerate(frozenset().union(*(t for _, t in self._templates)))}
+        self._known = frozenset(self._numbers)
 
     def _best(self, found: frozenset) -> tuple[float, str] | None:
         fitting = [
@@ -127,26 +196,6 @@ class LicenceMatcher:
         best = max(fitting, key=lambda x: x[0], default=(0.0, ""))
         return best if best[0] >= self._similarity else None
 
-    def _window(self, earlier: np.ndarray, shared: np.ndarray, size: int, start: int, end: int) -> tuple[float, int, int] | None:
-        """(similarity, gain, last bigram) of the most similar window from ``start``, the shortest among equals.
-
-        ``earlier`` has the place of each bigram's last repeat before it. The gain is the
-        number of shared bigrams less those that only one side has.
-        """
-        reach = int(2 * self._stretch * size) + 1
-        while True:
-            stop = min(end, start + reach)
-            new = earlier[start:stop] < start
-            held, common = np.cumsum(new), np.cumsum(new & shared[start:stop])
-            if stop == end or held[-1] > self._stretch * size or common[-1] == size:
-                break
-            reach *= 4
-        similar = 2 * common / (held + size)
-        at = int(similar.argmax())
-        if similar[at] < self._similarity:
-            return None
-        return float(similar[at]), int(3 * common[at] - held[at] - size), start + at
-
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(licence, similarity, first line, last line) of each notice, in order and without overlap.
 
@@ -157,25 +206,26 @@ class LicenceMatcher:
         words = _word.findall(low)
         pairs = list(zip(words, words[1:]))
         known = self._known.intersection(pairs)
-        near = [t for _, t in self._templates if len(t & known) * self._stretch >= len(t) - 1e-9]
+        near = [t for _, t in self._templates if len(t & known) * self._stretch >= len(t)]
         if not near:
             return []
-        last_seen: dict[tuple[str, str], int] = {}
-        earlier = np.empty(len(pairs), int)
-        for i, pair in enumerate(pairs):
-            earlier[i] = last_seen.get(pair, -1)
-            last_seen[pair] = i
-        shared = [np.fromiter((p in t for p in pairs), bool, len(pairs)) for t in near]
+        passage = _Passage(pairs)
+        numbers = np.fromiter((self._numbers.get(p, -1) for p in pairs), int, len(pairs))
+        searches = []
+        for template in near:
+            member = np.zeros(len(self._numbers) + 1, bool)
+            member[[self._numbers[p] for p in template]] = True
+            searches.append(_Search(passage, member[numbers], len(template), self._similarity))
         queue: list[tuple[int, int, int, int]] = []
 
-        def offer(which: int, start: int, end: int) -> None:
-            found = self._window(earlier, shared[which], len(near[which]), start, end) if start < end else None
-            if found:
-                heappush(queue, (-found[1], start, found[2], which))
+        def offer(which: int, starts: np.ndarray, end: int) -> None:
+            for start in searches[which].promising(starts[starts < end]).tolist():
+                if found := searches[which].window(start, end):
+                    heappush(queue, (-found[0], start, found[1], which))
 
-        for which, hits in enumerate(shared):
-            for start in np.flatnonzero(hits & ~np.concatenate([[False], hits[:-1]])).tolist():
-                offer(which, start, len(pairs))
+        for which, search in enumerate(searches):
+            hits = search.shared
+            offer(which, np.flatnonzero(hits & ~np.concatenate([[False], hits[:-1]])), len(pairs))
         taken: list[tuple[int, int]] = []
         while queue:
             _, start, last, which = heappop(queue)
@@ -184,13 +234,13 @@ class LicenceMatcher:
                 continue
             end = taken[place][0] - 1 if place < len(taken) else len(pairs)
             if last >= end:
-                offer(which, start, end)
+                offer(which, np.array([start]), end)
                 continue
             insort(taken, (start, last))
             # What follows may start within a stretch of shared bigrams that is now cut.
-            for other, hits in enumerate(shared):
-                if last + 2 < end and hits[last + 1] and hits[last + 2]:
-                    offer(other, last + 2, end)
+            for other, search in enumerate(searches):
+                if last + 2 < end and search.shared[last + 1 : last + 3].all():
+                    offer(other, np.array([last + 2]), end)
         places = [m.start() for m in _word.finditer(low)]
         found, line, at = [], 0, 0
         for start, last in taken:

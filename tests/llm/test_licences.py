@@ -1,5 +1,7 @@
 """Licence notices in texts made for the test."""
 
+import random
+
 from rivulet.llm.licences import LicenceMatcher, all_templates, bigrams, dice, with_licences
 
 
@@ -45,3 +47,29 @@ def test_size_bounds_lose_nothing():
     for name, template in matcher._templates:
         words = template
         assert matcher._best(words)[0] == 1, name
+
+
+def test_every_similar_window_is_found():
+    templates = {"A": ("a b c d e",), "B": ("c d e f g h i",), "C": ("a b a c a b d",)}
+    sets = [bigrams(t) for wordings in templates.values() for t in wordings]
+    find = LicenceMatcher(templates).find
+    rng = random.Random(3)
+    for _ in range(300):
+        words = []
+        while len(words) < 40:
+            words += rng.choice([["x"], ["y", "a"], *(w.split() for (w,) in templates.values()), rng.choices("abcdefghi", k=3)])
+        found = find("\n".join(words))
+        # Each word is a line of its own, so lines are places of words.
+        taken = [(first, last) for _, _, first, last in found]
+        assert all(a[1] < b[0] for a, b in zip(taken, taken[1:]))
+        for name, similarity, first, last in found:
+            assert similarity == max(dice(bigrams(" ".join(words[first : last + 1])), t) for t in sets) >= 0.8
+        for first in range(len(words)):
+            for last in range(first + 1, len(words)):
+                if max(dice(bigrams(" ".join(words[first : last + 1])), t) for t in sets) >= 0.8:
+                    assert any(first <= b and a <= last for a, b in taken), (words, first, last)
+
+
+def test_window_at_the_size_bound():
+    # Six bigrams, four of them those of the template: exactly 0.8.
+    assert [x[:2] for x in LicenceMatcher({"A": ("a b c d e",)}).find("a b x b c d e")] == [("A", 0.8)]
