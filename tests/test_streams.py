@@ -53,6 +53,21 @@ def test_running_word_count_survives_restarts(spark, tmp_path):
     assert {r.word: r.cnt for r in jobs.counts_in_state(spark, f"{out}/ck", "word").collect()} == counts
 
 
+def test_micro_batches_save_only_the_keys_they_changed(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "job")
+    os.makedirs(landing)
+    for b in range(4):
+        land(landing, b, words(b, [(b, "one")]), WORD_TUPLES)
+    jobs.word_stream_counts(landing_stream(spark, landing, WORD_TUPLES, 1), f"{out}/ck", state_partitions=2)
+    for operator in (0, 1):
+        parts = sorted(p for p in os.listdir(f"{out}/ck/state/{operator}") if p.isdigit())
+        assert parts == ["0", "1"]
+        for part in parts:
+            saved = os.listdir(f"{out}/ck/state/{operator}/{part}")
+            assert {f"{b}.changelog" for b in range(1, 5)} <= set(saved)
+    assert [tuple(r) for r in jobs.counts_in_state(spark, f"{out}/ck", "word").collect()] == [("one", 4)]
+
+
 def ints(batch_no: int, items: list[tuple[int, str | None, int | None]]) -> list[dict]:
     return [{"tuple_id": i, "batch_no": batch_no, "emitted_at": T0 + dt.timedelta(hours=batch_no), "k": k, "v": v}
             for i, k, v in items]
