@@ -25,6 +25,22 @@ def test_counts():
     assert quality.rule_statistics(None)[0] == [0] * 5
 
 
+def test_threshold_counts_every_labelled_row(spark):
+    rows = spark.range(120_000).selectExpr("pmod(hash(id), 5003) / 5003 AS anomaly", "id").selectExpr(
+        "anomaly", "pmod(hash(id, 7), 100) / 100 > pow(anomaly, 9) AS good")
+    told = sorted(((r.anomaly, r.good) for r in rows.collect()), reverse=True)
+    all_good = sum(good for _, good in told)
+    lost = found = 0
+    gains = {}
+    for score, good in told:
+        lost, found = lost + good, found + (not good)
+        gains[score] = found / (len(told) - all_good) - 3 * (lost / all_good)
+    best = max(gains, key=gains.get)
+    assert gains[best] > 0
+    assert quality.best_threshold(rows) == (best + max(s for s in gains if s < best)) / 2
+    assert quality.best_threshold(rows.where("good")) == quality.best_threshold(rows.limit(0)) == 1.0
+
+
 def test_verdicts(spark):
     rng = random.Random(4)
 
