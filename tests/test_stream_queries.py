@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from rivulet.functions.messages import decode_message
 from rivulet.operators.metrics import fetch_stats
 from rivulet.plans import stream_queries as sq
+from rivulet.sources import backfill as landing
 from rivulet.sources.schemas import FETCH_CALLS
-from rivulet.sources.streams import landing_stream
-from rivulet.streaming import fetches
+from rivulet.sources.streams import landing_stream, text_file_stream
+from rivulet.streaming import fetches, jobs
 from tests.helpers import assert_same_rows, duck, rows_of_spark
 
 
@@ -46,3 +47,16 @@ def test_calls_after_the_close_are_late(spark, tmp_path):
     minute = (F.unix_seconds("window_start") - int(start.timestamp())) / 60
     assert sorted((int(m), late, n) for m, late, n in got.select(minute, "late", "calls").collect()) == [
         (0, False, 1), (0, True, 1), (1, False, 1), (19, True, 1), (20, False, 1), (30, False, 1), (31, False, 1)]
+
+
+def test_small_text_files_share_a_micro_batch(spark, tmp_path):
+    rows = [(i, dt.datetime(2026, 3, 2, 0, i % 60, tzinfo=dt.timezone.utc), f"word w{i}") for i in range(120)]
+    files = spark.createDataFrame(rows, "file_id long, modified_at timestamp, body string")
+    dest = landing.text_files(spark, "", files, str(tmp_path / "landing"))
+    times = {p.parent.name: round(p.stat().st_mtime * 1000) for p in (tmp_path / "landing").glob("slot=*/part-*")}
+    assert times == {f"slot={int(t.timestamp() * 1000)}-{i}": int(t.timestamp() * 1000) for i, t, _ in rows}
+    for _ in range(2):
+        jobs.text_word_counts(text_file_stream(spark, dest, bytes_per_trigger=1 << 20), f"{tmp_path}/ck")
+    counts = {r.word: r.cnt for r in jobs.counts_in_state(spark, f"{tmp_path}/ck", "word", with_batch=False).collect()}
+    assert counts == {"word": 120} | {f"w{i}": 1 for i in range(120)}
+    assert [p.name for p in (tmp_path / "ck/commits").glob("[0-9]*")] == ["0"]
