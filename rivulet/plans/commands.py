@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import wordcount as wc
 from rivulet.plans.outputs import finish_run, materialize, newest_run
-from rivulet.sources.text import kv_text_sink, lines_with_offsets
+from rivulet.sources.text import keyed_text_sink, kv_text_sink, lines_with_offsets
 
 
 @dataclass(frozen=True)
@@ -101,9 +101,9 @@ def simple_file_copy(files: DataFrame, output_root: str, id_col: str = "file_id"
     folder = _new_run(output_root)
     result = materialize(lines_with_offsets(files, id_col, body_col), f"{folder}/result")
     lines = result.select(
-        id_col, F.concat(F.col("offset").cast("string"), F.lit("\t"), F.col("line")).alias("value")
+        id_col, "offset", F.concat(F.col("offset").cast("string"), F.lit("\t"), F.col("line")).alias("value")
     )
-    lines.write.partitionBy(id_col).text(f"{folder}/text")
+    keyed_text_sink(lines, f"{folder}/text", id_col, "offset")
     return _finished(folder, result)
 
 

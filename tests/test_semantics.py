@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from rivulet.functions.text import split_request
 from rivulet.operators import deliveries as dl
 from rivulet.operators import logs, lookup, wordcount as wc
 from rivulet.plans import commands
-from rivulet.sources.text import kv_text_sink, lines_with_offsets, text_scan_offsets
+from rivulet.sources.text import keyed_text_sink, kv_text_sink, lines_with_offsets, text_scan_offsets
 
 
 def test_word_counts_of_two_lines(spark):
@@ -63,6 +65,37 @@ def test_kv_sink_keeps_tab_for_null(spark, tmp_path):
     assert sorted(r.value for r in spark.read.text(str(tmp_path / "kv")).collect()) == ["\t2", "a\t1", "c\t"]
 
 
+def test_keyed_sink_lays_files_out_like_partitioned_text(spark, tmp_path):
+    keys = ["a", "a", None, "", "file:/x/é b%.txt", "[1]{2}^", "q?'\"*#=\\", "a\x01\x7f|<>", "end "]
+    df = spark.createDataFrame([(k, f"line {i} é" if i else None) for i, k in enumerate(keys)], "k string, value string")
+    spread_out = df.repartition(4)
+    keyed_text_sink(spread_out, str(tmp_path / "got"), "k")
+    spread_out.write.partitionBy("k").text(str(tmp_path / "want"))
+
+    def folders(root):
+        return {p.name: sorted(b"".join(f.read_bytes() for f in p.glob("part-*")).split(b"\n")) for p in root.glob("k=*")}
+
+    assert folders(tmp_path / "got") == folders(tmp_path / "want")
+    got, want = (sorted(map(str, spark.read.text(str(tmp_path / name)).collect())) for name in ("got", "want"))
+    assert got == want and len(got) == len(keys)
+
+
+@pytest.mark.skipif(not os.path.exists("/proc/stat"), reason="counts new processes in /proc/stat")
+def test_copying_many_files_starts_no_process_for_each(spark, tmp_path):
+    def started():
+        with open("/proc/stat") as f:
+            return next(int(line.split()[1]) for line in f if line.startswith("processes"))
+
+    files = spark.range(1500).selectExpr("id AS file_id", "concat('one ', id, '\\n', 'two') AS body")
+    before = started()
+    run = commands.simple_file_copy(files, str(tmp_path / "out"))
+    assert started() - before < 1500
+    copied = spark.read.text(run.text_path)
+    assert copied.count() == 3000 and copied.select("file_id").distinct().count() == 1500
+    with open(next((tmp_path / "out").glob("run-*/text/file_id=7/part-*"))) as f:
+        assert f.read() == "0\tone 7\n6\ttwo\n"
+
+
 def test_command_writes_text_and_result(spark, tmp_path):
     df = spark.createDataFrame([("b a a",)], "body string")
     run = commands.simple_count_sort_chain(df, str(tmp_path / "out"))
