Write word_line_index with one shuffle instead of two

Symptom: word_line_index moved several times more data between tasks than its corpus holds: 89 MB written and 137 MB read for 12 MB of parquet input.
Evidence: The plan shuffled by a hash of word and file to group the offsets, then again by ranges of the word to sort the index; choosing the ranges also read the first shuffle a second time.
Fix: word_lines partitions by ranges of word and file and groups within them, so the index only has to be sorted in place. Frequent words now spread over several partitions.
Effect: at 1 GB of input CPU 452 -> 406 s, shuffle 0.88 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.34 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1802 -> 1424 s, shuffle 5.11 -> 2.10 GB, spill 1.39 -> 0.96 GB, read 1.61 -> 2.31 GB, longest task 63 -> 27 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 467 -> 378 s, shuffle 0.88 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.34 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -56,9 +56,14 @@ def word_lines(lines: DataFrame, id_col: str = "file_id") -> DataFrame:
     """The offsets of the lines that hold each word, per file: ``(word, id_col, offsets)``.
 
     ``lines`` has ``(id_col, offset, line)``. A word that a line repeats counts there once.
+
+    The result is partitioned by ranges of ``(word, id_col)``. Grouping uses these ranges, so the
+    rows are shuffled once, and sorting within partitions puts them all in order. A word that
+    many files hold may span partitions.
     """
     held = lines.select(id_col, "offset", F.explode(F.array_distinct(words("line"))).alias("word"))
-    return held.groupBy("word", id_col).agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
+    ranged = held.repartitionByRange("word", id_col)
+    return ranged.groupBy("word", id_col).agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
 
 
 # Distinct integer values per rank bucket: the most one task ever orders.

@@ -92,7 +92,7 @@ def word_line_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     Sorted files let a search for a word skip all row groups but a few.
     """
     files = spread(read_table(spark, tables_dir, "text_files").select("file_id", "body"))
-    index = wc.word_lines(text_src.lines_with_offsets(files)).repartitionByRange("word").sortWithinPartitions("word", "file_id")
+    index = wc.word_lines(text_src.lines_with_offsets(files)).sortWithinPartitions("word", "file_id")
     return materialize(index, f"{run_folder(spark, 'word_line_index')}/index")
 
 

@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from rivulet.operators import wordcount as wc
 from rivulet.plans import text_queries as tq
+from rivulet.sources.text import lines_with_offsets
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -80,3 +82,16 @@ def test_word_line_index_lists_exactly_the_lines_with_a_word(spark, data_root, s
                 want.setdefault((word, r.file_id), set()).add(r.offset)
     got = {(r.word, r.file_id): r.offsets for r in tq.word_line_index(spark, tables).collect()}
     assert got == {k: sorted(v) for k, v in want.items()}
+
+
+def test_word_line_index_is_sorted_after_a_single_shuffle(spark, tmp_path):
+    # made-up files: one comes twice, one has no id, and two hold no words
+    rows = [(2, "b a\nb b"), (2, "b a\nb b"), (None, "a\r\n(a)"), (3, None), (4, ""), (5, "é a")]
+    files = spark.createDataFrame(rows, "file_id bigint, body string")
+    files.write.parquet(f"{tmp_path}/text_files.parquet")
+    got = [tuple(r) for r in tq.word_line_index(spark, str(tmp_path)).collect()]
+    assert got == [
+        ("a", None, [0, 3]), ("a", 2, [0, 0]), ("a", 5, [0]), ("b", 2, [0, 0, 4, 4]), ("é", 5, [0]),
+    ]
+    plan = wc.word_lines(lines_with_offsets(files))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange rangepartitioning(word#" in plan
